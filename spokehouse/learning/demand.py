@@ -8,7 +8,7 @@ still open.
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
@@ -32,9 +32,8 @@ _PRIOR_CLOSED = 0.01
 def daily_starts(trips: DataFrame) -> DataFrame:
     """Starts per station and `trip_date`."""
     day = F.col("started_date").alias("trip_date")
-    return with_start_station(trips).groupBy("start_station_name", day).agg(
-        F.count("*").alias("trips")
-    )
+    station_days = with_start_station(trips).groupBy("start_station_name", day)
+    return station_days.agg(F.count("*").alias("trips"))
 
 
 def forecast_starts(starts: DataFrame, first_day: date, days: int = 28) -> DataFrame:
@@ -56,13 +55,12 @@ def forecast_starts(starts: DataFrame, first_day: date, days: int = 28) -> DataF
         F.least(F.max("age"), F.lit(_HISTORY_DAYS)).alias("first_age"),
         F.least(F.min("age"), F.lit(_HISTORY_DAYS)).alias("last_age"),
     )
-    system = _system_history(starts, volume, first_day)
+    system = _system_history(starts.sparkSession, volume, first_day)
     lifetime = system.select(F.col("age").alias("first_age"), "exposure", "weekend_share")
     silence = system.select(F.col("age").alias("last_age"), "trips_since")
 
     share = F.coalesce(F.try_divide("weight", "exposure"), F.lit(0.0))
-    silent_if_open = (1 - _PRIOR_CLOSED) * F.exp(-share * F.col("trips_since") / 2)
-    still_open = silent_if_open / (silent_if_open + _PRIOR_CLOSED)
+    still_open = _chance_still_open(missed_trips=share * F.col("trips_since"))
     usual = F.col("weekend_share")
     own = (F.col("weekend_weight") + _PRIOR_TRIPS * usual) / (F.col("weight") + _PRIOR_TRIPS)
     leaning = F.when(is_weekend("trip_date"), F.try_divide(own, usual)).otherwise(
@@ -90,7 +88,17 @@ def with_actuals(forecast: DataFrame, starts: DataFrame) -> DataFrame:
     return forecast.join(starts, key, "left").select(*key, actual, "forecast_trips")
 
 
-def _system_history(starts: DataFrame, volume: np.ndarray, first_day: date) -> DataFrame:
+def _chance_still_open(missed_trips: Column) -> Column:
+    """1 for a station that was just used, falling towards 0 with the trips it has since missed.
+
+    Trips come in bursts, so an open station's silence is taken to be as likely as a Poisson
+    count of 0 at half its rate.
+    """
+    silent_by_chance = F.exp(-missed_trips / 2)
+    return silent_by_chance / (silent_by_chance + _PRIOR_CLOSED * (1 - silent_by_chance))
+
+
+def _system_history(spark: SparkSession, volume: np.ndarray, first_day: date) -> DataFrame:
     """Per `age` in days: the system's weighted trips from then on, and its plain trips after.
 
     The first, `exposure`, is what a station of that age had the chance to share in. It spans at
@@ -104,7 +112,7 @@ def _system_history(starts: DataFrame, volume: np.ndarray, first_day: date) -> D
     weekend_share = (weighted * weekend).cumsum()[span] / np.where(exposure > 0, exposure, 1)
     columns = (ages, exposure, weekend_share, volume.cumsum() - volume)
     return literal_rows(
-        starts.sparkSession,
+        spark,
         zip(*[column.tolist() for column in columns], strict=True),
         "age int, exposure double, weekend_share double, trips_since double",
     )
@@ -113,15 +121,17 @@ def _system_history(starts: DataFrame, volume: np.ndarray, first_day: date) -> D
 def _next_week(volume: np.ndarray) -> list[float]:
     """The system's expected trips on each of the next seven days, given its days, newest first.
 
-    Medians keep storms and festivals out of both the weekday pattern and the level.
+    Medians keep storms and festivals out of both the weekday pattern and the level. A week with
+    an empty day, such as a gap in the load, says nothing about the pattern.
     """
     days = np.trim_zeros(volume, "b")
     if not len(days):
         return [0.0] * 7
     weeks = days[: len(days) // 7 * 7].reshape(-1, 7)[:_PATTERN_WEEKS]
+    weeks = weeks[weeks.all(axis=1)]
     pattern = np.ones(7)
     if len(weeks):
-        pattern = np.median((weeks + 1) / (weeks.mean(axis=1, keepdims=True) + 1), axis=0)
-    latest = days[:_LEVEL_DAYS] / np.resize(pattern, len(days[:_LEVEL_DAYS]))
+        pattern = np.median(weeks / weeks.mean(axis=1, keepdims=True), axis=0)
+    latest = (days / np.resize(pattern, len(days)))[:_LEVEL_DAYS]
     level = np.median(latest) or latest.mean()
     return (level * pattern[::-1]).tolist()

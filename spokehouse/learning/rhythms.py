@@ -42,10 +42,9 @@ def rhythm_clusters(trips: DataFrame, clusters: int = 4, restarts: int = 4) -> D
     if profiles.isEmpty():
         assigned = stations.withColumn("cluster", F.lit(0))
     else:
-        learners = [
-            KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster")
-            for seed in range(restarts)
-        ]
+        # Unlike the default solver, `row` copes with fewer distinct profiles than clusters.
+        learner = partial(KMeans, k=clusters, maxIter=100, solver="row", predictionCol="cluster")
+        learners = [learner(seed=seed) for seed in range(restarts)]
         fits = concurrently(trips.sparkSession, *[partial(each.fit, stations) for each in learners])
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(stations)
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import distance_m, is_usable_position, trip_distance_m
 from spokehouse.learning.duration import DurationModel
-from spokehouse.operators.proximity import start_positions, station_locations
+from spokehouse.operators.flows import station_visits
+from spokehouse.operators.proximity import station_locations
 from spokehouse.runtime import concurrently, scratch_table
 
 # Kinds of trip whose durations hardly vary are still allowed this deviation of the log duration.
@@ -28,10 +29,11 @@ def unusual_trip_scores(
     The score is the greatest of the three measures, each over its limit. `reason` names the first
     limit passed, in this order, because a wrong position also distorts the other two.
     """
+    positions = station_visits(trips).withColumn("trips", F.lit(1))
     model, locations = concurrently(
         trips.sparkSession,
         lambda: DurationModel.fit(trips),
-        lambda: scratch_table(station_locations(start_positions(trips))),
+        lambda: scratch_table(station_locations(positions)),
     )
     located = _with_offset(_with_offset(model.predict(trips), locations, "start"), locations, "end")
     log_ratio = F.log(F.col("duration_seconds") / F.col("predicted_seconds"))

@@ -1,6 +1,6 @@
 """Where bikes go and when: routes, station balances, spells of demand and bikes on the road."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import mean_minutes, rider_counts
@@ -34,25 +34,26 @@ def route_matrix(trips: DataFrame) -> DataFrame:
     return routes.join(origins, "start_station_name").select(*routes.columns, share)
 
 
-def station_visits(trips: DataFrame) -> DataFrame:
-    """Both ends of every trip, where named: `station_name`, `station_id`, `at` and `is_start`."""
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Two rows per trip: `station_name`, `station_id`, `lat`, `lng`, `at` and `is_start`."""
     is_start = F.col("is_start")
 
-    def side(at_start: str, at_end: str):
+    def side(at_start: str, at_end: str) -> Column:
         return F.when(is_start, F.col(at_start)).otherwise(F.col(at_end))
 
-    return (
-        trips.withColumn("is_start", F.explode(F.lit([True, False])))
-        .select(
-            side("start_station_name", "end_station_name").alias("station_name"),
-            side("start_station_id", "end_station_id").alias("station_id"),
-            side("started_at", "ended_at").alias("at"),
-            is_start,
-        )
-        .where(F.col("station_name").isNotNull())
+    names = ("station_name", "station_id", "lat", "lng")
+    return trips.withColumn("is_start", F.explode(F.lit([True, False]))).select(
+        *[side(f"start_{name}", f"end_{name}").alias(name) for name in names],
+        side("started_at", "ended_at").alias("at"),
+        is_start,
     )
 
 
+def station_visits(trips: DataFrame) -> DataFrame:
+    """The trip ends that are at a named station."""
+    return trip_ends(trips).where(F.col("station_name").isNotNull())
+
+
 def daily_flow(trips: DataFrame) -> DataFrame:
     """Starts and ends per station and date, and the bikes it needs at midnight to never run out."""
     is_start = F.col("is_start").cast("int")

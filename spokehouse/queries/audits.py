@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import audits, cleaning
 from spokehouse.plans import refresh
-from spokehouse.plans.checks import run_checks
+from spokehouse.plans.checks import STANDARD_CHECKS, run_checks
 from spokehouse.queries import trips
 from spokehouse.queries.trips import ELAPSED_SQL, IS_TRIP_SQL, TRIPS_SQL, read_trips, time_sql
-from spokehouse.schemas import TRIP_COLUMNS
+from spokehouse.schemas import RIDER_TYPES, TRIP_COLUMNS
 from spokehouse.sources import dataset
 from spokehouse.warehouse import Warehouse
 from spokehouse.warehouse.tables import RAW
@@ -20,41 +20,24 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(warehouse.snapshot(), external={RAW.name: raw}).to_frame(spark)
 
 
+def _check_sql(table: str, column: str, check: str) -> str:
+    key = column.replace("|", ", ")
+    offenders = {
+        "not_null": f"FROM {table} WHERE {column} IS NULL",
+        "unique": f"SELECT {key} FROM {table} GROUP BY ALL HAVING count({key.split()[-1]}) > 1",
+        "accepted_values": f"SELECT DISTINCT {key} FROM {table} WHERE {key} NOT IN {RIDER_TYPES}",
+    }
+    return f"SELECT '{table}', '{column}', '{check}', count(*) FROM ({offenders[check]})"
+
+
 DATA_QUALITY_REPORT_SQL = f"""
-    WITH t AS {TRIPS_SQL},
-    cells(table_name, check_name, column_name, cell) AS (
-        SELECT 'trips_raw', 'not_null', unnest(['source_month', 'ride_id', 'started_at']),
-               unnest([source_month, ride_id, started_at])
-        FROM trips_raw
-        UNION ALL
-        SELECT 'trips', unnest(['not_null', 'not_null', 'unique', 'accepted_values']),
-               unnest(['ride_id', 'started_at', 'ride_id', 'member_casual']),
-               unnest([ride_id, started_at::VARCHAR, ride_id, member_casual])
-        FROM t
-        UNION ALL
-        SELECT 'station_activity_monthly', unnest(['not_null', 'not_null', 'not_null', 'unique']),
-               unnest(['source_month', 'start_station_name', 'trip_starts',
-                       'source_month|start_station_name']),
-               unnest([source_month, start_station_name, trip_starts::VARCHAR,
-                       [source_month, start_station_name]::VARCHAR])
-        FROM ({trips.STATION_ACTIVITY_MONTHLY_SQL})
-        UNION ALL
-        SELECT 'trips_daily', unnest(['not_null', 'not_null', 'unique']),
-               unnest(['trip_date', 'total_trips', 'trip_date']),
-               unnest([trip_date::VARCHAR, total_trips::VARCHAR, trip_date::VARCHAR])
-        FROM ({trips.TRIPS_DAILY_SQL})
-        UNION ALL
-        SELECT 'station_activity', unnest(['not_null', 'not_null', 'unique']),
-               unnest(['start_station_name', 'trip_starts', 'start_station_name']),
-               unnest([start_station_name, trip_starts::VARCHAR, start_station_name])
-        FROM ({trips.STATION_ACTIVITY_SQL}))
-    SELECT table_name, column_name, check_name,
-           sum(CASE WHEN check_name = 'not_null' AND cell IS NULL THEN copies
-                    WHEN check_name = 'unique' AND cell IS NOT NULL AND copies > 1 THEN 1
-                    WHEN check_name = 'accepted_values' AND cell NOT IN ('member', 'casual') THEN 1
-                    ELSE 0 END)::BIGINT AS failures,
-           failures = 0 AS passed
-    FROM (SELECT *, count(*) AS copies FROM cells GROUP BY ALL) GROUP BY 1, 2, 3"""
+    WITH trips AS {TRIPS_SQL},
+    station_activity_monthly AS ({trips.STATION_ACTIVITY_MONTHLY_SQL}),
+    trips_daily AS ({trips.TRIPS_DAILY_SQL}),
+    station_activity AS ({trips.STATION_ACTIVITY_SQL}),
+    report(table_name, column_name, check_name, failures) AS (
+        {" UNION ALL ".join(_check_sql(c.table, c.column, c.name) for c in STANDARD_CHECKS)})
+    SELECT *, failures = 0 AS passed FROM report"""
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:

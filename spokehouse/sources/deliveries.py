@@ -1,8 +1,8 @@
 """Delivered files as rows, whether they lie in a folder or in a table.
 
 Every function returns one row per file, with `file_name`, `modified_at`, `source_month` (null if
-the file belongs to no batch), `zipped` and `content`. Spark reads `content` only for the jobs that
-ask for it.
+the file belongs to no batch), `zipped`, and either the file's `content` or, if that is too large
+for a row, its `location`. Spark reads `content` only for the jobs that ask for it.
 """
 
 from collections.abc import Sequence
@@ -10,15 +10,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.functions.months import MONTH_PATTERN
+from spokehouse.functions.months import MONTH_PATTERN, require_month
 from spokehouse.functions.parsing import empty_to_null
+from spokehouse.runtime import checkpoint, literal_rows, union_all
+
+# A larger file in a folder is not read into a row. The task that unpacks it streams it through
+# Arrow's own file systems instead, so its size is limited neither by memory nor by Spark's 2 GB.
+MAX_INLINE_BYTES = 256 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder of archives named `YYYYMM-*.zip`."""
-    return as_archives(_file_rows(spark.read.format("binaryFile").load(folder)))
+def archives_in_folder(
+    spark: SparkSession,
+    folder: str,
+    months: Sequence[str] | None = None,
+    max_inline_bytes: int = MAX_INLINE_BYTES,
+) -> DataFrame:
+    """The files of a folder of archives named `YYYYMM-*.zip`, or only those of some months.
+
+    Name the months where they are known: a later filter cannot keep Spark from reading the others.
+    """
+    reader = spark.read.format("binaryFile")
+    if months is not None:
+        reader = reader.option("pathGlobFilter", "{" + ",".join(map(require_month, months)) + "}-*")
+    return as_archives(_file_rows(reader.load(folder), max_inline_bytes))
 
 
 def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:
@@ -26,21 +42,24 @@ def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = Non
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
-    return as_archives(_file_rows(reader.option("pathGlobFilter", "*.zip").load(folder)))
+    scan = reader.option("pathGlobFilter", "*.zip").load(folder)
+    return as_archives(_file_rows(scan, MAX_INLINE_BYTES))
 
 
-def csv_files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
+def csv_files_in_folder(
+    spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES
+) -> DataFrame:
     """The CSV files of a folder.
 
     A file's batch is given by its `source_month=YYYYMM` subfolder or, in a flat folder, by a name
     of the form `YYYYMM-*.csv`.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    listing = _file_rows(reader.option("pathGlobFilter", "*.[cC][sS][vV]").load(folder))
+    scan = reader.option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
     by_folder = F.regexp_extract("path", r"/source_month=([^/]+)/[^/]+\z", 1)
     by_name = F.regexp_extract("file_name", r"\A([^-]+)-", 1)
     month = F.coalesce(empty_to_null(by_folder), empty_to_null(by_name))
-    return _deliveries(listing, month, F.col("file_bytes"), zipped=False)
+    return _deliveries(_file_rows(scan, max_inline_bytes), month, "file_bytes", zipped=False)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
@@ -49,13 +68,12 @@ def as_archives(files: DataFrame) -> DataFrame:
     Unfinished downloads (`.zip.part`) and names without a valid month get no batch.
     """
     month = F.regexp_extract("file_name", rf"(?s)\A({MONTH_PATTERN})-.*\.zip\z", 1)
-    return _deliveries(files, empty_to_null(month), F.col("file_bytes"), zipped=True)
+    return _deliveries(files, empty_to_null(month), "file_bytes", zipped=True)
 
 
 def as_csv_files(files: DataFrame) -> DataFrame:
     """CSV files from rows of `file_name`, `modified_at`, `source_month` and `file_text`."""
-    content = F.col("file_text").cast("binary")
-    return _deliveries(files, F.col("source_month"), content, zipped=False)
+    return _deliveries(files, F.col("source_month"), "file_text", zipped=False)
 
 
 def archives_of(archives: DataFrame, months: Sequence[str]) -> DataFrame:
@@ -67,20 +85,40 @@ def archives_of(archives: DataFrame, months: Sequence[str]) -> DataFrame:
     return archives.where(in_name_range & F.col("source_month").isin(*months))
 
 
-def _file_rows(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
+def _file_rows(scan: DataFrame, max_inline_bytes: int) -> DataFrame:
+    length = F.col("length")
+    parts = [
+        scan.where(length <= max_inline_bytes),
+        scan.where(length > max_inline_bytes).drop("content").withColumn("location", F.col("path")),
+    ]
+    if not scan.isStreaming:
+        parts.append(_empty_files(scan))
+    return union_all(parts).select(
         "path",
+        "location",
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
-def _deliveries(files: DataFrame, month: Column, content: Column, *, zipped: bool) -> DataFrame:
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files without any bytes. Spark lists them but skips them, and they must fail a load."""
+    listed = literal_rows(scan.sparkSession, zip(scan.inputFiles()), "file_path string")
+    url_path = F.parse_url("file_path", F.lit("PATH")).alias("url_path")
+    scanned = scan.select("_metadata.file_path").select(url_path)
+    skipped = checkpoint(listed.select(url_path).subtract(scanned))
+    path = F.url_decode(F.replace("url_path", F.lit("+"), F.lit("%2B")))
+    return skipped.select(path.alias("path"), F.lit(b"").alias("content"))
+
+
+def _deliveries(files: DataFrame, month: Column, content: str, *, zipped: bool) -> DataFrame:
+    location = F.col("location") if "location" in files.columns else F.lit(None).cast("string")
     return files.select(
         "file_name",
         "modified_at",
         month.alias("source_month"),
         F.lit(zipped).alias("zipped"),
-        content.alias("content"),
+        F.col(content).cast("binary").alias("content"),
+        location.alias("location"),
     )
