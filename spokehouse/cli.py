@@ -18,6 +18,7 @@ from spokehouse.operators import file_checks
 from spokehouse.operators.trends import ANALYSIS_WINDOW, DateWindow
 from spokehouse.plans import adhoc_sql, legacy, loading, monthly, refresh, reports
 from spokehouse.plans.backfill import backfill
+from spokehouse.plans.compaction import compact
 from spokehouse.sources import deliveries
 from spokehouse.streaming.archives import stream_archives
 from spokehouse.warehouse import Warehouse
@@ -128,6 +129,12 @@ def _watch(warehouse: Warehouse, options: Namespace) -> None:
     stream_archives(archives, warehouse, options.every).awaitTermination()
 
 
+def _compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small writes that streams have left in any table."""
+    for table in warehouse.snapshot().tables():
+        log.info("%s: compacted %d partitions", table.name, len(compact(warehouse, table)))
+
+
 def _obsolete(warehouse: Warehouse, options: Namespace) -> None:
     """List the folders that no table uses any more."""
     for folder in warehouse.obsolete_folders():
@@ -199,5 +206,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep watching at this interval, such as '5 minutes'")
     command.add_argument("--max-bytes", help="most archive bytes per micro-batch, such as 64g")
 
+    add("compact", _compact)
     add("obsolete", _obsolete)
     return parser

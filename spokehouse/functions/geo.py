@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokehouse.runtime import built_once
+
 EARTH_RADIUS_M = 6_371_000.0
 
 
@@ -22,6 +24,7 @@ def distance_m(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Co
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
+@built_once
 def trip_distance_m() -> Column:
     """The straight line from a trip's start to its end; null unless both positions are usable."""
     start = F.col("start_lat"), F.col("start_lng")

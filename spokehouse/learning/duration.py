@@ -1,6 +1,5 @@
 """Predicting how long a trip takes, from the durations of trips like it."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,74 +15,78 @@ _BINS_PER_LOG_UNIT = 100
 # Distance bands are about 40 m wide at first, and widen to 13% beyond a few hundred metres.
 _BANDS_PER_LOG_UNIT = 8
 _BAND_SCALE_M = 300
-# What a model without any trips answers: quartiles of 5, 10 and 20 minutes.
-_PRIOR_QUARTILES = [math.log(seconds) * _BINS_PER_LOG_UNIT for seconds in (300, 600, 1200)]
+# What a model that has seen no trips answers: ten minutes, give or take a factor of e.
+_PRIOR = [600.0, 1.0]
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """The quartiles of the duration for each kind of trip, and for ever coarser kinds.
+    """The median and spread of the duration for each kind of trip, and for ever coarser kinds.
 
     A kind is a distance band, vehicle type, rider type and type of day. The prediction is the
     median of the finest kind with enough trips: it minimizes the absolute error, and is not pulled
     up by bikes that were left undocked for hours. Fitting takes one pass.
     """
 
-    quartiles: DataFrame
+    kinds: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame, min_trips: int = 20) -> "DurationModel":
         traits = _traits()
         duration_bin = F.floor(F.log("duration_seconds") * _BINS_PER_LOG_UNIT + 0.5)
-        dropped = F.bit_count(F.grouping_id())
+        low, middle, high = (F.col("quartiles")[index] / _BINS_PER_LOG_UNIT for index in range(3))
+        shortest, longest = F.lit(DEFAULT_RULES.min_seconds), F.lit(DEFAULT_RULES.max_seconds)
+        median = F.greatest(shortest, F.least(F.exp(middle), longest))
         kinds = (
-            trips.withColumns(traits)
+            _with_traits(trips)
             .groupBy(*traits, duration_bin.alias("bin"))
             .count()
             .rollup(*traits)
             .agg(
-                (len(traits) - dropped).alias("depth"),
+                (len(traits) - F.bit_count(F.grouping_id())).alias("depth"),
                 F.sum("count").alias("trips"),
                 F.percentile("bin", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
             )
+            .where((F.col("trips") >= min_trips) | (F.col("depth") == 0))
+            .select(*traits, "depth", F.array(median, (high - low) / _NORMAL_IQR).alias("usual"))
         )
-        is_reliable = (F.col("trips") >= min_trips) | (F.col("depth") == 0)
-        return cls(scratch_table(kinds.where(is_reliable)))
+        return cls(scratch_table(kinds))
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add `predicted_seconds`, and `log_spread`: the usual deviation of the log duration.
+        """Add `distance_m`, `predicted_seconds` and `log_spread`, the usual deviation of its log.
 
         A trip's end time plays no part.
         """
         traits = _traits()
-        matched, finest_first = trips.withColumns(traits), []
+        matched, finest_first = _with_traits(trips), []
         for depth in range(len(traits), 0, -1):
-            keys, name = list(traits)[:depth], f"quartiles_{depth}"
-            kinds = self._at_depth(depth).select(*keys, F.col("quartiles").alias(name))
+            keys, name = list(traits)[:depth], f"usual_{depth}"
+            kinds = self._at_depth(depth).select(*keys, F.col("usual").alias(name))
             matched = matched.join(kinds, keys, "left")
             finest_first.append(name)
-        overall = self._at_depth(0).select("quartiles").scalar()
-        bins = F.coalesce(*finest_first, overall, F.lit(_PRIOR_QUARTILES))
-
-        median = F.exp(bins[1] / _BINS_PER_LOG_UNIT)
-        shortest, longest = F.lit(DEFAULT_RULES.min_seconds), F.lit(DEFAULT_RULES.max_seconds)
+        overall = self._at_depth(0).select("usual").scalar()
+        matched = matched.withColumn("usual", F.coalesce(*finest_first, overall, F.lit(_PRIOR)))
         return matched.select(
             *trips.columns,
-            F.greatest(shortest, F.least(median, longest)).alias("predicted_seconds"),
-            ((bins[2] - bins[0]) / (_BINS_PER_LOG_UNIT * _NORMAL_IQR)).alias("log_spread"),
+            "distance_m",
+            F.get("usual", 0).alias("predicted_seconds"),
+            F.get("usual", 1).alias("log_spread"),
         )
 
     def _at_depth(self, depth: int) -> DataFrame:
-        return self.quartiles.where(F.col("depth") == depth)
+        return self.kinds.where(F.col("depth") == depth)
+
+
+def _with_traits(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("distance_m", trip_distance_m()).withColumns(_traits())
 
 
 @built_once
 def _traits() -> dict[str, Column]:
     """What makes trips alike, most telling first. None is ever null, so that all of them join."""
-    metres = trip_distance_m()
-    band = F.floor(F.log1p(metres / _BAND_SCALE_M) * _BANDS_PER_LOG_UNIT)
+    band = F.floor(F.log1p(F.col("distance_m") / _BAND_SCALE_M) * _BANDS_PER_LOG_UNIT)
     is_round_trip = F.col("start_station_name") == F.col("end_station_name")
     return {
         "distance_band": F.when(is_round_trip, 0).otherwise(F.coalesce(band, F.lit(-1))),

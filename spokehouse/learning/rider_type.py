@@ -33,7 +33,8 @@ class RiderTypeModel:
             return cls(None)
         labelled = known.withColumn("label", (F.col("member_casual") == "casual").cast("double"))
         learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-3)
-        return cls(learner.fit(_with_features(labelled)))
+        fitted = learner.fit(_with_features(labelled))
+        return cls(fitted.setRawPredictionCol("").setPredictionCol(""))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add `casual_probability`. A model that has seen no trips gives even odds."""

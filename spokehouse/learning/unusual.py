@@ -1,16 +1,27 @@
 """Scoring trips that are within the duration bounds and still hard to believe."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import distance_m, is_usable_position, trip_distance_m
+from spokehouse.functions.fences import computed_once
+from spokehouse.functions.geo import distance_m, is_usable_position
 from spokehouse.learning.duration import DurationModel
 from spokehouse.operators.flows import station_visits
 from spokehouse.operators.proximity import station_locations
 from spokehouse.runtime import concurrently, scratch_table
+from spokehouse.schemas import COORDINATE_COLUMNS
 
 # Kinds of trip whose durations hardly vary are still allowed this deviation of the log duration.
 _MIN_LOG_SPREAD = 0.15
+_SHOWN = (
+    "source_month",
+    "ride_id",
+    "started_at",
+    "start_station_name",
+    "end_station_name",
+    "rideable_type",
+    "duration_seconds",
+)
 
 
 def unusual_trip_scores(
@@ -35,45 +46,43 @@ def unusual_trip_scores(
         lambda: DurationModel.fit(trips),
         lambda: scratch_table(station_locations(positions)),
     )
-    located = _with_offset(_with_offset(model.predict(trips), locations, "start"), locations, "end")
+    predictions = ("distance_m", "predicted_seconds", "log_spread")
+    expected = model.predict(trips).select(computed_once(*_SHOWN, *COORDINATE_COLUMNS, *predictions))
+    located = _with_offset(_with_offset(expected, locations, "start"), locations, "end")
     log_ratio = F.log(F.col("duration_seconds") / F.col("predicted_seconds"))
     measured = located.select(
-        "source_month",
-        "ride_id",
-        "started_at",
-        "start_station_name",
-        "end_station_name",
-        "rideable_type",
-        "duration_seconds",
+        *_SHOWN,
         F.col("predicted_seconds").alias("expected_seconds"),
         (log_ratio / F.greatest("log_spread", F.lit(_MIN_LOG_SPREAD))).alias("deviations"),
-        (3.6 * trip_distance_m() / F.col("duration_seconds")).alias("speed_kmh"),
+        (3.6 * F.col("distance_m") / F.col("duration_seconds")).alias("speed_kmh"),
         F.greatest("start_offset_m", "end_offset_m").alias("station_offset_m"),
-        (_is_impossible("start") | _is_impossible("end")).alias("impossible"),
+        (~(F.col("start_usable") & F.col("end_usable"))).alias("impossible"),
     )
 
+    deviations = F.col("deviations")
     off_station = F.col("station_offset_m") / max_offset_m
     strains = {
-        "faulty_position": F.greatest(off_station, F.col("impossible").cast("double")),
-        "too_fast": F.col("speed_kmh") / max_speed_kmh,
-        "too_long": F.col("deviations") / max_deviations,
-        "too_short": -F.col("deviations") / max_deviations,
+        "position_strain": F.greatest(off_station, F.col("impossible").cast("double")),
+        "speed_strain": F.col("speed_kmh") / max_speed_kmh,
+        "duration_strain": F.abs(deviations) / max_deviations,
     }
-    reason = F.coalesce(*[F.when(strain >= 1, name) for name, strain in strains.items()])
-    scores = {"score": F.greatest(*strains.values()), "reason": reason}
-    return measured.withColumns(scores).drop("impossible")
-
-
-def _is_impossible(side: str) -> Column:
-    """A position that is given, but is zero or off the globe. A missing one is no fault."""
-    return ~is_usable_position(F.col(f"{side}_lat"), F.col(f"{side}_lng"))
+    reason = (
+        F.when(F.col("position_strain") >= 1, "faulty_position")
+        .when(F.col("speed_strain") >= 1, "too_fast")
+        .when(deviations >= max_deviations, "too_long")
+        .when(deviations <= -max_deviations, "too_short")
+    )
+    scores = {"score": F.greatest(*strains), "reason": reason}
+    return measured.withColumns(strains).withColumns(scores).drop("impossible", *strains)
 
 
 def _with_offset(trips: DataFrame, locations: DataFrame, side: str) -> DataFrame:
-    """Add how far one end of each trip is from the usual location of its station."""
+    """Add whether one end's position is usable (null if missing), and how far from its station."""
     position = F.col(f"{side}_lat"), F.col(f"{side}_lng")
+    name, usable = f"{side}_station_name", f"{side}_usable"
     offset = distance_m(*position, F.col("station_lat"), F.col("station_lng"))
-    name = f"{side}_station_name"
-    return trips.join(locations.withColumnRenamed("station_name", name), name, "left").select(
-        *trips.columns, F.when(is_usable_position(*position), offset).alias(f"{side}_offset_m")
+    return (
+        trips.withColumn(usable, is_usable_position(*position))
+        .join(locations.withColumnRenamed("station_name", name), name, "left")
+        .select(*trips.columns, usable, F.when(F.col(usable), offset).alias(f"{side}_offset_m"))
     )

@@ -6,12 +6,12 @@ raises modularity most. When sweeps stop paying, each community becomes a node o
 Weights are integers and ties go by hash, so the result does not depend on the partitioning.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
 from spokehouse.operators.flows import ROUTE
-from spokehouse.runtime import scratch_table
+from spokehouse.runtime import built_once, scratch_table
 
 
 def communities(trips: DataFrame, min_gain: float = 0.01) -> DataFrame:
@@ -49,54 +49,58 @@ def _local_moves(graph: DataFrame, all_weight: int, min_gain: float) -> tuple[Da
     """Sweep, from one community per node. Returns the best labels seen and their total gain."""
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
     labels = degrees.withColumn("community", F.col("node"))
-    seen: list[tuple[float, DataFrame]] = []
-    while len(seen) < 2 or seen[-1][0] - seen[-2][0] >= min_gain:
+    progress = [F.sum("surplus") / all_weight, F.bool_or(F.col("choice") != F.col("community"))]
+    scores, divisions = [], []
+    while True:
         swept = scratch_table(_sweep(graph, labels, all_weight))
-        modularity = round(swept.agg(F.sum("surplus")).first()[0] / all_weight, 9)
-        seen.append((modularity, swept.select("node", "community")))
+        modularity, any_moves = swept.agg(*progress).first()
+        scores.append(round(modularity, 9))
+        divisions.append(swept.select("node", "community"))
+        if not any_moves or (len(scores) > 1 and scores[-1] - scores[-2] < min_gain):
+            return divisions[scores.index(max(scores))], max(scores) - scores[0]
         labels = swept.select("node", "degree", F.col("choice").alias("community"))
-    best_modularity, best_labels = max(seen, key=lambda entry: entry[0])
-    return best_labels, best_modularity - seen[0][0]
 
 
 def _sweep(graph: DataFrame, labels: DataFrame, all_weight: int) -> DataFrame:
-    """Per node: its `community`, its `surplus` of weight there over chance, and its next `choice`.
-
-    A node that is alone only joins another such node if that has the smaller label. Otherwise the
-    two would swap places for ever.
-    """
-    sizes = labels.groupBy(F.col("community").alias("option")).agg(
-        F.sum("degree").alias("size"), (F.count("*") == 1).alias("alone")
+    """Per node: its `community`, its `surplus` of weight there over chance, and its next `choice`."""
+    own_options = labels.withColumnRenamed("community", "option")
+    sizes = own_options.groupBy("option").agg(
+        F.sum("degree").alias("size"), F.count("*").alias("nodes")
     )
-    staying = labels.select("node", F.col("community").alias("option"))
+    staying = own_options.drop("degree")
     loop = F.when(F.col("node") == F.col("neighbour"), F.col("weight"))
-    ties = graph.join(staying.toDF("neighbour", "option"), "neighbour").withColumn("loop", loop)
-
-    degree, option = F.col("degree"), F.col("option")
-    is_own = option == F.col("community")
-    surplus = F.col("weight") - degree * (F.col("size") / all_weight)
-    surplus_with_itself = F.col("loop") - degree * (degree / all_weight)
-    pull = F.when(is_own, surplus - surplus_with_itself).otherwise(surplus)
-    ranked = F.struct(pull.alias("pull"), is_own.alias("is_own"), option, F.col("alone"))
-    best = F.col("best")
-    would_swap = F.col("alone") & best["alone"] & (best["option"] > F.col("community"))
     return (
-        ties.unionByName(staying, allowMissingColumns=True)
+        graph.join(staying.toDF("neighbour", "option"), "neighbour")
+        .unionByName(staying, allowMissingColumns=True)
         .groupBy("node", "option")
-        .agg(total("weight").alias("weight"), total("loop").alias("loop"))
+        .agg(total("weight").alias("ties"), total(loop).alias("loop"))
         .join(sizes, "option")
         .join(labels, "node")
         .groupBy("node", "degree", "community")
-        .agg(
-            F.max(F.when(is_own, surplus)).alias("surplus"),
-            F.max(ranked).alias("best"),
-            F.bool_or(is_own & F.col("alone")).alias("alone"),
-        )
-        .withColumn("choice", F.when(would_swap, F.col("community")).otherwise(best["option"]))
-        .drop("best", "alone")
+        .agg(*_surplus_and_choice(all_weight))
     )
 
 
+@built_once
+def _surplus_and_choice(all_weight: int) -> list[Column]:
+    """Aggregates over a node's options, each of which has its `ties` to the node and its `size`.
+
+    A node that is alone only joins another such node if that has the smaller label. Otherwise the
+    two would swap places for ever.
+    """
+    degree, option, community = F.col("degree"), F.col("option"), F.col("community")
+    is_own, is_single = option == community, F.col("nodes") == 1
+    surplus = F.col("ties") - degree * (F.col("size") / all_weight)
+    surplus_with_itself = F.col("loop") - degree * (degree / all_weight)
+    pull = F.when(is_own, surplus - surplus_with_itself).otherwise(surplus)
+    best = F.max(F.struct(pull, is_own, option, is_single.alias("is_single")))
+    would_swap = F.bool_or(is_own & is_single) & best["is_single"] & (best["option"] > community)
+    return [
+        F.max(F.when(is_own, surplus)).alias("surplus"),
+        F.when(would_swap, community).otherwise(best["option"]).alias("choice"),
+    ]
+
+
 def _contracted(graph: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph of the communities. Weight within a community becomes a loop."""
     return scratch_table(

@@ -1,29 +1,39 @@
-"""Where bikes end up in the long run: PageRank over the trips between stations."""
+"""Where bikes end up in the long run: PageRank over the trips between stations.
 
-from pyspark.sql import DataFrame
+Scores are proportional to the solution of `visits = 1 + damping * inflow(visits)`. Jumps from
+stations without departures are uniform like the random ones, so they only scale the solution, and
+normalizing at the end accounts for them.
+
+Applying the equation once is a *step*: one join and one shuffle. A city's weakly linked districts
+make plain steps converge slowly, so every few steps their results are mixed into a much better
+estimate (reduced rank extrapolation; Sidi, 2008).
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
 from spokehouse.operators.flows import ROUTE, with_route
 from spokehouse.runtime import scratch_table, union_all
 
-_STEPS_PER_CHECK = 8
+# The columns that hold a station's visits before and after each step of a cycle.
+_ESTIMATES = [f"visits_{step}" for step in range(9)]
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 0.0009) -> DataFrame:
     """Each station's weighted PageRank `score`, with its trips out and in.
 
-    Scores are proportional to the solution of `visits = 1 + damping * inflow(visits)`. Jumps from
-    stations without departures are uniform like the random ones, so they only scale the solution,
-    and normalizing at the end accounts for them.
-
-    If a step changes every station's visits by between `low` and `high`, then each is between
+    If a step raises every station's visits by between `low` and `high`, then each is between
     `1 - high` and `1 - low` times its limit. Iteration stops once that proves every score to be
     within the relative `tolerance`.
     """
     routes = scratch_table(with_route(trips).groupBy(*ROUTE).count()).toDF("origin", "to", "trips")
-    departures = routes.select(F.col("origin").alias("station"), F.col("trips").alias("trips_out"))
-    arrivals = routes.select(F.col("to").alias("station"), F.col("trips").alias("trips_in"))
+    departures = routes.select("origin", "trips").toDF("station", "trips_out")
+    arrivals = routes.select("to", "trips").toDF("station", "trips_in")
     stations = scratch_table(
         union_all([departures, arrivals])
         .groupBy("station")
@@ -32,25 +42,20 @@ def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     moves = _moves(routes, stations, damping)
 
     visits = stations.select("station", F.lit(1 / (1 - damping)).alias("visits"))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            visits = _step(moves, visits)
-        visits = scratch_table(visits)
-        low, high, all_visits = visits.agg(F.min("gain"), F.max("gain"), F.sum("visits")).first()
-        if all_visits is None or high - low <= tolerance * (1 - high):
-            break
+    converged = stations.isEmpty()
+    while not converged:
+        visits, low, high = _best_estimate(scratch_table(_cycle(moves, visits)))
+        converged = max(high, 0) - min(low, 0) <= tolerance * (1 - max(high, 0))
+    score = (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score")
     return stations.join(visits, "station").select(
-        F.col("station").alias("station_name"),
-        (F.col("visits") / F.lit(all_visits)).alias("score"),
-        "trips_out",
-        "trips_in",
+        F.col("station").alias("station_name"), score, "trips_out", "trips_in"
     )
 
 
 def _moves(routes: DataFrame, stations: DataFrame, damping: float) -> DataFrame:
     """The damped chance of each route from its origin, plus a move without chance to stay put.
 
-    The latter keeps stations without arrivals in the result, and carries their old value along.
+    The latter keeps stations without arrivals in the result, and carries their old values along.
     """
     chance = (damping * F.col("trips") / F.col("trips_out")).alias("chance")
     travelled = routes.join(stations, F.col("origin") == F.col("station"))
@@ -58,12 +63,42 @@ def _moves(routes: DataFrame, stations: DataFrame, damping: float) -> DataFrame:
     return scratch_table(union_all([travelled.select("station", "to", chance), staying]))
 
 
-def _step(moves: DataFrame, visits: DataFrame) -> DataFrame:
-    updated = 1 + total(F.col("visits") * F.col("chance"))
-    before = F.max(F.when(F.col("chance").isNull(), F.col("visits")))
-    return (
-        moves.join(visits.hint("shuffle_hash"), "station")
-        .groupBy("to")
-        .agg(updated, updated - before)
-        .toDF("station", "visits", "gain")
-    )
+def _cycle(moves: DataFrame, visits: DataFrame) -> DataFrame:
+    """Take a cycle of steps in one query, keeping every step's result in a column of its own."""
+    estimates, carried = visits.toDF("station", _ESTIMATES[0]), []
+    for before, after in pairwise(_ESTIMATES):
+        carried.append(F.expr(f"max({before}) FILTER (WHERE chance IS NULL) AS {before}"))
+        stepped = F.expr(f"1 + coalesce(sum({before} * chance), 0) AS {after}")
+        inflows = moves.join(estimates.hint("shuffle_hash"), "station")
+        estimates = inflows.groupBy("to").agg(*carried, stepped).withColumnRenamed("to", "station")
+    return estimates
+
+
+def _best_estimate(estimates: DataFrame) -> tuple[DataFrame, float, float]:
+    """The visits to go on with, and the least and the greatest gain of the step that gave them.
+
+    The mix is taken only if it leaves less to do than the last step, so it can never stall.
+    """
+    gains = [f"({after} - {before})" for before, after in pairwise(_ESTIMATES)]
+    products = F.expr(f"array({', '.join(f'sum({a} * {b})' for a in gains for b in gains)})")
+    gram = np.reshape(estimates.agg(products).first()[0], (len(gains), len(gains)))
+    mixes = [np.eye(len(gains))[-1], _least_squares_mix(gram)]
+
+    mixed_gains = [_weighted_sum(weights, gains) for weights in mixes]
+    measures = [F.array(F.sum(F.abs(gain)), F.min(gain), F.max(gain)) for gain in mixed_gains]
+    outcomes = estimates.agg(*measures).first()
+    best = outcomes.index(min(outcomes))
+    visits = _weighted_sum(mixes[best], _ESTIMATES[1:]).alias("visits")
+    return estimates.select("station", visits), *outcomes[best][1:]
+
+
+def _least_squares_mix(gram: np.ndarray) -> np.ndarray:
+    """The weights, adding up to 1, that make the shortest vector of some with these dot products."""
+    lengths = np.sqrt(np.diag(gram)) + 1e-100
+    cosines = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(gram))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"{w:.17e} * {term}" for w, term in zip(weights, terms, strict=True)))

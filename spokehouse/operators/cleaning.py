@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.fences import computed_once
 from spokehouse.functions.parsing import (
     empty_to_null,
     is_malformed,
@@ -48,7 +49,7 @@ def audited_trips(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame
     """Typed trips, plus the rows with a malformed time, with a fault column naming bad text."""
     kept = _with_times(raw, rules).where(_is_plausible(rules) | _fault(TIME_COLUMNS).isNotNull())
     fault = _fault(TIME_COLUMNS + COORDINATE_COLUMNS).alias(FAULT)
-    parsed = kept.select("*", _computed_once(_parsed_coordinates()))
+    parsed = kept.select("*", computed_once(*_parsed_coordinates()))
     return parsed.select(*_trip_columns(*raw.columns), fault)
 
 
@@ -103,15 +104,6 @@ def _with_times(raw: DataFrame, rules: TripRules) -> DataFrame:
     return raw.select("*", *_read_times(rules.time_format)).select("*", _times_and_duration())
 
 
-def _computed_once(columns: list[Column]) -> Column:
-    """A generator of one row, through which costly columns are computed only once.
-
-    Catalyst pushes a filter through a projection by copying the projected expressions into it,
-    which would parse every value several times over. It does not look inside a generator.
-    """
-    return F.inline(F.array(F.struct(*columns)))
-
-
 @built_once
 def _read_times(time_format: str | None) -> list[Column]:
     return [parse_time(F.col(name), time_format).alias(f"read_{name}") for name in TIME_COLUMNS]
@@ -121,7 +113,7 @@ def _read_times(time_format: str | None) -> list[Column]:
 def _times_and_duration() -> Column:
     start, end = F.col("read_started_at"), F.col("read_ended_at")
     elapsed = micros_between(start, end).alias("elapsed_micros")
-    return _computed_once([start.alias("parsed_started_at"), end.alias("parsed_ended_at"), elapsed])
+    return computed_once(start.alias("parsed_started_at"), end.alias("parsed_ended_at"), elapsed)
 
 
 @built_once

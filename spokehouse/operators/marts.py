@@ -26,9 +26,15 @@ def daily_subtotals(trips: DataFrame, *by: str) -> DataFrame:
     return trips.groupBy(*by, F.col("started_date").alias("trip_date")).agg(*_daily_sums())
 
 
+def merged_daily_subtotals(subtotals: DataFrame, *by: str) -> DataFrame:
+    """Add daily subtotals up to one row per date, within each group of the `by` columns."""
+    sums = (*_DAILY_COUNTS, "rounded_seconds", "leftover_micros")
+    return subtotals.groupBy(*by, "trip_date").agg(*[F.sum(name).alias(name) for name in sums])
+
+
 def daily_mart(subtotals: DataFrame) -> DataFrame:
     """One row per start date: trips by rider type and the mean exact duration in minutes."""
-    return subtotals.groupBy("trip_date").agg(*_daily_measures())
+    return merged_daily_subtotals(subtotals).select("trip_date", *_DAILY_COUNTS, _mean_minutes())
 
 
 def with_start_station(trips: DataFrame) -> DataFrame:
@@ -50,6 +56,15 @@ def station_subtotals(trips: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def merged_station_subtotals(subtotals: DataFrame, *by: str) -> DataFrame:
+    """Add station subtotals up to one row per name, within each group of the `by` columns."""
+    return subtotals.groupBy(*by, "start_station_name").agg(
+        *[F.sum(name).alias(name) for name in _STATION_COUNTS],
+        F.min("first_trip_started_at").alias("first_trip_started_at"),
+        F.max("last_trip_started_at").alias("last_trip_started_at"),
+    )
+
+
 def station_mart(subtotals: DataFrame) -> DataFrame:
     """One row per station over all time, with its percentage of all starts at named stations.
 
@@ -57,13 +72,8 @@ def station_mart(subtotals: DataFrame) -> DataFrame:
     one task. `subtotals` is therefore read twice, and should be stored.
     """
     all_starts = subtotals.agg(F.sum("trip_starts")).scalar()
-    stations = subtotals.groupBy("start_station_name").agg(
-        *[F.sum(name).alias(name) for name in _STATION_COUNTS],
-        F.min("first_trip_started_at").alias("first_trip_started_at"),
-        F.max("last_trip_started_at").alias("last_trip_started_at"),
-    )
     percent = rounded_ratio(F.col("trip_starts") * 100, all_starts, DecimalType(7, 4))
-    return stations.select(
+    return merged_station_subtotals(subtotals).select(
         "start_station_name",
         *_STATION_COUNTS,
         percent.alias("pct_of_all_trip_starts"),
@@ -110,11 +120,8 @@ def _daily_sums() -> list[Column]:
 
 
 @built_once
-def _daily_measures() -> list[Column]:
-    seconds = F.sum("rounded_seconds").cast(WIDE_INTEGER)
-    micros = seconds * MICROS_PER_SECOND + F.sum("leftover_micros")
-    divisor = F.sum("total_trips").cast(WIDE_INTEGER) * (60 * MICROS_PER_SECOND)
-    return [
-        *[F.sum(name).alias(name) for name in _DAILY_COUNTS],
-        rounded_ratio(micros, divisor, DecimalType(10, 2)).alias("avg_trip_duration_minutes"),
-    ]
+def _mean_minutes() -> Column:
+    seconds = F.col("rounded_seconds").cast(WIDE_INTEGER)
+    micros = seconds * MICROS_PER_SECOND + F.col("leftover_micros")
+    divisor = F.col("total_trips").cast(WIDE_INTEGER) * (60 * MICROS_PER_SECOND)
+    return rounded_ratio(micros, divisor, DecimalType(10, 2)).alias("avg_trip_duration_minutes")

@@ -1,16 +1,21 @@
 """Where stations are, and which of them is nearest to a trip that starts off a dock."""
 
-from itertools import product
+import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.functions.geo import cartesian_m, distance_m, is_usable_position
+from spokehouse.functions.geo import EARTH_RADIUS_M, cartesian_m, distance_m, is_usable_position
 from spokehouse.operators.running import with_running_totals
 from spokehouse.runtime import checkpoint
 
 _AXES = ("x", "y", "z")
 
+# Points are searched for in patches of about 22 m square, all within this distance of their centre.
+_PATCH_DEGREES = 0.0002
+_PATCH_RADIUS_M = math.ceil(EARTH_RADIUS_M * math.radians(_PATCH_DEGREES) / math.sqrt(2))
+_PATCH = ["patch_lat", "patch_lng"]
+
 
 def start_positions(trips: DataFrame) -> DataFrame:
     """Trips counted per usable start position and `station_name`, which is null off a dock."""
@@ -53,21 +58,21 @@ def nearest_station(points: DataFrame, stations: DataFrame, reach_m: float) -> D
     Both are null if none is within `reach_m`. Stations that are equally near, to the micrometre,
     are told apart by name.
 
-    Space is cut into cubes with an edge of `reach_m`, and each station is listed under the cubes
-    that it can reach. A chord is never longer than its arc, so joining on a point's own cube finds
-    every station in reach, anywhere on the globe.
+    The search is exact, and has two stages so that a crowded place never pairs all its points with
+    all its stations. Each patch that has points gets a shortlist, usually of one or two stations,
+    and only those are measured from the points themselves.
     """
     sites = stations.groupBy("station_lat", "station_lng").agg(
         F.min("station_name").alias("station_name")
     )
     here = F.col("lat"), F.col("lng")
-    own_cube = {axis: F.floor(units) for axis, units in _in_cube_units(*here, reach_m).items()}
+    patch = [F.floor(degrees / _PATCH_DEGREES) for degrees in here]
+    placed = points.withColumns(dict(zip(_PATCH, patch, strict=True)))
     distance = F.col("distance_m")
     candidate = F.struct(F.floor(distance * 1e6 + 0.5), "station_name", distance)
     return (
-        points.withColumns(own_cube)
-        .join(_cubes_in_reach(sites, reach_m), list(_AXES), "left")
-        .withColumn("distance_m", distance_m(*here, F.col("station_lat"), F.col("station_lng")))
+        placed.join(_shortlists(placed.select(*_PATCH).distinct(), sites, reach_m), _PATCH, "left")
+        .withColumn("distance_m", _distance_to_station(*here))
         .groupBy(*points.columns)
         .agg(F.min(F.when(distance <= reach_m, candidate)).alias("nearest"))
         .select(*points.columns, "nearest.station_name", "nearest.distance_m")
@@ -86,22 +91,38 @@ def off_dock_starts(trips: DataFrame, reach_m: float = 500.0) -> DataFrame:
     )
 
 
-def _in_cube_units(lat: Column, lng: Column, reach_m: float) -> dict[str, Column]:
-    """A position in cube edges. The edge has a centimetre to spare for rounding errors."""
-    metres = cartesian_m(lat, lng)
-    return {axis: part / (reach_m + 0.01) for axis, part in zip(_AXES, metres, strict=True)}
-
+def _shortlists(patches: DataFrame, sites: DataFrame, reach_m: float) -> DataFrame:
+    """The sites that can be the nearest, within reach, to some point of each patch.
 
-def _cubes_in_reach(sites: DataFrame, reach_m: float) -> DataFrame:
-    """One row per site and cube that has a point at most one edge away from it."""
-    position = _in_cube_units(F.col("station_lat"), F.col("station_lng"), reach_m)
-    steps = F.array(*[F.lit(list(step)) for step in product((-1, 0, 1), repeat=len(_AXES))])
-    cube = {axis: F.floor(axis) + F.col("step")[index] for index, axis in enumerate(_AXES)}
-    gaps = [F.greatest(cube[a] - F.col(a), F.col(a) - cube[a] - 1, F.lit(0)) for a in _AXES]
+    Space is cut into cubes, and each site is listed under the cubes that it can reach. A chord is
+    never longer than its arc, so joining on a patch's own cube finds all sites in reach, anywhere
+    on the globe. By the triangle inequality, a site that is more than two patch radii farther from
+    the centre than another is the nearest for no point.
+    """
+    edge_m = reach_m + _PATCH_RADIUS_M
+    centre = [(F.col(name) + 0.5) * _PATCH_DEGREES for name in _PATCH]
     return (
-        sites.withColumns(position)
-        .withColumn("step", F.explode(steps))
-        .where(sum(gap * gap for gap in gaps) <= 1)
-        .withColumns(cube)
-        .drop("step")
+        patches.withColumns(_cube(*centre, edge_m))
+        .join(_cubes_in_reach(sites, edge_m), list(_AXES))
+        .withColumn("from_centre", _distance_to_station(*centre))
+        .where(F.col("from_centre") <= edge_m)
+        .withColumn("least", F.min("from_centre").over(Window.partitionBy(*_PATCH)))
+        .where(F.col("from_centre") <= F.col("least") + 2 * _PATCH_RADIUS_M)
+        .select(*_PATCH, *sites.columns)
     )
+
+
+def _cubes_in_reach(sites: DataFrame, edge_m: float) -> DataFrame:
+    """Each site under its own cube and the 26 around it."""
+    for axis, index in _cube(F.col("station_lat"), F.col("station_lng"), edge_m).items():
+        sites = sites.withColumn(axis, F.explode(F.sequence(index - 1, index + 1)))
+    return sites
+
+
+def _cube(lat: Column, lng: Column, edge_m: float) -> dict[str, Column]:
+    indexes = [F.floor(metres / edge_m) for metres in cartesian_m(lat, lng)]
+    return dict(zip(_AXES, indexes, strict=True))
+
+
+def _distance_to_station(lat: Column, lng: Column) -> Column:
+    return distance_m(lat, lng, F.col("station_lat"), F.col("station_lng"))

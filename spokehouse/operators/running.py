@@ -6,7 +6,7 @@ sum within the slices in parallel, and then add up one total per slice.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import time_slot
@@ -26,26 +26,23 @@ def with_running_totals(
     slice_key = [*group_by, "slice"]
 
     group = Window.partitionBy(*group_by)
-    up_to_slice = group.orderBy("slice")
+    earlier = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sliced.groupBy(*slice_key)
         .agg(F.count("*").alias("slice_rows"), F.sum(weight).alias("slice_weight"))
         .select(
             *slice_key,
-            (F.sum("slice_rows").over(up_to_slice) - F.col("slice_rows")).alias("position"),
-            (F.sum("slice_weight").over(up_to_slice) - F.col("slice_weight")).alias(
-                "running_weight"
-            ),
+            F.coalesce(F.sum("slice_rows").over(earlier), F.lit(0)).alias("position"),
+            F.coalesce(F.sum("slice_weight").over(earlier), F.lit(0)).alias("running_weight"),
             F.sum("slice_rows").over(group).alias("group_rows"),
             F.sum("slice_weight").over(group).alias("group_weight"),
         )
     )
 
     in_slice = Window.partitionBy(*slice_key).orderBy(*order_by)
-    up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     totals = {
         "position": F.col("position") + F.row_number().over(in_slice),
-        "running_weight": F.col("running_weight") + F.sum(weight).over(up_to_row),
+        "running_weight": F.col("running_weight") + F.sum(weight).over(_up_to_row(in_slice)),
     }
     return sliced.join(offsets, slice_key).withColumns(totals).drop("slice")
 
@@ -57,27 +54,31 @@ def daily_peaks(events: DataFrame, *keys: str, slot_seconds: int = 900) -> DataF
     instant take effect together. Returns the sums of `up` and `down`, the `peak` level right after
     any instant, and `peak_at`, the first instant with that level.
     """
-    sums = [F.sum("up").alias("up"), F.sum("down").alias("down")]
+    instants = events.groupBy(*keys, "at").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    spans = instants.withColumns(
+        {
+            "day": F.to_date("at"),
+            "slot": time_slot(F.col("at"), slot_seconds),
+            "peak": F.col("up") - F.col("down"),
+            "peak_at": F.col("at"),
+        }
+    )
+    return _join_spans(_join_spans(spans, "slot", *keys, "day"), *keys, "day")
+
+
+def _join_spans(spans: DataFrame, *into: str) -> DataFrame:
+    """Join consecutive spans of time into longer ones. A peak is relative to its span's start."""
     change = F.col("up") - F.col("down")
-    instants = (
-        events.groupBy(*keys, "at")
-        .agg(*sums)
-        .withColumns({"day": F.to_date("at"), "slot": time_slot(F.col("at"), slot_seconds)})
-        .withColumns({"peak": change, "peak_at": F.col("at")})
+    level = F.sum(change).over(_up_to_row(Window.partitionBy(*into).orderBy("peak_at")))
+    height = F.col("level") - change + F.col("peak")
+    first_highest = F.min(F.struct((-height).alias("depth"), "peak_at")).alias("top")
+    return (
+        spans.withColumn("level", level)
+        .groupBy(*into)
+        .agg(F.sum("up").alias("up"), F.sum("down").alias("down"), first_highest)
+        .select(*into, "up", "down", (-F.col("top.depth")).alias("peak"), "top.peak_at")
     )
 
-    def merge(spans: DataFrame, *into: str) -> DataFrame:
-        """Join consecutive spans of time, each of whose peak is relative to its own start."""
-        whole = Window.partitionBy(*into).orderBy("peak_at")
-        up_to_span = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        all_spans = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        level_before = F.sum(change).over(up_to_span) - change
-        is_highest = F.col("peak") == F.max("peak").over(all_spans)
-        return (
-            spans.withColumn("peak", level_before + F.col("peak"))
-            .withColumn("peak_at", F.when(is_highest, F.col("peak_at")))
-            .groupBy(*into)
-            .agg(*sums, F.max("peak").alias("peak"), F.min("peak_at").alias("peak_at"))
-        )
 
-    return merge(merge(instants, *keys, "day", "slot"), *keys, "day")
+def _up_to_row(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -4,7 +4,7 @@ A summary is kept per batch, so that reloading a month replaces one small row, a
 never read trips again.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from math import ceil
 
 import pyarrow as pa
@@ -22,19 +22,18 @@ _KLL_SIZE = 4096
 # 2^14 HyperLogLog registers give a standard error of 0.8%, in 16 kB.
 _HLL_LOG_REGISTERS = 14
 _DISTINCT_MEASURES = ("rides", "stations", "routes")
+_MERGE_LANES = 256
 
 
 def duration_summaries(trips: DataFrame) -> DataFrame:
     """Per batch, its number of trips and a quantile sketch of their durations."""
-    return trips.groupBy("source_month").agg(
-        F.count("*").alias("trips"),
-        F.kll_sketch_agg_bigint("duration_seconds", _KLL_SIZE).alias("durations"),
-    )
+    sketch = F.kll_sketch_agg_bigint("duration_seconds", _KLL_SIZE).alias("durations")
+    return _per_batch(trips, [sketch], _duration_merges())
 
 
 def duration_quantiles(summaries: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the duration, for each batch and for all together."""
-    merged = _with_overall(summaries, F.kll_merge_agg_bigint("durations").alias("durations"))
+    merged = _with_overall(summaries, _duration_merges())
     ranks = F.lit([percent / 100 for percent in percents])
     estimates = F.kll_sketch_get_quantile_bigint("durations", ranks)
     return merged.select("*", F.posexplode(estimates).alias("index", "seconds")).select(
@@ -50,17 +49,14 @@ def distinct_summaries(trips: DataFrame) -> DataFrame:
     start, end = (F.col(name) for name in ROUTE)
     route = F.when(start.isNotNull() & end.isNotNull(), F.xxhash64(start, end))
     values = zip(_DISTINCT_MEASURES, (F.col("ride_id"), start, route), strict=True)
-    return trips.groupBy("source_month").agg(
-        F.count("*").alias("trips"),
-        *[F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in values],
-    )
+    sketches = [F.hll_sketch_agg(value, _HLL_LOG_REGISTERS).alias(name) for name, value in values]
+    return _per_batch(trips, sketches, _distinct_merges())
 
 
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """Estimated distinct rides, stations and routes, for each batch and for all together."""
-    unions = [F.hll_union_agg(name).alias(name) for name in _DISTINCT_MEASURES]
     estimates = {name: F.hll_sketch_estimate(name) for name in _DISTINCT_MEASURES}
-    return _with_overall(summaries, *unions).withColumns(estimates)
+    return _with_overall(summaries, _distinct_merges()).withColumns(estimates)
 
 
 def frequent_routes(trips: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
@@ -84,12 +80,28 @@ def frequent_routes(trips: DataFrame, support: float = 0.001, error: float = 0.0
     )
 
 
-def _with_overall(summaries: DataFrame, *merges: Column) -> DataFrame:
-    overall = summaries.groupBy(F.lit(ALL_BATCHES).alias("source_month"))
-    return summaries.unionByName(overall.agg(F.sum("trips").alias("trips"), *merges))
+def _duration_merges() -> list[Column]:
+    return [F.sum("trips").alias("trips"), F.kll_merge_agg_bigint("durations").alias("durations")]
+
+
+def _distinct_merges() -> list[Column]:
+    unions = [F.hll_union_agg(name).alias(name) for name in _DISTINCT_MEASURES]
+    return [F.sum("trips").alias("trips"), *unions]
+
+
+def _per_batch(trips: DataFrame, sketches: list[Column], merges: list[Column]) -> DataFrame:
+    """Merge in two tiers, so that no task receives a sketch from every task that read a batch."""
+    lane = (F.spark_partition_id() % _MERGE_LANES).alias("lane")
+    parts = trips.groupBy("source_month", lane).agg(F.count("*").alias("trips"), *sketches)
+    return parts.groupBy("source_month").agg(*merges)
+
+
+def _with_overall(summaries: DataFrame, merges: list[Column]) -> DataFrame:
+    overall = summaries.groupBy(F.lit(ALL_BATCHES).alias("source_month")).agg(*merges)
+    return summaries.unionByName(overall)
 
 
-def _misra_gries(keys: list[str], counters: int):
+def _misra_gries(keys: list[str], counters: int) -> Callable:
     """A `mapInArrow` function giving a task's `counted` keys, and one row with the rows `seen`."""
 
     def compact(parts: list[pa.Table]) -> pa.Table:

@@ -6,6 +6,7 @@ there is no limit on how late a trip may arrive.
 """
 
 from collections.abc import Collection
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from spokehouse.errors import MalformedTextError
 from spokehouse.functions.months import month_of, require_month
 from spokehouse.operators import marts
-from spokehouse.operators.cleaning import audited_trips
+from spokehouse.operators.cleaning import TripRules, audited_trips
 from spokehouse.runtime import concurrently, union_all
 from spokehouse.schemas import FAULT
 from spokehouse.warehouse import Draft, ParquetFolders, Snapshot, Table, Warehouse
@@ -28,12 +29,24 @@ from spokehouse.warehouse.tables import (
 
 # The note that lists the batches whose trips are newer than the aggregates.
 _STALE_BATCHES = "stale_batches"
+# The note that holds the cleaning rules, if they are not the default ones.
+_TRIP_RULES = "trip_rules"
+
+_BATCH = "source_month"
 _AGGREGATES = (DAILY_SUBTOTALS, DAILY_MART, STATION_MONTHLY, STATION_MART)
 
 
-def full_refresh(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
-    """Rebuild all models from the raw table, or from `raw`, and publish them together."""
+def full_refresh(
+    warehouse: Warehouse, raw: DataFrame | None = None, rules: TripRules | None = None
+) -> None:
+    """Rebuild all models from the raw table, or from `raw`, and publish them together.
+
+    Only here can the `rules` for a valid trip be changed. The warehouse keeps them for all later
+    builds, so that no two batches are cleaned differently.
+    """
     with warehouse.draft() as draft:
+        if rules is not None:
+            draft.notes[_TRIP_RULES] = asdict(rules)
         _rebuild_models(draft, draft.read(RAW) if raw is None else raw)
 
 
@@ -65,6 +78,11 @@ def refresh_aggregates(warehouse: Warehouse) -> None:
         update_aggregates(draft)
 
 
+def trip_rules(snapshot: Snapshot) -> TripRules:
+    """The rules by which a warehouse's trips are cleaned."""
+    return TripRules(**snapshot.notes.get(_TRIP_RULES, {}))
+
+
 def stage_trips(warehouse: Warehouse, audited: DataFrame, table: Table = TRIPS) -> ParquetFolders:
     """Write audited trips, and raise `MalformedTextError` if any of them has a fault."""
     staged = warehouse.stage(table, audited)
@@ -77,27 +95,44 @@ def stage_trips(warehouse: Warehouse, audited: DataFrame, table: Table = TRIPS)
 
 def replace_trips(draft: Draft, raw: DataFrame, months: Collection[str] | None) -> None:
     """Replace the trips of some batches (`None`: all) with the cleaned `raw` rows of those."""
-    cleaned = stage_trips(draft.warehouse, audited_trips(raw))
-    mark_stale(draft, [*draft.folders(TRIPS), *cleaned.folders] if months is None else months)
+    cleaned = _cleaned(draft, raw)
+    _mark_stale(draft, [*draft.folders(TRIPS), *cleaned.folders] if months is None else months)
     draft.replace(TRIPS, cleaned, months)
 
 
-def mark_stale(draft: Draft, months: Collection[str]) -> None:
-    """Note, in the same change as their trips, that some batches need new aggregates."""
-    draft.notes[_STALE_BATCHES] = sorted({*draft.notes.get(_STALE_BATCHES, []), *months})
+def append_trips(draft: Draft, raw: DataFrame) -> ParquetFolders:
+    """Clean more raw rows and add them to their batches, leaving the aggregates for later."""
+    added = _cleaned(draft, raw)
+    draft.append(TRIPS, added)
+    _mark_stale(draft, added.folders)
+    return added
+
+
+def extend_models(draft: Draft, raw: DataFrame) -> None:
+    """Add more raw rows to all models, without reading the trips that their batches already have."""
+    is_current = _STALE_BATCHES not in draft.notes and all(map(draft.has, _AGGREGATES))
+    added = append_trips(draft, raw)
+    if not is_current:
+        update_aggregates(draft)
+        return
+    months, trips = draft.notes.pop(_STALE_BATCHES), added.read(draft.spark)
+    days = draft.read(DAILY_SUBTOTALS, months).unionByName(marts.daily_subtotals(trips, _BATCH))
+    stations = draft.read(STATION_MONTHLY, months).unionByName(marts.station_subtotals(trips, _BATCH))
+    _update_marts(
+        draft,
+        marts.merged_daily_subtotals(days, _BATCH),
+        marts.merged_station_subtotals(stations, _BATCH),
+        months,
+    )
 
 
 def update_aggregates(draft: Draft, in_full: bool = False) -> None:
     """Recompute the subtotals of the stale batches, or of all, and the marts that follow."""
     stale = draft.notes.pop(_STALE_BATCHES, [])
     months = None if in_full or not all(map(draft.has, _AGGREGATES)) else stale
-    if months == []:
-        return
     trips = draft.read(TRIPS, months)
-    concurrently(
-        draft.spark,
-        lambda: update_daily_mart(draft, marts.daily_subtotals(trips, "source_month"), months),
-        lambda: update_station_mart(draft, marts.station_subtotals(trips, "source_month"), months),
+    _update_marts(
+        draft, marts.daily_subtotals(trips, _BATCH), marts.station_subtotals(trips, _BATCH), months
     )
 
 
@@ -151,6 +186,26 @@ def model_inventory(snapshot: Snapshot) -> DataFrame:
     )
 
 
+def _cleaned(draft: Draft, raw: DataFrame) -> ParquetFolders:
+    return stage_trips(draft.warehouse, audited_trips(raw, trip_rules(draft)))
+
+
+def _mark_stale(draft: Draft, months: Collection[str]) -> None:
+    """Note, in the same change as their trips, that some batches need new aggregates."""
+    draft.notes[_STALE_BATCHES] = sorted({*draft.notes.get(_STALE_BATCHES, []), *months})
+
+
+def _update_marts(
+    draft: Draft, days: DataFrame, stations: DataFrame, months: list[str] | None
+) -> None:
+    if months != []:
+        concurrently(
+            draft.spark,
+            lambda: update_daily_mart(draft, days, months),
+            lambda: update_station_mart(draft, stations, months),
+        )
+
+
 def _rebuild_models(draft: Draft, raw: DataFrame) -> None:
-    draft.overwrite(TRIPS, stage_trips(draft.warehouse, audited_trips(raw)))
+    draft.overwrite(TRIPS, _cleaned(draft, raw))
     update_aggregates(draft, in_full=True)

@@ -107,8 +107,8 @@ def chart_points(snapshot: Snapshot) -> DataFrame:
 
 def _numbered(ordered: DataFrame) -> DataFrame:
     """Number the rows of a sorted KPI result, which has at most three rows per calendar month."""
-    position = (F.monotonically_increasing_id() + 1).cast("int")
-    return ordered.coalesce(1).withColumn("position", position)
+    in_order = ordered.withColumn("position", F.monotonically_increasing_id()).coalesce(1)
+    return in_order.withColumn("position", F.row_number().over(Window.orderBy("position")))
 
 
 def _publish(warehouse: Warehouse, tables: Mapping[Table, DataFrame]) -> None:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.functions.measures import total
 from spokehouse.functions.months import MONTH_PATTERN, require_month
 from spokehouse.functions.parsing import empty_to_null
 from spokehouse.runtime import checkpoint, literal_rows, union_all
@@ -17,6 +18,7 @@ from spokehouse.runtime import checkpoint, literal_rows, union_all
 # A larger file in a folder is not read into a row. The task that unpacks it streams it through
 # Arrow's own file systems instead, so its size is limited neither by memory nor by Spark's 2 GB.
 MAX_INLINE_BYTES = 256 << 20
+_BYTES_PER_TASK = 32 << 20
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -34,7 +36,7 @@ def archives_in_folder(
     reader = spark.read.format("binaryFile")
     if months is not None:
         reader = reader.option("pathGlobFilter", "{" + ",".join(map(require_month, months)) + "}-*")
-    return as_archives(_file_rows(reader.load(folder), max_inline_bytes))
+    return as_archives(_all_files(reader.load(folder), max_inline_bytes))
 
 
 def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:
@@ -43,7 +45,8 @@ def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = Non
     if max_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes)
     scan = reader.option("pathGlobFilter", "*.zip").load(folder)
-    return as_archives(_file_rows(scan, MAX_INLINE_BYTES))
+    is_inline = F.col("length") <= MAX_INLINE_BYTES
+    return as_archives(_file_rows(scan.where(is_inline), _by_location(scan.where(~is_inline))))
 
 
 def csv_files_in_folder(
@@ -59,7 +62,7 @@ def csv_files_in_folder(
     by_folder = F.regexp_extract("path", r"/source_month=([^/]+)/[^/]+\z", 1)
     by_name = F.regexp_extract("file_name", r"\A([^-]+)-", 1)
     month = F.coalesce(empty_to_null(by_folder), empty_to_null(by_name))
-    return _deliveries(_file_rows(scan, max_inline_bytes), month, "file_bytes", zipped=False)
+    return _deliveries(_all_files(scan, max_inline_bytes), month, "file_bytes", zipped=False)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
@@ -85,31 +88,42 @@ def archives_of(archives: DataFrame, months: Sequence[str]) -> DataFrame:
     return archives.where(in_name_range & F.col("source_month").isin(*months))
 
 
-def _file_rows(scan: DataFrame, max_inline_bytes: int) -> DataFrame:
-    length = F.col("length")
-    parts = [
-        scan.where(length <= max_inline_bytes),
-        scan.where(length > max_inline_bytes).drop("content").withColumn("location", F.col("path")),
-    ]
-    if not scan.isStreaming:
-        parts.append(_empty_files(scan))
-    return union_all(parts).select(
-        "path",
-        "location",
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
+def _all_files(scan: DataFrame, max_inline_bytes: int) -> DataFrame:
+    """The rows for all listed files, in as many tasks as their bytes call for.
+
+    Spark would start a task for every few dozen small files, and would skip those without any
+    bytes, which must fail a load.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_inline = F.col("length") <= max_inline_bytes
+    scanned, large, inline_bytes = (
+        scan.coalesce(cores)
+        .agg(F.count("*"), F.count_if(~is_inline), total(F.when(is_inline, F.col("length"))))
+        .first()
     )
+    parts = [scan.where(is_inline).coalesce(max(cores, inline_bytes // _BYTES_PER_TASK))]
+    if large:
+        parts.append(_by_location(scan.where(~is_inline)))
+    if scanned < len(listed := scan.inputFiles()):
+        parts.append(_skipped_files(scan, listed))
+    return _file_rows(*parts)
+
 
+def _by_location(scan: DataFrame) -> DataFrame:
+    return scan.drop("content").withColumn("location", F.col("path"))
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files without any bytes. Spark lists them but skips them, and they must fail a load."""
-    listed = literal_rows(scan.sparkSession, zip(scan.inputFiles()), "file_path string")
+
+def _skipped_files(scan: DataFrame, listed: Sequence[str]) -> DataFrame:
     url_path = F.parse_url("file_path", F.lit("PATH")).alias("url_path")
-    scanned = scan.select("_metadata.file_path").select(url_path)
-    skipped = checkpoint(listed.select(url_path).subtract(scanned))
+    expected = literal_rows(scan.sparkSession, zip(listed), "file_path string").select(url_path)
+    skipped = expected.subtract(scan.select("_metadata.file_path").select(url_path))
     path = F.url_decode(F.replace("url_path", F.lit("+"), F.lit("%2B")))
-    return skipped.select(path.alias("path"), F.lit(b"").alias("content"))
+    return checkpoint(skipped.select(path.alias("path"), F.lit(b"").alias("content")))
+
+
+def _file_rows(*parts: DataFrame) -> DataFrame:
+    files = union_all(parts).withColumn("file_name", F.substring_index("path", "/", -1))
+    return files.withColumnsRenamed({"modificationTime": "modified_at", "content": "file_bytes"})
 
 
 def _deliveries(files: DataFrame, month: Column, content: str, *, zipped: bool) -> DataFrame:

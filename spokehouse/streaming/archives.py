@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.operators.cleaning import audited_trips
-from spokehouse.plans.refresh import update_aggregates
+from spokehouse.operators.cleaning import TripRules, audited_trips
+from spokehouse.plans.refresh import extend_models, trip_rules
 from spokehouse.runtime import cached, concurrently, union_all
 from spokehouse.schemas import FAULT, RAW_COLUMNS
 from spokehouse.sources.csv_records import first_problem, read_records
 from spokehouse.streaming.sink import publish_stream
-from spokehouse.streaming.trips import append_trips
 from spokehouse.warehouse import Draft, Table, Warehouse
 from spokehouse.warehouse.tables import RAW
 
@@ -29,25 +28,21 @@ def stream_archives(
 
 
 def _take_files(draft: Draft, files: DataFrame) -> None:
-    with cached(read_records(files.where(F.col("source_month").isNotNull()))) as records:
-        refused = draft.warehouse.stage(REFUSED_FILES, _refusals(files, records)).sound
+    with cached(read_records(files)) as records:
+        refused = draft.warehouse.stage(REFUSED_FILES, _refusals(records, trip_rules(draft))).sound
         draft.append(REFUSED_FILES, refused)
         taken = records.join(refused.read(draft.spark), "file_name", "anti").select(*RAW_COLUMNS)
         concurrently(
-            draft.spark,
-            lambda: draft.append(RAW, taken),
-            lambda: append_trips(draft, audited_trips(taken)),
+            draft.spark, lambda: draft.append(RAW, taken), lambda: extend_models(draft, taken)
         )
-    update_aggregates(draft)
 
 
-def _refusals(files: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per file that has no month, cannot be loaded or holds text that cannot be cleaned."""
+def _refusals(records: DataFrame, rules: TripRules) -> DataFrame:
+    """One row per file that cannot be loaded, or that holds text that cannot be cleaned."""
     file = ("file_name", "source_month")
     findings = [
-        files.select(*file).where(F.col("source_month").isNull()),
         records.select(*file, "problem").where(F.col("problem").isNotNull()),
-        audited_trips(records).select(*file, FAULT).where(F.col(FAULT).isNotNull()),
+        audited_trips(records, rules).select(*file, FAULT).where(F.col(FAULT).isNotNull()),
     ]
-    reason = F.coalesce(first_problem(F.col("problem")), F.min(FAULT), F.lit("ignored"))
+    reason = F.coalesce(first_problem(F.col("problem")), F.min(FAULT))
     return union_all(findings).groupBy(*file).agg(reason.alias("reason"))

@@ -12,7 +12,7 @@ def publish_stream(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    change: Callable[[Draft, DataFrame], None],
+    change: Callable[[Draft, DataFrame], object],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.operators.cleaning import audited_trips
-from spokehouse.plans.refresh import mark_stale, stage_trips
+from spokehouse.plans.refresh import append_trips
 from spokehouse.schemas import RAW_SCHEMA
 from spokehouse.streaming.sink import publish_stream
-from spokehouse.warehouse import Draft, Warehouse
+from spokehouse.warehouse import Warehouse
 from spokehouse.warehouse.tables import TRIPS
 
 
@@ -24,10 +23,4 @@ def stream_trips(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
 
     Malformed text stops the stream before any row of its micro-batch is published.
     """
-    return publish_stream(audited_trips(raw), warehouse, "trips", append_trips, every)
-
-
-def append_trips(draft: Draft, audited: DataFrame) -> None:
-    added = stage_trips(draft.warehouse, audited)
-    draft.append(TRIPS, added)
-    mark_stale(draft, added.folders)
+    return publish_stream(raw, warehouse, "trips", append_trips, every)

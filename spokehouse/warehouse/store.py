@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,19 +60,26 @@ class Warehouse:
             raise ConcurrentWriteError(f"another job has already published {path}")
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced or failed writes, of which no table uses any part now.
+        """The folders of replaced partitions and failed writes, which no table uses now.
 
         A running job's unpublished writes are listed too, so remove only those old enough.
         """
-        current = self._latest_manifest()["tables"]
+        current = self.snapshot()
         obsolete = []
-        for table in self._files.names(f"{self.root}/[^_]*"):
-            partitions = current.get(table, {}).get("folders", {}).values()
-            used = {name.partition("/")[0] for names in partitions for name in names}
-            writes = self._files.names(f"{self.root}/{table}/write_id=*")
-            obsolete += [f"{self.root}/{table}/{write}" for write in writes if write not in used]
+        for name in self._files.names(f"{self.root}/[^_]*"):
+            path = f"{self.root}/{name}"
+            used = {f"{path}/{folder}" for folder in chain(*current.folders(Table(name)).values())}
+            obsolete += self._unused(path, "write_id=*", used)
         return obsolete
 
+    def _unused(self, parent: str, pattern: str, used: set[str]) -> Iterator[str]:
+        for name in self._files.names(f"{parent}/{pattern}"):
+            folder = f"{parent}/{name}"
+            if any(each.startswith(f"{folder}/") for each in used):
+                yield from self._unused(folder, "*=*", used)
+            elif folder not in used:
+                yield folder
+
     def _latest_manifest(self) -> dict[str, Any]:
         name = self._files.last_name(f"{self.root}/_manifests/*.json")
         if name is None:

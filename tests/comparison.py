@@ -46,8 +46,10 @@ def _tuples(rows: DataFrame | Iterable[Sequence], ordered: bool) -> list[tuple]:
     return tuples if ordered else sorted(tuples, key=_sort_key)
 
 
-def _sort_key(row: tuple) -> list[str]:
-    return [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+def _sort_key(row: tuple) -> tuple[list[str], list[float]]:
+    """The last digits of floats only decide between rows that are otherwise the same."""
+    coarse = [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row]
+    return coarse, [value for value in row if isinstance(value, float)]
 
 
 def _same(got: object, want: object) -> bool:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from spokehouse.errors import ChecksFailedError, InvalidMonthError, MalformedTextError
+from spokehouse.operators.cleaning import TripRules
 from spokehouse.plans import loading, refresh
 from spokehouse.plans.monthly import run_month
 from spokehouse.queries.recovery import DrillStop, stop_at
@@ -90,6 +91,22 @@ def test_malformed_text_is_landed_but_changes_no_model(built):
     assert_rows(built.read(DAILY_MART), EDGE_CASE_DAYS)
 
 
+def test_later_refreshes_keep_the_rules_of_the_last_full_one(built):
+    refresh.full_refresh(built, rules=TripRules(min_seconds=1000))
+    reload(built, "202408", of_month(EDGE_CASES, "202408"))
+    assert_rows(built.read(TRIPS).select("ride_id"), [["r01"], ["r10"], ["r11"]])
+
+
+def test_added_rows_reach_all_models_even_after_an_unfinished_refresh(spark, built):
+    more = raw_frame(spark, of_month(EDGE_CASES, "202408"))
+    for add in (refresh.extend_models, refresh.append_trips, refresh.extend_models):
+        with built.draft() as draft:
+            draft.append(RAW, more)
+            add(draft, more)
+        if add is refresh.extend_models:
+            assert_equals_full_refresh(built)
+
+
 def test_an_incremental_refresh_needs_a_month(warehouse):
     with pytest.raises(InvalidMonthError):
         refresh.refresh_month(warehouse, None)

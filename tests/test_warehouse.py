@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.errors import ConcurrentWriteError, MissingTableError, SchemaChangeError
+from spokehouse.plans.compaction import compact
 from spokehouse.runtime import literal_rows
 from spokehouse.warehouse import Table, Warehouse
 from tests.comparison import assert_rows
@@ -97,9 +98,20 @@ def test_faulty_rows_are_set_aside(warehouse, rows):
     assert_rows(staged.faulty.read(warehouse.spark), [("b", -2, "negative")])
 
 
-def test_a_write_is_obsolete_once_no_part_of_it_is_used(stored, rows):
+def test_replaced_partitions_and_then_their_whole_write_become_obsolete(stored, rows):
     [first_write] = Path(stored.root, PARTS.name).iterdir()
-    for batch, obsolete in [("a", []), ("b", [str(first_write)])]:
+    [first_a] = first_write.glob("*/batch=a")
+    for batch, obsolete in [("a", first_a), ("b", first_write)]:
         with stored.draft() as draft:
             draft.replace(PARTS, rows((batch, 7)), [batch])
-        assert stored.obsolete_folders() == obsolete
+        assert stored.obsolete_folders() == [str(obsolete)]
+
+
+@pytest.mark.parametrize("table", [PARTS, WHOLE], ids=lambda table: table.name)
+def test_compaction_keeps_the_rows_in_fewer_files(warehouse, rows, table):
+    for values in [[("a", 1), ("b", 2)], [("a", 1)], [("a", 3)]]:
+        with warehouse.draft() as draft:
+            draft.append(table, rows(*values))
+    assert len(compact(warehouse, table)) == 1
+    assert_rows(warehouse.read(table), [("a", 1), ("a", 1), ("a", 3), ("b", 2)])
+    assert len(warehouse.read(table).inputFiles()) == len(warehouse.snapshot().folders(table))
