@@ -46,8 +46,8 @@ def unusual_trip_scores(
         lambda: DurationModel.fit(trips),
         lambda: scratch_table(station_locations(positions)),
     )
-    predictions = ("distance_m", "predicted_seconds", "log_spread")
-    expected = model.predict(trips).select(computed_once(*_SHOWN, *COORDINATE_COLUMNS, *predictions))
+    needed = (*_SHOWN, *COORDINATE_COLUMNS, "distance_m", "predicted_seconds", "log_spread")
+    expected = model.predict(trips).select(computed_once(*needed))
     located = _with_offset(_with_offset(expected, locations, "start"), locations, "end")
     log_ratio = F.log(F.col("duration_seconds") / F.col("predicted_seconds"))
     measured = located.select(

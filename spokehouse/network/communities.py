@@ -62,7 +62,7 @@ def _local_moves(graph: DataFrame, all_weight: int, min_gain: float) -> tuple[Da
 
 
 def _sweep(graph: DataFrame, labels: DataFrame, all_weight: int) -> DataFrame:
-    """Per node: its `community`, its `surplus` of weight there over chance, and its next `choice`."""
+    """Per node: its `community`, its `surplus` of ties there over chance, and its next `choice`."""
     own_options = labels.withColumnRenamed("community", "option")
     sizes = own_options.groupBy("option").agg(
         F.sum("degree").alias("size"), F.count("*").alias("nodes")

@@ -93,7 +93,7 @@ def _best_estimate(estimates: DataFrame) -> tuple[DataFrame, float, float]:
 
 
 def _least_squares_mix(gram: np.ndarray) -> np.ndarray:
-    """The weights, adding up to 1, that make the shortest vector of some with these dot products."""
+    """The weights, adding up to 1, of the shortest mix of vectors with these dot products."""
     lengths = np.sqrt(np.diag(gram)) + 1e-100
     cosines = gram / np.outer(lengths, lengths) + 1e-13 * np.eye(len(gram))
     weights = np.linalg.solve(cosines, 1 / lengths) / lengths

@@ -90,16 +90,17 @@ def missing_value_rows(raw: DataFrame) -> DataFrame:
 def duplicate_rides(raw: DataFrame) -> DataFrame:
     """The ride ids that several trips carry: in how many batches, and in how many versions.
 
-    Repeated ids are found from that one raw column. Only their rows are then cleaned and compared
-    in full, and every step aggregates, so one id may be on any number of rows.
+    Repeated ids are found from that one raw column. Only their distinct rows are then cleaned and
+    compared in full, and every step aggregates, so one id may be on any number of rows.
     """
     ids = raw.where(F.col("ride_id") != "").groupBy("ride_id").count()
     repeated = scratch_table(ids.where(F.col("count") > 1).select("ride_id"))
-    trips = valid_trips(raw.join(repeated, "ride_id", "left_semi"))
+    copies = raw.join(repeated, "ride_id", "semi").groupBy(*raw.columns).count()
     return (
-        trips.groupBy("ride_id")
+        valid_trips(copies)
+        .groupBy("ride_id")
         .agg(
-            F.count("*").alias("occurrences"),
+            F.sum("count").alias("occurrences"),
             F.count_distinct("source_month").alias("batches"),
             F.min("source_month").alias("first_batch"),
             F.max("source_month").alias("last_batch"),

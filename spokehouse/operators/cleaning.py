@@ -67,7 +67,7 @@ def with_trip_date(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFram
 
 
 def rejected_rows(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Every raw row that is no trip, with its unchanged text and the first `reason` that applies."""
+    """Every raw row that is no trip, with its text and the first `reason` that applies."""
     micros = F.col("elapsed_micros")
     reason = (
         F.when(_fault(TIME_COLUMNS).isNotNull(), "malformed_time")

@@ -88,8 +88,8 @@ def _old_and_new(stored: DataFrame, runs: DataFrame, delivered: DataFrame) -> Da
     first_runs = runs.groupBy("source_month").agg(F.min("run_id").alias("run_id"))
     originals = stored.join(first_runs, "source_month").withColumn("is_new", F.lit(False))
 
-    in_order = Window.partitionBy("source_month").orderBy("run_id")
-    successors = runs.select("run_id", "source_month", F.lead("run_id").over(in_order).alias("next"))
+    next_run = F.lead("run_id").over(Window.partitionBy("source_month").orderBy("run_id"))
+    successors = runs.select("run_id", "source_month", next_run.alias("next"))
     is_new = F.col("is_new")
     deliveries = (
         delivered.join(successors, "run_id")

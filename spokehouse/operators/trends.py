@@ -64,7 +64,7 @@ def share_pivot(trend: DataFrame) -> DataFrame:
 
 
 def duration_pivot(trend: DataFrame) -> DataFrame:
-    """A rider trend's mean minutes with one column per rider type, null where there are no trips."""
+    """A rider trend's mean minutes with one column per rider type, null without trips."""
     return _pivot(trend, "avg_trip_minutes")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.operators import marts
 from spokehouse.operators.cleaning import clean_trips, valid_trips
+from spokehouse.plans.refresh import trip_rules
 from spokehouse.runtime import checkpoint
 from spokehouse.warehouse import Snapshot
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, STATION_MONTHLY, TRIPS
@@ -19,7 +20,7 @@ def stored_views(snapshot: Snapshot) -> dict[str, DataFrame]:
     """Every table of a warehouse under its own name, and the staging view."""
     views = {table.name: snapshot.read(table) for table in snapshot.tables()}
     if RAW.name in views:
-        views[STAGING_VIEW] = clean_trips(views[RAW.name])
+        views[STAGING_VIEW] = clean_trips(views[RAW.name], trip_rules(snapshot))
     return views
 
 

@@ -3,6 +3,9 @@
 An incremental refresh reads one raw partition and one partition of trips, however many months are
 stored. Dates that several batches share are completed from the other batches' daily subtotals, so
 there is no limit on how late a trip may arrive.
+
+The functions that take a `Draft` publish nothing. They are steps, from which jobs put together a
+single change.
 """
 
 from collections.abc import Collection
@@ -109,19 +112,19 @@ def append_trips(draft: Draft, raw: DataFrame) -> ParquetFolders:
 
 
 def extend_models(draft: Draft, raw: DataFrame) -> None:
-    """Add more raw rows to all models, without reading the trips that their batches already have."""
+    """Add more raw rows to all models, without reading the trips that are already stored."""
     is_current = _STALE_BATCHES not in draft.notes and all(map(draft.has, _AGGREGATES))
     added = append_trips(draft, raw)
     if not is_current:
         update_aggregates(draft)
         return
     months, trips = draft.notes.pop(_STALE_BATCHES), added.read(draft.spark)
-    days = draft.read(DAILY_SUBTOTALS, months).unionByName(marts.daily_subtotals(trips, _BATCH))
-    stations = draft.read(STATION_MONTHLY, months).unionByName(marts.station_subtotals(trips, _BATCH))
+    days = [draft.read(DAILY_SUBTOTALS, months), marts.daily_subtotals(trips, _BATCH)]
+    stations = [draft.read(STATION_MONTHLY, months), marts.station_subtotals(trips, _BATCH)]
     _update_marts(
         draft,
-        marts.merged_daily_subtotals(days, _BATCH),
-        marts.merged_station_subtotals(stations, _BATCH),
+        marts.merged_daily_subtotals(union_all(days), _BATCH),
+        marts.merged_station_subtotals(union_all(stations), _BATCH),
         months,
     )
 

@@ -15,7 +15,8 @@ from spokehouse.warehouse import Warehouse
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the charts on volume, rider mix, duration and concentration; return their points."""
     warehouse, trips = Warehouse.scratch(spark), read_trips(spark, data_dir)
-    reports.publish_exploration(warehouse, trips, marts.station_mart(marts.station_subtotals(trips)))
+    station_mart = marts.station_mart(marts.station_subtotals(trips))
+    reports.publish_exploration(warehouse, trips, station_mart)
     return reports.chart_points(warehouse.snapshot())
 
 

@@ -62,7 +62,7 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Yield a function that starts Spark actions in the background. The block waits for them all."""
+    """Yield a function that starts Spark actions in the background. The block waits for them."""
     with ThreadPoolExecutor(_MAX_SIDE_JOBS) as pool:
         yield lambda job, *arguments: pool.submit(inheritable_thread_target(spark)(job), *arguments)
 

@@ -5,8 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.runtime import session_settings
 from spokehouse.warehouse import Draft, Warehouse
 
+# Lets adaptive execution merge and split the partitions of cached rows, as it does for all others.
+# A query takes a copy of the session's settings when it starts.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def publish_stream(
     stream: DataFrame,
@@ -42,4 +47,5 @@ def publish_stream(
         .foreachBatch(publish)
     )
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return writer.trigger(**trigger).start()
+    with session_settings(stream.sparkSession, _SIZE_CACHED_PARTITIONS):
+        return writer.trigger(**trigger).start()

@@ -25,7 +25,7 @@ def stream_station_hours(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the starts and ends per station and clock hour."""
-    visits = flows.station_visits(valid_trips(raw)).drop("station_id")
+    visits = flows.station_visits(valid_trips(raw)).select("station_name", "at", "is_start")
     return publish_stream(visits, warehouse, "station_hours", _add_hours, every)
 
 
@@ -49,7 +49,7 @@ def _add_hours(draft: Draft, visits: DataFrame) -> None:
 
 
 def _add_spells(draft: Draft, starts: DataFrame) -> None:
-    """Merge new starts into the spells that end no more than one gap before the earliest of them."""
+    """Merge new starts into the spells that end at most one gap before the earliest of them."""
     with cached(flows.spell_fragments(starts)) as arrived:
         reach = F.min("first_started_at") - F.make_dt_interval(secs=F.lit(flows.SPELL_GAP_SECONDS))
         since = arrived.agg(month_of(reach)).first()[0]

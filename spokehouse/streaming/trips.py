@@ -7,7 +7,6 @@ from spokehouse.plans.refresh import append_trips
 from spokehouse.schemas import RAW_SCHEMA
 from spokehouse.streaming.sink import publish_stream
 from spokehouse.warehouse import Warehouse
-from spokehouse.warehouse.tables import TRIPS
 
 
 def raw_trip_stream(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:

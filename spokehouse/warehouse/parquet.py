@@ -38,7 +38,7 @@ class ParquetFolders:
         rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         if "" in self.folders:
             rows = rows.fillna({self.partition_by: ""})
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)
 
     def only(self, partitions: Collection[str]) -> ParquetFolders:
         kept = {value: names for value, names in self.folders.items() if value in partitions}
@@ -71,7 +71,8 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> Stage
     have faults.
     """
     write = f"write_id={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
-    schema = StructType([field for field in rows.schema if field.name != FAULT])
+    with_fault = rows.schema.toNullable()
+    schema = StructType([field for field in with_fault if field.name != FAULT])
     if partition_by is None:
         rows.write.parquet(f"{path}/{write}")
         sound, faulty = {_WHOLE_TABLE: [write]}, {}
@@ -85,7 +86,7 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> Stage
         faulty = _partition_folders(files, path, f"{write}/faulty=true")
     return Staged(
         sound=ParquetFolders(path, schema, partition_by, sound),
-        faulty=ParquetFolders(path, rows.schema, partition_by, faulty),
+        faulty=ParquetFolders(path, with_fault, partition_by, faulty),
     )
 
 

@@ -35,7 +35,7 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch space, which lasts as long as the application."""
+        """An empty warehouse in the shared scratch space. It lasts as long as the application."""
         return cls(spark, scratch_folder(spark))
 
     def snapshot(self) -> Snapshot:

@@ -23,12 +23,14 @@ class File:
 
     @property
     def columns(self) -> list[str]:
-        plain = [re.sub("[̀-ͯ]", "", unicodedata.normalize("NFD", h)) for h in self.header]
+        decomposed = [unicodedata.normalize("NFD", name) for name in self.header]
+        plain = [re.sub("[\u0300-\u036f]", "", name) for name in decomposed]
         return [re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") for name in plain]
 
     @property
     def is_sound(self) -> bool:
-        return self.status == "ok" and len(set(self.columns) & set(TRIP_COLUMNS)) == len(self.header)
+        known_columns = set(self.columns) & set(TRIP_COLUMNS)
+        return self.status == "ok" and len(known_columns) == len(self.header)
 
     @property
     def rows(self) -> list[dict]:
@@ -79,7 +81,7 @@ def _archive(name: str, content: bytes) -> File:
 
 def _csv(name: str, month: str, csv_name: str | None, text: str) -> File:
     records, fields, in_quotes = [], [""], False
-    for character in text.removeprefix("﻿").replace("\r\n", "\n") + "\n":
+    for character in text.removeprefix("\ufeff").replace("\r\n", "\n") + "\n":
         in_quotes ^= character == '"'
         if in_quotes or character not in ",\n":
             fields[-1] += character

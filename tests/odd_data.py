@@ -12,8 +12,8 @@ from tests.builders import ARRIVED, trip
 
 _DAYS = ["2024-06-30", "2024-07-01", "2024-07-31", "2024-08-01", "2024-11-03", "2025-03-09"]
 _SECONDS = [-5, 0, 59.999, 60, 60.4, 60.5, 900, 900, 1800, 2700.25, 7200, 86400, 86400.001]
-_NAMES = ["hub", " Hub", "NA", "null", " ", "", None, "Café", "Café", 'a,"b"\n\\c']
-_NAMES += ["～", "\U0001f6b2", "x" * 3000, "7"]
+_NAMES = ["hub", " Hub", "NA", "null", " ", "", None, "Café", "Cafe\u0301", 'a,"b"\n\\c']
+_NAMES += ["\uff5e", "\U0001f6b2", "x" * 3000, "7"]
 _IDS = ["007", "7", "512.0", "Hub", "", None, None, None, None, None, None, None]
 _RIDERS = ["member", "member", "casual", "MEMBER", "Casual", " member", "mémber", "", None]
 _PLACES = [(46.4, -33.7), (46.4, -33.7), (12.0, 179.999), (12.0, -179.999), (89.998, 40.0)]
@@ -64,7 +64,7 @@ def tables(malformed: bool) -> dict[str, list[dict]]:
                     ("202411\n", "202412"),
                     ("202400", "202412"),
                     ("000011", "000102"),
-                    ("２０２４11", ""),
+                    ("\uff12\uff10\uff12\uff1411", ""),
                 ]
             )
         ],

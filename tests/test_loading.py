@@ -97,8 +97,9 @@ def test_a_faulty_csv_refuses_only_its_own_month(spark, stored, tmp_path, inline
         "latest.csv": sound,
         "202411-notes.txt": b"no,csv",
     }
-    folder = deliveries.csv_files_in_folder(spark, write_files(tmp_path / "in", files), inline_bytes)
-    assert loading.load_csv_files(stored, folder) == [
+    folder = write_files(tmp_path / "in", files)
+    delivered = deliveries.csv_files_in_folder(spark, folder, inline_bytes)
+    assert loading.load_csv_files(stored, delivered) == [
         MonthOutcome(None, "refused", files=1, faulty_files=0),
         MonthOutcome("202411", "replaced", files=2, faulty_files=0),
         MonthOutcome("202412", "refused", files=2, faulty_files=1),

@@ -22,7 +22,8 @@ def test_daily_mart_adds_up_the_batches_of_a_date(trips):
 
 
 def test_station_mart_adds_up_the_batches_of_a_station(trips):
-    assert_rows(marts.station_mart(marts.station_subtotals(trips, "source_month")), EDGE_CASE_STATIONS)
+    subtotals = marts.station_subtotals(trips, "source_month")
+    assert_rows(marts.station_mart(subtotals), EDGE_CASE_STATIONS)
 
 
 def test_the_daily_mean_is_exact_for_a_trillion_trips_a_day(trips):
@@ -44,7 +45,11 @@ def test_kpis_are_the_same_from_trips_and_from_the_cube(trips, prepare):
     rows = prepare(trips)
     weekdays = [(1, "Mon", 2), (3, "Wed", 2), (5, "Fri", 1), (7, "Sun", 2)]
     hours = [(8, 2), (9, 1), (12, 1), (17, 1), (23, 2)]
-    durations = [("casual", 1490 / 3, 30.0), ("member", 721 / 180, 61 / 60), (None, 61 / 60, 61 / 60)]
+    durations = [
+        ("casual", 1490 / 3, 30.0),
+        ("member", 721 / 180, 61 / 60),
+        (None, 61 / 60, 61 / 60),
+    ]
     assert_rows(kpis.trips_by_weekday(rows), weekdays, ordered=True)
     assert_rows(kpis.trips_by_hour(rows), hours, ordered=True)
     assert_rows(kpis.duration_by_rider(rows), durations, ordered=True)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spokehouse.plans import loading
-from spokehouse.queries import audits, files, kpis, stations, trends, trips
+from spokehouse.queries import audits, files, kpis, predictions, stations, trends, trips
 from spokehouse.runtime import session_settings
 from spokehouse.sources import dataset
 from spokehouse.sources.csv_records import read_records, with_faults
@@ -56,7 +56,23 @@ def test_a_load_pushes_its_month_to_the_scan_and_parses_each_record_once(spark,
     archives = archives_of(dataset.archives(spark, data_dir), ["202506"])
     text = plan(with_faults(read_records(archives)))
     assert "GreaterThanOrEqual(file_name,202506-)" in text
-    assert text.count("from_csv(") == 1 and shuffles(text) == 1
+    assert text.count("split(") == 1 and shuffles(text) == 1
+
+
+def load_all_archives(spark, data_dir):
+    return with_faults(read_records(dataset.archives(spark, data_dir)))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [trips.clean_trips, load_all_archives, predictions.unusual_trip_scores],
+    ids=lambda query: query.__name__,
+)
+def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir, capsys, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, data_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
 
 
 def test_a_filter_on_the_batch_prunes_stored_partitions(spark, warehouse, plan):

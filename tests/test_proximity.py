@@ -32,7 +32,9 @@ def metres(a, b):
 )
 def test_the_search_is_exact(spark, lats, lngs):
     chance = random.Random(5)
-    places = [(chance.uniform(*lats), (chance.uniform(*lngs) + 180) % 360 - 180) for _ in range(1560)]
+    places = [
+        (chance.uniform(*lats), (chance.uniform(*lngs) + 180) % 360 - 180) for _ in range(1560)
+    ]
     stations, points = {f"s{n}": place for n, place in enumerate(places[:60])}, places[60:]
     expected = []
     for point in points:

@@ -9,8 +9,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from spokehouse.plans.checks import run_checks
-from spokehouse.queries import stations as station_queries
-from spokehouse.queries import trips as trip_queries
+from spokehouse.queries.stations import STATION_BUSY_SPELLS_SQL, STATION_HOURLY_FLOW_SQL
+from spokehouse.queries.trips import CLEAN_TRIPS_SQL, STATION_ACTIVITY_SQL, TRIPS_DAILY_SQL
 from spokehouse.sources.deliveries import archive_stream
 from spokehouse.streaming import archives, duplicates, marts, stations, trips
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, TRIPS
@@ -29,11 +29,11 @@ from tests.builders import (
 from tests.comparison import assert_matches_sql, assert_rows
 
 JOBS = {
-    trips.stream_trips: (TRIPS, trip_queries.CLEAN_TRIPS_SQL),
-    marts.stream_daily_mart: (DAILY_MART, trip_queries.TRIPS_DAILY_SQL),
-    marts.stream_station_mart: (STATION_MART, trip_queries.STATION_ACTIVITY_SQL),
-    stations.stream_station_hours: (stations.STATION_HOURS, station_queries.STATION_HOURLY_FLOW_SQL),
-    stations.stream_busy_spells: (stations.BUSY_SPELLS, station_queries.STATION_BUSY_SPELLS_SQL),
+    trips.stream_trips: (TRIPS, CLEAN_TRIPS_SQL),
+    marts.stream_daily_mart: (DAILY_MART, TRIPS_DAILY_SQL),
+    marts.stream_station_mart: (STATION_MART, STATION_ACTIVITY_SQL),
+    stations.stream_station_hours: (stations.STATION_HOURS, STATION_HOURLY_FLOW_SQL),
+    stations.stream_busy_spells: (stations.BUSY_SPELLS, STATION_BUSY_SPELLS_SQL),
 }
 
 
@@ -63,9 +63,10 @@ def deliver_and_crash(deliver, monkeypatch):
         return register(writer, publish_and_crash)
 
     def run(job, rows):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(DataStreamWriter, "foreachBatch", register_crashing)
-            deliver(job, rows)
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                deliver(job, rows)
 
     return run
 
