@@ -16,7 +16,7 @@ from spokehouse.errors import LoadError, SpokehouseError
 from spokehouse.functions.months import month_range
 from spokehouse.operators import file_checks
 from spokehouse.operators.trends import ANALYSIS_WINDOW, DateWindow
-from spokehouse.plans import adhoc_sql, legacy, loading, monthly, refresh, reports
+from spokehouse.plans import adhoc_sql, analyses, checks, legacy, loading, monthly, refresh, reports
 from spokehouse.plans.backfill import backfill
 from spokehouse.plans.compaction import compact
 from spokehouse.sources import deliveries
@@ -89,8 +89,13 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def _check(warehouse: Warehouse, options: Namespace) -> None:
-    """Run the data checks and, if they pass, summarize the marts."""
-    _print_report(monthly.check_and_summarize(warehouse.snapshot()))
+    """Run the data checks. Summarize the marts if they pass, else show offending rows."""
+    snapshot = warehouse.snapshot()
+    report = monthly.check_and_summarize(snapshot)
+    for check, rows in checks.offending_rows(snapshot, report.checks).items():
+        print(check)
+        _print(rows)
+    _print_report(report)
 
 
 def _kpis(warehouse: Warehouse, options: Namespace) -> None:
@@ -108,6 +113,12 @@ def _explore(warehouse: Warehouse, options: Namespace) -> None:
     _print(warehouse.read(reports.TOP_SHARES))
 
 
+def _analyze(warehouse: Warehouse, options: Namespace) -> None:
+    """Run analyses on the trips model, and publish each as a table of its name."""
+    for name in options.names:
+        analyses.publish_analysis(warehouse, name)
+
+
 def _legacy_build(warehouse: Warehouse, options: Namespace) -> None:
     """Drop and rebuild the two legacy tables."""
     legacy.build_legacy_tables(warehouse)
@@ -193,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--start", type=date.fromisoformat, default=ANALYSIS_WINDOW.first)
     command.add_argument("--end", type=date.fromisoformat, default=ANALYSIS_WINDOW.last)
 
+    add("analyze", _analyze).add_argument("names", nargs="+", choices=analyses.ANALYSES)
     add("legacy-build", _legacy_build)
 
     command = add("sql", _sql)

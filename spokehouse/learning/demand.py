@@ -20,9 +20,12 @@ from spokehouse.runtime import literal_rows
 # 0.0002, so older days only tell that the station exists.
 _HALF_LIFE_DAYS = 28
 _HISTORY_DAYS = 52 * 7
-# The system's level comes from its last three weeks, and its weekday pattern from the last sixteen.
+# The system's level comes from its last three weeks, its trend from eight and its weekday pattern
+# from sixteen. Seasons turn, so the trend fades by a tenth with every day ahead.
 _LEVEL_DAYS = 21
+_TREND_DAYS = 56
 _PATTERN_WEEKS = 16
+_TREND_DAMPING = 0.9
 # A station's liking for weekends is shrunk towards the system's, with the weight of so many trips.
 _PRIOR_TRIPS = 20
 # The chance that a station has closed, before its latest silence is taken into account.
@@ -66,7 +69,7 @@ def forecast_starts(starts: DataFrame, first_day: date, days: int = 28) -> DataF
     leaning = F.when(is_weekend("trip_date"), F.try_divide(own, usual)).otherwise(
         F.try_divide(1 - own, 1 - usual)
     )
-    system_trips = F.get(F.lit(_next_week(volume)), F.col("ahead") % 7)
+    system_trips = F.get(F.lit(_system_forecast(volume, days).tolist()), "ahead")
     forecast = system_trips * share * still_open * F.coalesce(leaning, F.lit(1.0))
     return (
         stations.join(lifetime, "first_age")
@@ -118,20 +121,33 @@ def _system_history(spark: SparkSession, volume: np.ndarray, first_day: date) ->
     )
 
 
-def _next_week(volume: np.ndarray) -> list[float]:
-    """The system's expected trips on each of the next seven days, given its days, newest first.
+def _system_forecast(volume: np.ndarray, days: int) -> np.ndarray:
+    """The system's expected trips on each of the next days, given its past days, newest first.
 
-    Medians keep storms and festivals out of both the weekday pattern and the level. A week with
-    an empty day, such as a gap in the load, says nothing about the pattern.
+    Every part is a median, which keeps storms and festivals out of the forecast.
     """
-    days = np.trim_zeros(volume, "b")
-    if not len(days):
-        return [0.0] * 7
-    weeks = days[: len(days) // 7 * 7].reshape(-1, 7)[:_PATTERN_WEEKS]
+    past = np.trim_zeros(volume, "b")
+    if not len(past):
+        return np.zeros(days)
+    pattern = _weekday_pattern(past)
+    adjusted = past / np.resize(pattern, len(past))
+    growth = _daily_growth(adjusted[:_TREND_DAYS])
+    as_of_now = (adjusted + growth * np.arange(len(past)))[:_LEVEL_DAYS]
+    level = np.median(as_of_now) or as_of_now.mean()
+    trend = growth * np.cumsum(_TREND_DAMPING ** np.arange(1, days + 1))
+    return (level + trend) * np.resize(pattern[::-1], days)
+
+
+def _weekday_pattern(past: np.ndarray) -> np.ndarray:
+    """Each weekday's volume relative to its week. Weeks with an empty day are left out."""
+    weeks = past[: len(past) // 7 * 7].reshape(-1, 7)[:_PATTERN_WEEKS]
     weeks = weeks[weeks.all(axis=1)]
-    pattern = np.ones(7)
-    if len(weeks):
-        pattern = np.median(weeks / weeks.mean(axis=1, keepdims=True), axis=0)
-    latest = (days / np.resize(pattern, len(days)))[:_LEVEL_DAYS]
-    level = np.median(latest) or latest.mean()
-    return (level * pattern[::-1]).tolist()
+    if not len(weeks):
+        return np.ones(7)
+    return np.median(weeks / weeks.mean(axis=1, keepdims=True), axis=0)
+
+
+def _daily_growth(past: np.ndarray) -> float:
+    """The median slope between days that lie half the period apart; 0 for under two weeks."""
+    half = len(past) // 2
+    return np.median(past[:half] - past[half : 2 * half]) / half if half >= 7 else 0.0

@@ -81,3 +81,15 @@ def run_checks(
     if not results.passed:
         log.warning("failed checks: %s", results.describe_failures())
     return results
+
+
+def offending_rows(
+    snapshot: Snapshot, results: CheckResults, checks: Sequence[Check] = STANDARD_CHECKS
+) -> dict[Check, DataFrame]:
+    """The rows or values behind each of the `checks` that failed."""
+    failed = {(row.table_name, row.column_name, row.check_name) for row in results.failed}
+    return {
+        check: check.offenders(snapshot.read(Table(check.table)))
+        for check in checks
+        if (check.table, check.column, check.name) in failed
+    }

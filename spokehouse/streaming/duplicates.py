@@ -14,12 +14,14 @@ from spokehouse.warehouse import Draft, Table, Warehouse
 
 DUPLICATE_ALERTS = Table("duplicate_ride_alerts")
 
-# The state has a counter for every id ever seen, which is far more than fits on the heap.
+# The state has a counter for every id ever seen, which is far more than fits on the heap. Counting
+# its rows for the progress report would cost an extra lookup for each write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _ALERTS_PER_CHUNK = 10_000
 _ALERTS_PER_TASK = 1_000_000

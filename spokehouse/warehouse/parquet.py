@@ -19,6 +19,9 @@ from spokehouse.schemas import FAULT
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The key under which the folders of a table without partitions are listed.
 _WHOLE_TABLE = "*"
+# A row group is the least that a task can read. At the default 128 MB, a month of three million
+# trips would be cleaned and aggregated by a single task.
+_WRITE_OPTIONS = {"parquet.block.size": 16 << 20}
 
 
 @dataclass(frozen=True)
@@ -74,13 +77,14 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> Stage
     with_fault = rows.schema.toNullable()
     schema = StructType([field for field in with_fault if field.name != FAULT])
     if partition_by is None:
-        rows.write.parquet(f"{path}/{write}")
+        rows.write.options(**_WRITE_OPTIONS).parquet(f"{path}/{write}")
         sound, faulty = {_WHOLE_TABLE: [write]}, {}
     else:
         is_faulty = F.col(FAULT).isNotNull() if FAULT in rows.columns else F.lit(False)
         value = F.coalesce(partition_by, F.raise_error(f"{partition_by} must not be null"))
         routed = rows.withColumns({"faulty": is_faulty, partition_by: value})
-        routed.write.partitionBy("faulty", partition_by).parquet(f"{path}/{write}")
+        writer = routed.write.options(**_WRITE_OPTIONS).partitionBy("faulty", partition_by)
+        writer.parquet(f"{path}/{write}")
         files = FileSystem(rows.sparkSession, path)
         sound = _partition_folders(files, path, f"{write}/faulty=false")
         faulty = _partition_folders(files, path, f"{write}/faulty=true")

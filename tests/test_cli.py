@@ -40,6 +40,8 @@ def test_a_backfill_then_a_monthly_run_then_reports(run, archives, warehouse):
     assert "median_duration_minutes" in run("kpis")
     assert "0.5" in run("explore", "--start", "2024-07-01", "--end", "2024-07-31")
     assert "trips_daily/write_id=" in run("obsolete")
+    run("analyze", "spillover", "station_ranking")
+    assert "2024-06-30" in run("sql", "SELECT * FROM spillover")
     run("legacy-build")
     assert warehouse.read(LEGACY_DAILY).count() == 6
 
@@ -60,6 +62,7 @@ def test_sql_parameters_are_data(spark, run, archives, tmp_path):
 def test_watching_a_folder(run, archives, warehouse):
     assert "ok" in run("inspect", "--archives", archives)
     run("watch", "--archives", archives, "--max-bytes", "1")
+    run("compact")
     assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
 
 
@@ -71,4 +74,5 @@ def test_refusals_and_failed_checks_give_exit_status_one(run, archives, warehous
     run("load-csv", folder, status=1)
     assert warehouse.read(RAW).count() == 18
     run("refresh", "--month", "202407")
-    assert run("check", status=1) == ""
+    printed = run("check", status=1)
+    assert "r04" in printed and "total_trips" not in printed
