@@ -62,25 +62,14 @@ def forecast_starts(starts: DataFrame, first_day: date, days: int = 28) -> DataF
     lifetime = system.select(F.col("age").alias("first_age"), "exposure", "weekend_share")
     silence = system.select(F.col("age").alias("last_age"), "trips_since")
 
-    share = F.coalesce(F.try_divide("weight", "exposure"), F.lit(0.0))
-    still_open = _chance_still_open(missed_trips=share * F.col("trips_since"))
-    usual = F.col("weekend_share")
-    own = (F.col("weekend_weight") + _PRIOR_TRIPS * usual) / (F.col("weight") + _PRIOR_TRIPS)
-    leaning = F.when(is_weekend("trip_date"), F.try_divide(own, usual)).otherwise(
-        F.try_divide(1 - own, 1 - usual)
-    )
     system_trips = F.get(F.lit(_system_forecast(volume, days).tolist()), "ahead")
-    forecast = system_trips * share * still_open * F.coalesce(leaning, F.lit(1.0))
+    forecast = F.greatest(system_trips * _expected_share(), F.lit(0.0))
     return (
         stations.join(lifetime, "first_age")
         .join(silence, "last_age")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .withColumn("trip_date", F.date_add(F.lit(first_day), "ahead"))
-        .select(
-            "start_station_name",
-            "trip_date",
-            F.greatest(forecast, F.lit(0.0)).alias("forecast_trips"),
-        )
+        .select("start_station_name", "trip_date", forecast.alias("forecast_trips"))
     )
 
 
@@ -91,6 +80,18 @@ def with_actuals(forecast: DataFrame, starts: DataFrame) -> DataFrame:
     return forecast.join(starts, key, "left").select(*key, actual, "forecast_trips")
 
 
+def _expected_share() -> Column:
+    """A station's expected part of the system's trips on `trip_date`."""
+    share = F.coalesce(F.try_divide("weight", "exposure"), F.lit(0.0))
+    usual = F.col("weekend_share")
+    own = (F.col("weekend_weight") + _PRIOR_TRIPS * usual) / (F.col("weight") + _PRIOR_TRIPS)
+    leaning = F.when(is_weekend("trip_date"), F.try_divide(own, usual)).otherwise(
+        F.try_divide(1 - own, 1 - usual)
+    )
+    still_open = _chance_still_open(missed_trips=share * F.col("trips_since"))
+    return share * still_open * F.coalesce(leaning, F.lit(1.0))
+
+
 def _chance_still_open(missed_trips: Column) -> Column:
     """1 for a station that was just used, falling towards 0 with the trips it has since missed.
 

@@ -81,7 +81,8 @@ def frequent_routes(trips: DataFrame, support: float = 0.001, error: float = 0.0
 
 
 def _duration_merges() -> list[Column]:
-    return [F.sum("trips").alias("trips"), F.kll_merge_agg_bigint("durations").alias("durations")]
+    merged = F.kll_merge_agg_bigint("durations", _KLL_SIZE)
+    return [F.sum("trips").alias("trips"), merged.alias("durations")]
 
 
 def _distinct_merges() -> list[Column]:

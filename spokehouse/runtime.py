@@ -60,6 +60,15 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts Spark actions in the background. The block waits for them."""
@@ -110,12 +119,3 @@ def built_once(build: Callable[..., Any]) -> Callable[..., Any]:
     """
     memo = lru_cache(maxsize=32)(lambda _context, *arguments: build(*arguments))
     return wraps(build)(lambda *arguments: memo(SparkContext.getOrCreate(), *arguments))
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of the block. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
