@@ -1,6 +1,6 @@
 """Explaining the raw table: what it holds, what is wrong in it, and why totals differ."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
@@ -117,7 +117,7 @@ def spillover(trips: DataFrame) -> DataFrame:
     )
     early = month_of("started_date") < F.col("source_month")
 
-    def mean_minutes_where(condition):
+    def mean_minutes_where(condition: Column) -> Column:
         seconds, count = (F.sum(F.when(condition, F.col(name))) for name in ("seconds", "count"))
         return seconds / (count * 60)
 

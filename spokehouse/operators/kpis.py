@@ -5,7 +5,7 @@ That is 1 for single trips (`counted`), and more for the pre-aggregated rows of
 which all six can be taken after one scan.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.times import iso_weekday
@@ -85,6 +85,6 @@ def top_stations(rows: DataFrame, limit: int = 20) -> DataFrame:
     return starts.orderBy(F.desc("trips"), "start_station_name").limit(limit)
 
 
-def _count_by(rows: DataFrame, filled: str, *keys) -> DataFrame:
+def _count_by(rows: DataFrame, filled: str, *keys: Column | str) -> DataFrame:
     """Add up the rows in which the column `filled` has a value."""
     return rows.where(F.col(filled).isNotNull()).groupBy(*keys).agg(F.sum("trips").alias("trips"))

@@ -12,8 +12,8 @@ from spokehouse.errors import HeaderDriftError, LoadError
 from spokehouse.functions.months import month_range
 from spokehouse.operators.audits import load_summary
 from spokehouse.operators.file_checks import header_drift
+from spokehouse.plans import loading
 from spokehouse.plans.checks import CheckResults, run_checks
-from spokehouse.plans.loading import require_archives, require_sound, stage_files
 from spokehouse.plans.refresh import full_refresh
 from spokehouse.sources.csv_records import read_headers
 from spokehouse.sources.deliveries import archives_of
@@ -51,26 +51,26 @@ def backfill(
     again skips the months that were published, unless their archives or rows have changed since.
     """
     months = month_range(first_month, last_month)
-    fingerprints = require_archives(archives, months)
+    fingerprints = loading.require_archives(archives, months)
     _require_matching_headers(archives, months)
 
     start = warehouse.snapshot()
     receipts = start.notes.get(_RECEIPTS, {})
     to_load = [m for m in months if receipts.get(m) != _receipt(start, m, fingerprints[m])]
     for group in batched(to_load, months_per_write):
-        staged = stage_files(warehouse, archives_of(archives, group))
+        staged = loading.stage_files(warehouse, archives_of(archives, group))
         for month in group:
-            require_sound(warehouse, staged, month)
+            loading.require_sound(warehouse, staged, month)
             try:
                 before_publish(month)
                 _publish(warehouse, staged, month, fingerprints[month])
             except Exception as error:
                 raise LoadError(month, str(error)) from error
-    with warehouse.draft() as draft:
-        draft.notes.pop(_RECEIPTS)
-
     if build:
         full_refresh(warehouse)
+
+    with warehouse.draft() as draft:
+        draft.notes.pop(_RECEIPTS)
     done = warehouse.snapshot()
     return BackfillReport(load_summary(done.read(RAW)), run_checks(done) if build else None)
 
@@ -86,7 +86,7 @@ def _require_matching_headers(archives: DataFrame, months: Sequence[str]) -> Non
 
 def _publish(warehouse: Warehouse, staged: Staged, month: str, fingerprint: int) -> None:
     with warehouse.draft() as draft:
-        draft.replace(RAW, staged.sound.only([month]), [month])
+        loading.replace_from_archives(draft, staged, month)
         draft.notes.setdefault(_RECEIPTS, {})[month] = _receipt(draft, month, fingerprint)
 
 

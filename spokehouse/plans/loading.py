@@ -17,11 +17,14 @@ from spokehouse.runtime import concurrently
 from spokehouse.schemas import FAULT, RAW_COLUMNS, TRIP_COLUMNS
 from spokehouse.sources.csv_records import read_records, with_faults
 from spokehouse.sources.deliveries import archives_of
-from spokehouse.warehouse import Staged, Warehouse
+from spokehouse.warehouse import Draft, Snapshot, Staged, Warehouse
 from spokehouse.warehouse.tables import RAW
 
 log = logging.getLogger(__name__)
 
+# The note that lists the months that were loaded from all their archives at once.
+_LOADED_MONTHS = "loaded_months"
+
 
 @dataclass(frozen=True)
 class MonthOutcome:
@@ -60,7 +63,7 @@ def load_month(warehouse: Warehouse, archives: DataFrame, month: str) -> None:
     staged = stage_files(warehouse, archives_of(archives, [month]))
     require_sound(warehouse, staged, month)
     with warehouse.draft() as draft:
-        draft.replace(RAW, staged.sound, [month])
+        replace_from_archives(draft, staged, month)
 
 
 def load_csv_files(warehouse: Warehouse, files: DataFrame) -> list[MonthOutcome]:
@@ -102,6 +105,17 @@ def stage_files(warehouse: Warehouse, files: DataFrame) -> Staged:
     return warehouse.stage(RAW, with_faults(read_records(files)))
 
 
+def replace_from_archives(draft: Draft, staged: Staged, month: str) -> None:
+    """Replace a month with its staged archives, and note that it has been loaded whole."""
+    draft.replace(RAW, staged.sound.only([month]), [month])
+    draft.notes[_LOADED_MONTHS] = sorted({*loaded_months(draft), month})
+
+
+def loaded_months(snapshot: Snapshot) -> list[str]:
+    """The months that were loaded whole, to which adding an archive could count it twice."""
+    return snapshot.notes.get(_LOADED_MONTHS, [])
+
+
 def require_sound(warehouse: Warehouse, staged: Staged, month: str) -> None:
     """Raise `LoadError`, naming a file and its problem, if the staged month has any fault."""
     if month in staged.faulty.folders:

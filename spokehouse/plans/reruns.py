@@ -68,8 +68,8 @@ def replace_trips_and_dates(draft: Draft, raw: DataFrame, months: Collection[str
 
 def replace_stations(draft: Draft, raw: DataFrame, months: Collection[str] | None) -> None:
     """A change that keeps the station subtotals and mart current, for runs known to be sound."""
-    subtotals = marts.station_subtotals(valid_trips(raw), "source_month")
-    refresh.update_station_mart(draft, subtotals, months)
+    trips = valid_trips(raw, refresh.trip_rules(draft))
+    refresh.update_station_mart(draft, marts.station_subtotals(trips, "source_month"), months)
 
 
 def apply_runs(warehouse: Warehouse, runs: Iterable[Run], change: Change) -> None:

@@ -1,7 +1,8 @@
 """Keeping the raw table and all models current as archives arrive.
 
 Unlike a monthly load, the stream judges each file alone and adds it to its batch. It never reads a
-file name twice, so a corrected month still goes through the monthly job.
+file name twice, so a corrected month still goes through the monthly job. A month that the monthly
+job or a backfill has loaded is closed to the stream, which would otherwise add its files again.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.cleaning import TripRules, audited_trips
+from spokehouse.plans.loading import loaded_months
 from spokehouse.plans.refresh import extend_models, trip_rules
 from spokehouse.runtime import cached, concurrently, union_all
 from spokehouse.schemas import FAULT, RAW_COLUMNS
@@ -28,7 +30,9 @@ def stream_archives(
 
 
 def _take_files(draft: Draft, files: DataFrame) -> None:
-    with cached(read_records(files)) as records:
+    is_closed = F.col("source_month").isin(loaded_months(draft))
+    arrived = files.withColumn("problem", F.when(is_closed, "month_already_loaded"))
+    with cached(read_records(arrived)) as records:
         refused = draft.warehouse.stage(REFUSED_FILES, _refusals(records, trip_rules(draft))).sound
         draft.append(REFUSED_FILES, refused)
         taken = records.join(refused.read(draft.spark), "file_name", "anti").select(*RAW_COLUMNS)

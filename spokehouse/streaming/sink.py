@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.errors import SpokehouseError
 from spokehouse.runtime import session_settings
 from spokehouse.warehouse import Draft, Warehouse
 
@@ -28,12 +29,16 @@ def publish_stream(
     resumes it.
 
     A batch's number is published in the same change as its rows. If the query stops between that
-    and its own commit, Spark replays the batch, and the number shows that it is already in.
+    and its own commit, Spark replays the batch, and the number shows that it is already in. An
+    even older number means that the checkpoint was lost, and stops the query.
     """
     note = f"last_batch:{name}"
 
     def publish(rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.snapshot().notes.get(note, -1):
+        published = warehouse.snapshot().notes.get(note, -1)
+        if batch_id < published:
+            raise SpokehouseError(f"the checkpoint of stream {name} is behind its tables")
+        if batch_id == published:
             # Stateful operators write their state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
             return

@@ -12,9 +12,9 @@ pytest.register_assert_rewrite("tests.comparison")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session in a zone with clock changes, which must not show in any result."""
+    """A session that retries a failed task, in a zone whose clock changes must not show."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "4g")

@@ -66,6 +66,13 @@ def test_watching_a_folder(run, archives, warehouse):
     assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
 
 
+def test_watching_a_folder_does_not_add_a_loaded_month_again(run, archives, warehouse):
+    run("monthly-run", "--archives", archives, "--month", "202407")
+    run("watch", "--archives", archives)
+    assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
+    assert "month_already_loaded" in run("sql", "SELECT * FROM refused_files")
+
+
 def test_refusals_and_failed_checks_give_exit_status_one(run, archives, warehouse, tmp_path):
     run("monthly-run", "--archives", archives, "--month", "202413", status=1)
     run("monthly-run", "--archives", archives, status=1)

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from spokehouse.errors import ChecksFailedError, InvalidMonthError, MalformedTextError
 from spokehouse.operators.cleaning import TripRules
@@ -81,6 +82,18 @@ def test_a_refresh_opens_no_raw_or_trip_file_of_another_month(built):
     assert_rows(built.read(DAILY_MART), EDGE_CASE_DAYS)
 
 
+def test_tasks_that_die_halfway_and_are_retried_lose_and_double_nothing(spark, warehouse):
+    def die_on_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("made-up loss of an executor")
+
+    raw = raw_frame(spark, EDGE_CASES)
+    refresh.bootstrap(warehouse, raw.mapInArrow(die_on_the_first_attempt, raw.schema))
+    assert_rows(warehouse.read(RAW), raw)
+    assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
+
+
 def test_malformed_text_is_landed_but_changes_no_model(built):
     with pytest.raises(MalformedTextError, match="202408.*malformed started_at: junk"):
         reload(built, "202408", [trip(), trip(started_at="junk")])

@@ -113,6 +113,13 @@ def test_malformed_text_stops_the_trips_stream_and_publishes_nothing(deliver, wa
     assert warehouse.read(TRIPS).count() == 1
 
 
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(deliver, warehouse):
+    with warehouse.draft() as draft:
+        draft.notes["last_batch:trips"] = 5
+    with pytest.raises(StreamingQueryException, match="behind its tables"):
+        deliver(trips.stream_trips, [trip()])
+
+
 def test_archives_are_judged_one_by_one_and_taken_once(spark, warehouse, tmp_path):
     july, august = of_month(EDGE_CASES, "202407"), of_month(EDGE_CASES, "202408")
     # The broken archives are made up for the test.
