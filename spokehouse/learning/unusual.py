@@ -40,7 +40,8 @@ def unusual_trip_scores(
     The score is the greatest of the three measures, each over its limit. `reason` names the first
     limit passed, in this order, because a wrong position also distorts the other two.
     """
-    positions = station_visits(trips).withColumn("trips", F.lit(1))
+    visits = station_visits(trips).where(is_usable_position(F.col("lat"), F.col("lng")))
+    positions = visits.withColumn("trips", F.lit(1))
     model, locations = concurrently(
         trips.sparkSession,
         lambda: DurationModel.fit(trips),

@@ -14,6 +14,7 @@ from spokehouse.functions.measures import total
 from spokehouse.functions.months import MONTH_PATTERN, require_month
 from spokehouse.functions.parsing import empty_to_null
 from spokehouse.runtime import checkpoint, literal_rows, union_all
+from spokehouse.sources.streams import arriving_files
 
 # A larger file in a folder is not read into a row. The task that unpacks it streams it through
 # Arrow's own file systems instead, so its size is limited neither by memory nor by Spark's 2 GB.
@@ -41,9 +42,7 @@ def archives_in_folder(
 
 def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:
     """Archives as they arrive in a folder, at most about `max_bytes` (such as `64g`) at a time."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = arriving_files(spark, max_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     scan = reader.option("pathGlobFilter", "*.zip").load(folder)
     is_inline = F.col("length") <= MAX_INLINE_BYTES
     return as_archives(_file_rows(scan.where(is_inline), _by_location(scan.where(~is_inline))))

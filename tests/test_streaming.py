@@ -1,6 +1,8 @@
 """Streams end with the batch result, whatever the arrivals and however they are interrupted."""
 
+import os
 import random
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from spokehouse.plans.checks import run_checks
 from spokehouse.queries.stations import STATION_BUSY_SPELLS_SQL, STATION_HOURLY_FLOW_SQL
 from spokehouse.queries.trips import CLEAN_TRIPS_SQL, STATION_ACTIVITY_SQL, TRIPS_DAILY_SQL
 from spokehouse.sources.deliveries import archive_stream
+from spokehouse.sources.streams import raw_trip_stream
 from spokehouse.streaming import archives, duplicates, marts, stations, trips
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, TRIPS
 from tests import brute_force
@@ -20,6 +23,7 @@ from tests.builders import (
     EDGE_CASE_STATIONS,
     EDGE_CASES,
     csv_text,
+    monthly_zips,
     of_month,
     table,
     trip,
@@ -45,7 +49,7 @@ def deliver(spark, warehouse, tmp_path):
 
     def run(job, rows):
         pq.write_table(table("trips_raw", rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job(trips.raw_trip_stream(spark, str(inbox)), warehouse).awaitTermination()
+        job(raw_trip_stream(spark, str(inbox)), warehouse).awaitTermination()
 
     return run
 
@@ -120,6 +124,16 @@ def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_rows(deliver, wa
         deliver(trips.stream_trips, [trip()])
 
 
+def test_a_file_counts_however_old_its_modification_time_is(spark, warehouse, tmp_path):
+    inbox = tmp_path / "archives"
+    for days_old, (name, content) in zip([0, 400], monthly_zips(EDGE_CASES).items(), strict=True):
+        write_files(inbox, {name: content})
+        modified = time.time() - days_old * 86400
+        os.utime(inbox / name, (modified, modified))
+        archives.stream_archives(archive_stream(spark, str(inbox)), warehouse).awaitTermination()
+    assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
+
+
 def test_archives_are_judged_one_by_one_and_taken_once(spark, warehouse, tmp_path):
     july, august = of_month(EDGE_CASES, "202407"), of_month(EDGE_CASES, "202408")
     # The broken archives are made up for the test.
