@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import trip_distance_m
 from spokehouse.functions.times import is_weekend
-from spokehouse.runtime import built_once
+from spokehouse.runtime import built_once, cached
 
 # Hashing keeps the model this size for any number of stations, and needs no list of known values.
 _HASHED_FEATURES = 1 << 14
@@ -33,7 +33,9 @@ class RiderTypeModel:
             return cls(None)
         labelled = known.withColumn("label", (F.col("member_casual") == "casual").cast("double"))
         learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-3)
-        fitted = learner.fit(_with_features(labelled))
+        # The learner passes over its input twice before it caches it, and hashing is costly.
+        with cached(_with_features(labelled).select("label", "features")) as examples:
+            fitted = learner.fit(examples)
         return cls(fitted.setRawPredictionCol("").setPredictionCol(""))
 
     def score(self, trips: DataFrame) -> DataFrame:
