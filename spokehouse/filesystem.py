@@ -29,11 +29,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> bool:
+        return self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> bool:
         """Create a file that readers see either whole or not at all. False if it exists."""
         final, unfinished = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.tmp")
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         return not self._fs.exists(final) and self._fs.rename(unfinished, final)

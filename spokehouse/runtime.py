@@ -1,11 +1,14 @@
 """Helpers for running jobs: shared scratch space, lineage cuts and independent branches."""
 
+import io
 import re
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import lru_cache, reduce, wraps
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +21,7 @@ from spokehouse.errors import SpokehouseError
 from spokehouse.filesystem import FileSystem
 
 _MAX_SIDE_JOBS = 8
+_LIBRARY_ARCHIVE = "spokehouse-modules.zip"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +46,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark, parent).create_temporary_folder(parent, "spokehouse")
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the executors' Python workers.
+
+    A library that was itself imported from an archive came with `--py-files`, and already is.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
+    FileSystem(spark, path).create_file(path, content.getvalue())
+    context.addPyFile(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
