@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,16 +15,30 @@ from pyspark.sql.types import StructType
 from spokehouse.runtime import ship_library
 
 CHUNK_BYTES = 4 << 20
+# The odd number nearest to 2^64 over the golden ratio, a common multiplier for hashing.
+_GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
+
+Measure = Callable[[pa.Array], Sequence]
 
 
 def with_text_measures(
-    rows: DataFrame, measure: Callable[[pa.Array], Sequence], schema: str, column: str = "text"
+    rows: DataFrame, measure: Measure, schema: str, column: str = "text"
 ) -> DataFrame:
     """Add the columns of `schema`, for which `measure(texts)` returns one array each.
 
     `measure` gets whole texts, none of them null, of about `CHUNK_BYTES` together. Its memory thus
     depends on that figure and on the longest text, but not on the size of a partition.
     """
+    return with_measures(rows, valid_text(column), measure, schema)
+
+
+def valid_text(column: str = "text") -> Column:
+    """A text that Python can decode: null becomes empty, and broken UTF-8 becomes U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+
+
+def with_measures(rows: DataFrame, content: Column, measure: Measure, schema: str) -> DataFrame:
+    """Like `with_text_measures`, for any string or binary expression that is never null."""
     ship_library(rows.sparkSession)
     result = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(result))
@@ -38,9 +52,8 @@ def with_text_measures(
         chunks = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
         return pa.concat_arrays([as_struct(measure(texts[chunk])) for chunk in chunks])
 
-    text = F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
     # Unlike a projection, a generator keeps a later filter from running the function a second time.
-    return rows.drop(*result.names).select("*", F.inline(F.array(measured(text))))
+    return rows.drop(*result.names).select("*", F.inline(F.array(measured(content))))
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -73,8 +86,18 @@ class Ragged:
         lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(lists.flatten().to_numpy(), offsets_of(lengths))
 
-    def to_arrow(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
+    @classmethod
+    def from_binary(cls, packed: pa.Array, kind: np.dtype) -> "Ragged":
+        """The inverse of `to_binary`. It reads strings too, as their UTF-8 bytes."""
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed.cast(pa.binary())), b"")
+        values = np.frombuffer(joined[0].as_buffer(), kind)
+        return cls(values, offsets_of(pc.binary_length(packed).to_numpy() // values.itemsize))
+
+    def to_binary(self) -> pa.Array:
+        """Each list as one binary value, which Spark moves far faster than an array."""
+        offsets = (self.offsets * self.values.itemsize).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.values)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -92,6 +115,12 @@ class Ragged:
         lengths = self.lengths[lists]
         return Ragged(self.values[ranges(self.offsets[lists], lengths)], offsets_of(lengths))
 
+    def distinct(self) -> "Ragged":
+        """Each list sorted and without repeats. The values must be from 0 to 2^32 - 1."""
+        cells = np.sort(self.owners << 32 | self.values)
+        cells = cells[np.diff(cells, prepend=-1) > 0]
+        return Ragged(cells & 0xFFFFFFFF, offsets_of(np.bincount(cells >> 32, minlength=len(self))))
+
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """The total of each list, given an amount for each value."""
         kind = np.float64 if amounts.dtype.kind == "f" else np.int64
@@ -113,6 +142,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every run of `length` consecutive 64-bit hashes, by where it starts."""
+    count = max(len(hashes) - length + 1, 0)
+    combined = np.zeros(count, np.uint64)
+    for offset in range(length):
+        combined *= _GOLDEN_64
+        combined += hashes[offset : offset + count]
+    return combined
+
+
 def as_list(values: pa.Array) -> list:
     """Like `to_pylist`, but several times faster for strings and bytes."""
     return values.to_numpy(zero_copy_only=False).tolist()

@@ -31,6 +31,6 @@ def document_key() -> Column:
     return digest(F.concat_ws("\n", doc_id, F.coalesce("text", F.lit(""))))
 
 
-def id_remainder(modulus: int) -> Column:
-    """A stable way to split documents into folds: the CRC-32 of `doc_id` as text, modulo a number."""
-    return F.crc32(F.col("doc_id").cast("string")) % modulus
+def is_in_fold(fold: int, folds: int) -> Column:
+    """A stable split of documents, by the CRC-32 of `doc_id` as text. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
