@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm import tables
 from spokehouse.llm.chat import rotate_perspectives
+from spokehouse.llm.columns import is_in_fold
 from spokehouse.llm.decontamination import with_contamination
+from spokehouse.llm.language_model import score_corpus
 from spokehouse.llm.mixing import plan_mix
+from spokehouse.llm.near_duplicates import with_similarity_classes
+from spokehouse.llm.quality import judge_quality
 from spokehouse.llm.token_counts import count_tokens
-from spokehouse.llm.vocabularies import SENTENCEPIECE_32K, Vocabulary
+from spokehouse.llm.toxicity import ToxicityModel
+from spokehouse.llm.vocabularies import MULTILINGUAL_50K, SENTENCEPIECE_32K, Vocabulary
 
 # Dealt to the sources in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+# The fold, and the number of folds, that each model is not trained on.
+LANGUAGE_MODEL_TEST_FOLD = (2, 7)
+TOXICITY_TEST_FOLD = (1, 3)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +29,61 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a self-attention model, and under word counts."""
+    docs, held_out = tables.documents(spark, data_dir), is_in_fold(*LANGUAGE_MODEL_TEST_FOLD)
+    return score_corpus(docs, held_out, Vocabulary.load(MULTILINGUAL_50K))
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents it is directly similar to."""
+    classed = with_similarity_classes(tables.documents(spark, data_dir))
+    return classed.select("doc_id", "class_id", "n_links")
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation, rendered and masked once for each of its speakers."""
     return rotate_perspectives(tables.conversations(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    docs = tables.documents(spark, data_dir)
+    held_out = is_in_fold(*TOXICITY_TEST_FOLD).alias("held_out")
+    scored = toxicity_model(docs, data_dir).score(docs)
+    return scored.select("doc_id", held_out, "score", "predicted")
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model trained on some documents with the dataset's labels, but for the test fold."""
+    labels = tables.labels(docs.sparkSession, data_dir)
+    return ToxicityModel.fit(docs, labels.where(~is_in_fold(*TOXICITY_TEST_FOLD)))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word statistics and tokenizer fertility, and whether it is worth keeping."""
+    docs = tables.documents(spark, data_dir).select("doc_id", "lang", "text")
+    return judge_quality(docs, fertility_vocabularies()).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+        "script",
+        "chars_per_token",
+        "fallback_share",
+        "token_entropy",
+    )
+
+
+def fertility_vocabularies() -> list[Vocabulary]:
+    return [Vocabulary.load(SENTENCEPIECE_32K), Vocabulary.load(MULTILINGUAL_50K)]
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, and a checksum of the items that it holds."""
     docs, benchmark = tables.documents(spark, data_dir), tables.benchmark(spark, data_dir)
