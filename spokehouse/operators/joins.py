@@ -37,7 +37,7 @@ class Lookup:
 
         Where one key may hold a large part of the rows, name columns that vary within a key in
         `spread_by`. A shuffle then deals the key's rows into lanes, and copies its table rows to
-        just the lanes in use, so a rare key costs no copies.
+        just the lanes in use, so a rare key costs no copies. Finding these reads the keys again.
         """
         keys = _expressions(on)
         renamed = {name: unused_name(f"key_{name}", rows, self.table) for name in keys}

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from spokehouse.runtime import session_settings
 from spokehouse.warehouse import Warehouse
 from tests import odd_data
 from tests.builders import write_dataset
@@ -28,14 +29,20 @@ def spark() -> SparkSession:
     return session
 
 
+def sample_dataset(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +65,10 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Sends every join down the path that it takes for tables too large to broadcast."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
