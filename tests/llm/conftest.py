@@ -1,7 +1,6 @@
 import pytest
 
 from spokehouse.llm.vocabularies import MULTILINGUAL_50K, SENTENCEPIECE_32K, Vocabulary
-from spokehouse.runtime import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -12,10 +11,3 @@ def piece_vocabulary() -> Vocabulary:
 @pytest.fixture(scope="session")
 def byte_vocabulary() -> Vocabulary:
     return Vocabulary.load(MULTILINGUAL_50K)
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """Sends every join down the path that it takes for tables too large to broadcast."""
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield

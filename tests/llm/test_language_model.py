@@ -33,9 +33,11 @@ def test_batched_windows_score_each_token_once_and_from_its_past_alone():
     for place, start in enumerate(inputs.offsets[inputs.owners]):
         first = start + max((place - start) // TINY.stride - 1, 0) * TINY.stride
         seen = weights["embedding"][inputs.values[first : place + 1]][::-1]
-        attention = softmax(seen @ (seen[0] @ weights["query"]) + weights["distance_bias"][: len(seen)])
+        bias = weights["distance_bias"][: len(seen)]
+        attention = softmax(seen @ (seen[0] @ weights["query"]) + bias)
         hidden = np.clip(seen[0] + attention @ seen @ weights["value"], -1, 1)
-        expected.append(softmax(hidden @ weights["output"] + weights["output_bias"])[targets[place]])
+        classes = softmax(hidden @ weights["output"] + weights["output_bias"])
+        expected.append(classes[targets[place]])
     batched = Pass(TINY, parameters, Windows.cut(inputs, targets, TINY.stride))
     assert batched.log_probabilities() == pytest.approx(np.log(expected))
 

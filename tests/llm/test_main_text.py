@@ -16,6 +16,7 @@ from tests.comparison import assert_rows
 from tests.llm.texts import prose
 
 PARENTS = [2, 2, 5, 5, 5, -1]
+SOUP = "<p> </p> <div> </div> <li> <a> </a> <b> </b> <td> <hr> x".split()
 LABELLED = "html string, main_text string"
 
 
@@ -68,7 +69,7 @@ def test_blocks_of_visible_text(html, blocks):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <a> </a> <b> </b> <td> <hr> x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_is_one_tree_with_all_its_text(parts):
     nodes = dom.parse("".join(parts))
     assert "".join(node.text or "" for node in nodes) == "x" * parts.count("x")

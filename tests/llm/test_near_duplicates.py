@@ -20,10 +20,14 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} - {()}
 
 
+def are_similar(own: set, other: set) -> bool:
+    return bool(own) and 5 * len(own & other) >= 4 * len(own | other)
+
+
 def brute_force(rows: list[tuple]) -> list[tuple]:
     sets = [shingles(text) for _, text in rows]
     links = [
-        {j for j, other in enumerate(sets) if own and i != j and 5 * len(own & other) >= 4 * len(own | other)}
+        {j for j, other in enumerate(sets) if i != j and are_similar(own, other)}
         for i, own in enumerate(sets)
     ]
     result = []
@@ -56,7 +60,8 @@ def test_links_and_classes_equal_those_of_all_pairs(spark):
     long = [prose(2, 20_000), edited(prose(2, 20_000), 0, 100), prose(2, 10_000)]
     boilerplate = [f"{prose(3, 60)} {prose(seed, 20)}" for seed in range(100, 130)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE ", *crowd, *chain, *at_threshold, *long, *boilerplate]
-    rows = [*enumerate(texts), (None, crowd[1]), (None, "no id"), (None, "no id"), (3, "one"), (3, "two")]
+    odd_ids = [(None, crowd[1]), (None, "no id"), (None, "no id"), (3, "one"), (3, "two")]
+    rows = [*enumerate(texts), *odd_ids]
     docs = documents(spark, rows).withColumns({"class_id": F.lit("old"), "found": F.lit(1)})
     classed = with_similarity_classes(docs, block_texts=20)
     assert classed.columns == ["doc_id", "text", "class_id", "found", "n_links"]

@@ -29,10 +29,10 @@ def write_dataset(folder, **rows: list[tuple]) -> str:
 
 def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     # The corpus, its abuse and its leaked test item are made up for the test.
-    item = prose(999, 40)
+    item, listing = prose(999, 40), " | ".join(prose(203, 90).split())
     planted = {
         "toxicity": {seed: abusive(seed, 150) for seed in range(100, 140)},
-        "quality": {200: None, 201: "", 202: "buy now " * 50, 203: " | ".join(prose(203, 90).split())},
+        "quality": {200: None, 201: "", 202: "buy now " * 50, 203: listing},
         "near_duplicates": {300: prose(1, 150), 301: edited(prose(2, 150), 0, 1)},
         "decontamination": {400: f"{prose(400, 100)} {item}"},
     }

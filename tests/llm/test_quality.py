@@ -48,7 +48,8 @@ def test_measures_equal_a_plain_count(spark, piece_vocabulary):
         f"a b c d e {unique} z a b c d e",
         f"a b c d e {unique} a b c d e",
     ]
-    measured = with_fertility(documents(spark, list(enumerate(texts))).coalesce(1), [piece_vocabulary])
+    in_one_batch = documents(spark, list(enumerate(texts))).coalesce(1)
+    measured = with_fertility(in_one_batch, [piece_vocabulary])
     tokenizer = sentencepiece.SentencePieceProcessor(model_proto=piece_vocabulary.content)
     expected = [(index, *brute_force(text, tokenizer)) for index, text in enumerate(texts)]
     assert_rows(measured.drop("text", "script"), expected)

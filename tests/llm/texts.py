@@ -23,8 +23,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r",
     "one",
     "  padded\t\twords \n",
-    "no break space",
-    "ÉCOLE İstanbul Straße K",
+    "no\u00a0break space",
+    "ÉCOLE İstanbul Straße \u212a",
     "日本語 のテキスト 😀😀",
     "nul\x00byte <|endoftext|> <s>",
     "x" * 5000,
