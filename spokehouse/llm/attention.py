@@ -82,7 +82,7 @@ class Windows:
 
     @classmethod
     def cut(cls, inputs: Ragged, targets: np.ndarray, stride: int) -> "Windows":
-        """The windows of some texts, none empty, given what to predict after each of their inputs."""
+        """The windows of some texts, none empty, given what to predict after each input."""
         first_blocks = offsets_of(-(-inputs.lengths // stride))
         places = ranges(first_blocks[:-1] * stride, inputs.lengths)
 
@@ -101,7 +101,8 @@ class Windows:
         return len(self.inputs)
 
     def __getitem__(self, rows: slice | np.ndarray) -> "Windows":
-        return Windows(self.inputs[rows], self.targets[rows], self.is_real[rows], self.is_first[rows])
+        parts = (self.inputs, self.targets, self.is_real, self.is_first)
+        return Windows(*(part[rows] for part in parts))
 
 
 class Pass:
@@ -144,7 +145,7 @@ class Pass:
         into, blocks = shape.unpack(gradient), (-1, shape.stride, shape.width)
 
         share = (is_real / is_real.sum()).astype(gradient.dtype)
-        # The gradient of the logits is `errors` times the prior, which is applied to smaller arrays.
+        # The logits' gradient is `errors` times the prior, which is applied to smaller arrays.
         errors = self._odds
         errors *= (share / self._totals)[:, None]
         errors.ravel()[self._chosen] -= share / self._prior.take(self._windows.targets.ravel())

@@ -89,7 +89,8 @@ class Ragged:
     @classmethod
     def from_binary(cls, packed: pa.Array, kind: np.dtype) -> "Ragged":
         """The inverse of `to_binary`. It reads strings too, as their UTF-8 bytes."""
-        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(packed)], packed.cast(pa.binary())), b"")
+        as_one_list = pa.ListArray.from_arrays([0, len(packed)], packed.cast(pa.binary()))
+        joined = pc.binary_join(as_one_list, b"")
         values = np.frombuffer(joined[0].as_buffer(), kind)
         return cls(values, offsets_of(pc.binary_length(packed).to_numpy() // values.itemsize))
 

@@ -20,7 +20,7 @@ PART_CHARS = 100_000
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is `start`, a role, `name_prefix` and a name if a user's, a line break, text, `end`."""
+    """A message is `start`, its role, a user's prefixed name, a line break, its text and `end`."""
 
     start: str = "<|im_start|>"
     end: str = "<|im_end|>"
@@ -93,7 +93,8 @@ def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def framed(message: Column) -> Column:
         is_own = message["speaker"] == F.col("perspective")
         named = F.concat(F.lit(f"user{template.name_prefix}"), template.escape(message["speaker"]))
-        role = F.when(is_own, "assistant").when(message["speaker"] == SYSTEM, SYSTEM).otherwise(named)
+        other = F.when(message["speaker"] == SYSTEM, SYSTEM).otherwise(named)
+        role = F.when(is_own, "assistant").otherwise(other)
         return F.struct(
             F.concat(F.lit(template.start), role, F.lit("\n")).alias("head"),
             F.concat(template.escape(message["text"]), F.lit(template.end)).alias("body"),

@@ -43,7 +43,8 @@ class Spelled:
     @classmethod
     def of(cls, texts: pa.Array) -> "Spelled":
         distinct, lists = split_words(texts)
-        words = pc.binary_join_element_wise(pc.utf8_trim(pc.utf8_lower(distinct), _PUNCTUATION), "", " ")
+        bare = pc.utf8_trim(pc.utf8_lower(distinct), _PUNCTUATION)
+        words = pc.binary_join_element_wise(bare, "", " ")
         letters = Ragged.from_binary(words, np.uint8)
         running = np.append(np.uint16(0), np.cumsum(_BYTE_CODES[letters.values], dtype=np.uint16))
         codes = running[1:] - np.repeat(running[letters.offsets[:-1]], letters.lengths)
@@ -121,7 +122,8 @@ def _is_typical(sample: Spelled, is_toxic: np.ndarray) -> np.ndarray:
     if in_toxic.all() or not in_toxic.any():
         return is_typical
     share, toxic_texts = in_toxic.mean(), texts.take(np.flatnonzero(is_toxic))
-    uses = [np.bincount(texts.values[side], minlength=len(is_typical)) for side in (in_toxic, ~in_toxic)]
+    sides = texts.values[in_toxic], texts.values[~in_toxic]
+    uses = [np.bincount(side, minlength=len(is_typical)) for side in sides]
     stemmed = [pc.utf8_slice_codeunits(sample.words, 0, letters) for letters in _STEM_LETTERS]
     for forms in [*stemmed, sample.words]:
         stems = forms.dictionary_encode().indices.to_numpy()

@@ -31,7 +31,7 @@ def with_contamination(
     percent: float = CONTAMINATED_PERCENT,
     slop: int = 2,
 ) -> DataFrame:
-    """Add to every row (`doc_id`, `text`) how much of it comes from `benchmark` (`item_id`, `text`).
+    """Add to every row (`doc_id`, `text`) how much of it is from `benchmark` (`item_id`, `text`).
 
     `n_hit` of its `n_words` lie inside an exact occurrence of a window, `items` lists the ids of
     the items behind these as sorted strings, and it is `contaminated` if some words, and at least
@@ -157,10 +157,12 @@ def _rarest_first(index: DataFrame, windows: DataFrame) -> DataFrame:
 
 def _seed_places(index: DataFrame, seeds: DataFrame, slop: int) -> DataFrame:
     """The `position` of each `seed`'s anchor wherever the partner's shifted list meets its own."""
-    roles = F.array(
-        F.struct(F.col("anchor").alias("term"), F.lit(True).alias("is_anchor"), F.lit(0).alias("gap")),
-        F.struct(F.col("partner").alias("term"), F.lit(False).alias("is_anchor"), "gap"),
-    )
+
+    def role(term: str, gap: Column) -> Column:
+        is_anchor = F.lit(term == "anchor").alias("is_anchor")
+        return F.struct(F.col(term).alias("term"), is_anchor, gap.alias("gap"))
+
+    roles = F.array(role("anchor", F.lit(0)), role("partner", F.col("gap")))
     listed = Lookup(seeds.select("seed", F.inline(roles))).join(
         index, ["term"], spread_by=["document"]
     )

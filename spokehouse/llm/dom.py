@@ -91,7 +91,8 @@ class _TreeBuilder(HTMLParser):
         given = {name: value or "" for name, value in attrs}
         names = " ".join(given[name] for name in _NAMING_ATTRIBUTES if name in given)
         hides = tag in _UNSHOWN or "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
-        self._open.append(_Element(tag, _marks(tag, names), self._open[-1].is_hidden or bool(hides)))
+        is_hidden = self._open[-1].is_hidden or bool(hides)
+        self._open.append(_Element(tag, _marks(tag, names), is_hidden))
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(self._open[-1])

@@ -53,7 +53,9 @@ class LanguageModel:
     log_share: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, vocabulary: Vocabulary, shape: Shape = Shape()) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, vocabulary: Vocabulary, shape: Shape = Shape()
+    ) -> "LanguageModel":
         """Train on every `text`. The weights depend slightly on how the rows are partitioned."""
 
         def encode(texts: pa.Array) -> list[pa.Array]:
@@ -80,10 +82,9 @@ class LanguageModel:
         frequent = np.argsort(-shares, kind="stable")[: shape.inputs - shape.classes]
         input_of = class_of.astype(np.int32)
         input_of[frequent] = shape.classes + np.arange(len(frequent))
-        parameters, log_share = shape.initial_parameters(class_shares), np.log(shares)
-        return cls(
-            vocabulary, shape, parameters, input_of, class_of, log_share - np.log(class_shares[class_of])
-        )
+        parameters = shape.initial_parameters(class_shares)
+        log_share = np.log(shares / class_shares[class_of])
+        return cls(vocabulary, shape, parameters, input_of, class_of, log_share)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score`, the log10 probability of the whole `text` and its end, without a shuffle."""

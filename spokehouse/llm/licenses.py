@@ -101,12 +101,14 @@ def template_cosines(texts: DataFrame, templates: DataFrame) -> DataFrame:
     key = F.struct("license", F.xxhash64("text").alias("wording")).alias("id")
     template_terms = scratch_table(_term_frequencies(named.select(key, "text")))
     licenses = template_terms.agg(F.count_distinct("id.license")).first()[0]
-    usage = Lookup(template_terms.groupBy("term").agg(F.count_distinct("id.license").alias("users")))
+    users = F.count_distinct("id.license").alias("users")
+    usage = Lookup(template_terms.groupBy("term").agg(users))
     idf = 1 + F.log((1 + licenses) / (1 + F.coalesce("users", F.lit(0))))
 
     def vectors(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The weights of the terms that templates use, and the length of each whole vector."""
-        weighed = usage.join(terms, ["term"], "left", ["id"]).withColumn("weight", F.col("tf") * idf)
+        counted = usage.join(terms, ["term"], "left", spread_by=["id"])
+        weighed = counted.withColumn("weight", F.col("tf") * idf)
         norms = weighed.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
         return weighed.where(F.col("users") > 0).select("id", "term", "weight"), norms
 
@@ -132,7 +134,7 @@ def template_cosines(texts: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _passages(files: DataFrame) -> DataFrame:
-    """What may be a notice: each line and paragraph with a legal word, and those paragraphs as one."""
+    """Possible notices: each line and paragraph with a legal word, and those paragraphs as one."""
 
     def legal(parts: Column) -> Column:
         return F.filter(parts, lambda part: part.rlike(_LEGAL_WORD))
@@ -142,7 +144,8 @@ def _passages(files: DataFrame) -> DataFrame:
         legal(F.split("text", _PARAGRAPH_BREAK)).alias("paragraphs"),
     )
     joined = F.array_join("paragraphs", "\n")
-    passages = F.array_distinct(F.concat(F.array(joined), "paragraphs", legal(F.split(joined, "\n"))))
+    lines = legal(F.split(joined, "\n"))
+    passages = F.array_distinct(F.concat(F.array(joined), "paragraphs", lines))
     exploded = marked.select("content", F.explode(passages).alias("text"))
     return exploded.withColumn("passage", digest(F.col("text")))
 

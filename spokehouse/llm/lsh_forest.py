@@ -1,7 +1,7 @@
 """A MinHash LSH forest (Bawa, Condie and Ganesan, 2005) that proposes which texts to compare.
 
-Each tree gives a text a label of eight digits, one byte from each of eight MinHash values. Two texts
-of Jaccard similarity s agree on a digit with probability at least s. A tree is stored as its leaves
+Each tree gives a text a label of eight digits, one byte from each of eight MinHash values. Texts of
+Jaccard similarity s agree on a digit with probability at least s. A tree is stored as its leaves
 sorted by label: a node of the trie is then a run of leaves with one prefix, and the longest prefix
 that a leaf shares with any other is the one it shares with a neighbour.
 """
@@ -94,9 +94,11 @@ class Forest:
 
     def _sorted_tries(self, signed: DataFrame) -> DataFrame:
         """Ranges include the node, so even the leaves of one label are spread over many tasks."""
-        leaves = signed.select("node", "signature", F.posexplode("signature").alias("tree", "label"))
+        labels = F.posexplode("signature").alias("tree", "label")
+        leaves = signed.select("node", "signature", labels)
         slim = leaves.withColumn("signature", F.when(F.col("tree") == 0, F.col("signature")))
-        return slim.repartitionByRange("tree", "label", "node").sortWithinPartitions("tree", "label")
+        ranged = slim.repartitionByRange("tree", "label", "node")
+        return ranged.sortWithinPartitions("tree", "label")
 
     def _descend(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Find each leaf's longest `matched` prefix, and drop the leaves that are too lonely.

@@ -90,7 +90,8 @@ def shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
     spaced = np.zeros(starts[-1], np.uint64)
     spaced[ranges(starts[:-1], words.lengths)] = hashes[words.values]
     counts = np.maximum(words.lengths - shingle_words + 1, words.lengths > 0)
-    return Ragged(run_hashes(spaced, shingle_words)[ranges(starts[:-1], counts)], offsets_of(counts))
+    runs = run_hashes(spaced, shingle_words)
+    return Ragged(runs[ranges(starts[:-1], counts)], offsets_of(counts))
 
 
 def _with_class(
@@ -136,7 +137,8 @@ def _tiles(texts: DataFrame, candidates: DataFrame, block_texts: int) -> DataFra
 
     members = wanted.join(texts, {"copy": first_copy}).dropDuplicates(["node"]).select("*", leader)
     earlier = F.transform(F.filter("leaders", lambda each: each < F.col("leader")), F.hex)
-    member = F.struct("node", "block", "copies", earlier.alias("earlier"), valid_text().alias("text"))
+    text = valid_text().alias("text")
+    member = F.struct("node", "block", "copies", earlier.alias("earlier"), text)
     return (
         groups.join(members, ["leader"], spread_by=["node"])
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
@@ -151,7 +153,7 @@ def _tiles(texts: DataFrame, candidates: DataFrame, block_texts: int) -> DataFra
 
 
 def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """For each `node` with copies or links: its rows' number of `links`, and its class's `keeper`."""
+    """For each `node` with copies or links: its rows' `links`, and its class's `keeper`."""
     components = connected_components(links.select("node", "root"))
     linked = links.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
     members = scratch_table(
@@ -197,7 +199,7 @@ def _verify(
 
 
 def _intersections(sets: Ragged) -> np.ndarray:
-    """How many distinct values each two lists share, from a matrix of the values that several have."""
+    """How many distinct values each two lists share. Only values of several take up columns."""
     count = len(sets)
     cells = np.sort(np.unique(sets.values, return_inverse=True)[1] * count + sets.owners)
     values, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], count)

@@ -36,6 +36,8 @@ _SYMBOL = r"[#*$%&|<>]"
 _NO_SCRIPT = "NONE"
 _ENTROPY_BLOCK_TOKENS = 64
 _HISTOGRAM_DIGITS = 3
+# How many standard deviations a quartile of a normal distribution is from its median.
+_NORMAL_QUARTILE = 0.6745
 
 _MEASURES_SCHEMA = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -84,7 +86,7 @@ def judge_quality(
     usual = unused_name("usual", measured)
     groups = Lookup(_usual_values(measured, bands).toDF("group", usual))
     compared = groups.join(measured, {"group": _group()}, "left", spread_by=["word_chars"])
-    outside = [F.when(_is_outside(band, F.col(usual)[band.measure]), band.measure) for band in bands]
+    outside = [F.when(_is_outside(band, F.col(usual)), band.measure) for band in bands]
     reason = F.coalesce(F.when(F.col("base_failed"), "base"), *outside)
     return compared.withColumns({"reason": reason, "kept": reason.isNull()}).drop(usual)
 
@@ -120,14 +122,14 @@ def _group() -> Column:
 
 def _usual_values(measured: DataFrame, bands: Sequence[Band]) -> DataFrame:
     """Per group, a map from each measure to its quartiles, taken from histograms of all rows."""
-    names = [band.measure for band in bands]
+    names, by_language = [band.measure for band in bands], ["script", "measure", "lang"]
     quartiles = (
         measured.where(~F.col("base_failed"))
         .select(F.inline(F.array(_group())), *names)
         .unpivot(["script", "lang"], names, "measure", "value")
-        .groupBy("script", "lang", "measure", F.round("value", _HISTOGRAM_DIGITS).alias("value"))
+        .groupBy(*by_language, F.round("value", _HISTOGRAM_DIGITS).alias("value"))
         .count()
-        .groupingSets([["script", "measure", "lang"], ["script", "measure"]], "script", "measure", "lang")
+        .groupingSets([by_language, ["script", "measure"]], *by_language)
         .agg(
             (F.grouping("lang") == 1).alias("is_whole_script"),
             F.sum("count").alias("documents"),
@@ -146,11 +148,12 @@ def _usual_values(measured: DataFrame, bands: Sequence[Band]) -> DataFrame:
     )
 
 
-def _is_outside(band: Band, quartiles: Column) -> Column:
+def _is_outside(band: Band, usual: Column) -> Column:
     """The spread is read from the narrower side of the median, since junk stretches the other."""
-    low, median, high = (F.get(quartiles, index) for index in range(3))
-    spread = band.deviations * F.least(median - low, high - median) / 0.6745
-    distance = (F.col(band.measure) - median) / F.sqrt(1 + F.try_divide(F.lit(_NOISY_WORDS), "n_words"))
+    low, median, high = (F.get(usual[band.measure], index) for index in range(3))
+    spread = band.deviations * F.least(median - low, high - median) / _NORMAL_QUARTILE
+    noise = F.sqrt(1 + F.try_divide(F.lit(_NOISY_WORDS), "n_words"))
+    distance = (F.col(band.measure) - median) / noise
     is_outside = F.lit(False)
     for sign, least in ((-1, band.below), (1, band.above)):
         if least is not None:

@@ -50,7 +50,8 @@ class ToxicityModel:
         marked = labels.join(present, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         sample = _sample(docs, marked, max_rows, max_bytes).toArrow().sort_by("text")
         share = marked.agg(F.avg("toxic")).first()[0] or 0.0
-        return cls.from_texts(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, share)
+        is_toxic = sample["toxic"].to_numpy() == 1
+        return cls.from_texts(sample["text"].combine_chunks(), is_toxic, share)
 
     @classmethod
     def from_texts(cls, texts: pa.Array, is_toxic: np.ndarray, share: float) -> "ToxicityModel":
@@ -65,7 +66,8 @@ class ToxicityModel:
             evidence[is_left_out] = _evidence(others.savings(sample.only(is_left_out)))
         sampled = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
         importance = np.where(is_toxic, share, 1 - share) * len(texts) / sampled
-        return cls(Dictionaries.train(sample, is_toxic), _calibrated(evidence, is_toxic, importance))
+        weights = _calibrated(evidence, is_toxic, importance)
+        return cls(Dictionaries.train(sample, is_toxic), weights)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         savings = self.dictionaries.savings(Spelled.of(texts))

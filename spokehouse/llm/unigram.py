@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.functions.measures import total
 from spokehouse.llm.batches import CHUNK_BYTES, Ragged, offsets_of, slices, split_words, valid_text
 from spokehouse.runtime import scratch_table, ship_library
 
@@ -46,7 +47,7 @@ class FrequentWords:
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """The `counts` of all words in some texts, with A to Z in lower case and an end to each text."""
+    """The `counts` of all words in some texts, with A to Z in lower case and an end to each."""
 
     counts: DataFrame
     tokens: int
@@ -59,20 +60,18 @@ class UnigramModel:
         ship_library(docs.sparkSession)
         partial_counts = docs.select(valid_text()).mapInArrow(_count, "word string, count long")
         counts = scratch_table(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        octave = F.floor(F.log2("count")).alias("octave")
-        ends = F.sum(F.when(F.col("word") == _END, F.col("count")).otherwise(0)).alias("ends")
-        sums = F.count("*").alias("words"), F.sum("count").alias("tokens"), ends
-        octaves = sorted(counts.groupBy(octave).agg(*sums).collect(), reverse=True)
-
-        running = np.cumsum([row.words for row in octaves])
-        fitting = [row.octave for row, words in zip(octaves, running, strict=True) if words <= max_frequent]
-        is_short = F.octet_length("word") <= _MAX_FREQUENT_BYTES
-        head = counts.where(F.floor(F.log2("count")).isin(fitting) & is_short).toArrow()
-        frequent = FrequentWords(
-            head["word"].combine_chunks(), head["count"].to_numpy(), sum(row.ends for row in octaves)
-        )
-        totals = sum(row.tokens for row in octaves), sum(row.words for row in octaves)
-        return cls(counts, *totals, frequent)
+        octave = F.floor(F.log2("count"))
+        ends = total(F.when(F.col("word") == _END, F.col("count")))
+        sums = {"words": F.count("*"), "tokens": F.sum("count"), "ends": ends}
+        histogram = counts.groupBy(octave).agg(*sums.values()).toDF("octave", *sums)
+        octaves = sorted(histogram.collect(), reverse=True)
+
+        fitting = np.searchsorted(np.cumsum([row.words for row in octaves]), max_frequent, "right")
+        is_frequent = octave.isin([row.octave for row in octaves[:fitting]])
+        head = counts.where(is_frequent & (F.octet_length("word") <= _MAX_FREQUENT_BYTES)).toArrow()
+        words, tokens, texts = (sum(row[name] for row in octaves) for name in sums)
+        frequent = FrequentWords(head["word"].combine_chunks(), head["count"].to_numpy(), texts)
+        return cls(counts, tokens, words, frequent)
 
     def finish(self, partial_scores: DataFrame) -> DataFrame:
         """Per unique `row` of stored partial scores: `n_tokens`, `n_known` and the `base_score`."""

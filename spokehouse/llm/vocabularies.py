@@ -40,7 +40,7 @@ class Vocabulary:
 
     @property
     def pieces(self) -> list[bytes]:
-        """The bytes of each id. A piece that begins a word has a leading space; specials have none."""
+        """The bytes of each id, after a space if it begins a word. Special ids have none."""
         return _encoder(self).pieces
 
     @property
@@ -58,7 +58,8 @@ class _SentencePieceEncoder:
     def __init__(self, content: bytes):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         ids = range(self._model.get_piece_size())
-        self.is_fallback = np.array([self._model.is_byte(i) or self._model.is_unknown(i) for i in ids])
+        tests = self._model.is_byte, self._model.is_unknown
+        self.is_fallback = np.array([any(test(i) for test in tests) for i in ids])
         self.pieces = [self._piece(i) for i in ids]
 
     def _piece(self, token: int) -> bytes:
