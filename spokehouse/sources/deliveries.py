@@ -1,8 +1,9 @@
 """Delivered files as rows, whether they lie in a folder or in a table.
 
-Every function returns one row per file, with `file_name`, `modified_at`, `source_month` (null if
-the file belongs to no batch), `zipped`, and either the file's `content` or, if that is too large
-for a row, its `location`. Spark reads `content` only for the jobs that ask for it.
+Every function returns one row per file, with `file_name`, `modified_at`, `size`, `source_month`
+(null if the file belongs to no batch), `zipped` and the file's `content`. Spark reads that only for
+the jobs that ask for it, and through Hadoop for files of every size. A storage fault thus fails a
+task in the JVM and is retried, while an error in unpacking is always a fault of the file.
 """
 
 from collections.abc import Sequence
@@ -13,22 +14,15 @@ from pyspark.sql import functions as F
 from spokehouse.functions.measures import total
 from spokehouse.functions.months import MONTH_PATTERN, require_month
 from spokehouse.functions.parsing import empty_to_null
-from spokehouse.runtime import checkpoint, literal_rows, union_all
+from spokehouse.runtime import checkpoint, union_all
 from spokehouse.sources.streams import arriving_files
 
-# A larger file in a folder is not read into a row. The task that unpacks it streams it through
-# Arrow's own file systems instead, so its size is limited neither by memory nor by Spark's 2 GB.
-MAX_INLINE_BYTES = 256 << 20
 _BYTES_PER_TASK = 32 << 20
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def archives_in_folder(
-    spark: SparkSession,
-    folder: str,
-    months: Sequence[str] | None = None,
-    max_inline_bytes: int = MAX_INLINE_BYTES,
+    spark: SparkSession, folder: str, months: Sequence[str] | None = None
 ) -> DataFrame:
     """The files of a folder of archives named `YYYYMM-*.zip`, or only those of some months.
 
@@ -37,20 +31,22 @@ def archives_in_folder(
     reader = spark.read.format("binaryFile")
     if months is not None:
         reader = reader.option("pathGlobFilter", "{" + ",".join(map(require_month, months)) + "}-*")
-    return as_archives(_all_files(reader.load(folder), max_inline_bytes))
+    return as_archives(_all_files(reader.load(folder)))
 
 
 def archive_stream(spark: SparkSession, folder: str, max_bytes: str | None = None) -> DataFrame:
     """Archives as they arrive in a folder, at most about `max_bytes` (such as `64g`) at a time."""
     reader = arriving_files(spark, max_bytes).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    scan = reader.option("pathGlobFilter", "*.zip").load(folder)
-    is_inline = F.col("length") <= MAX_INLINE_BYTES
-    return as_archives(_file_rows(scan.where(is_inline), _by_location(scan.where(~is_inline))))
+    return as_archives(_file_rows(reader.option("pathGlobFilter", "*.zip").load(folder)))
 
 
-def csv_files_in_folder(
-    spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES
-) -> DataFrame:
+def empty_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The archives of no bytes in a folder, which `archive_stream` passes over."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return as_archives(_file_rows(_empty_files(scan)))
+
+
+def csv_files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The CSV files of a folder.
 
     A file's batch is given by its `source_month=YYYYMM` subfolder or, in a flat folder, by a name
@@ -61,7 +57,7 @@ def csv_files_in_folder(
     by_folder = F.regexp_extract("path", r"/source_month=([^/]+)/[^/]+\z", 1)
     by_name = F.regexp_extract("file_name", r"\A([^-]+)-", 1)
     month = F.coalesce(empty_to_null(by_folder), empty_to_null(by_name))
-    return _deliveries(_all_files(scan, max_inline_bytes), month, "file_bytes", zipped=False)
+    return _deliveries(_all_files(scan), month, "file_bytes", zipped=False)
 
 
 def as_archives(files: DataFrame) -> DataFrame:
@@ -83,55 +79,60 @@ def archives_of(archives: DataFrame, months: Sequence[str]) -> DataFrame:
 
     The range on the name repeats what the month test says, in a form that reaches the scan.
     """
-    in_name_range = F.col("file_name").between(f"{min(months)}-", f"{max(months)}.")
+    first, last = min(months, default=""), max(months, default="")
+    in_name_range = F.col("file_name").between(f"{first}-", f"{last}.")
     return archives.where(in_name_range & F.col("source_month").isin(*months))
 
 
-def _all_files(scan: DataFrame, max_inline_bytes: int) -> DataFrame:
+def _all_files(scan: DataFrame) -> DataFrame:
     """The rows for all listed files, in as many tasks as their bytes call for.
 
     Spark would start a task for every few dozen small files, and would skip those without any
     bytes, which must fail a load.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_inline = F.col("length") <= max_inline_bytes
-    scanned, large, inline_bytes = (
-        scan.coalesce(cores)
-        .agg(F.count("*"), F.count_if(~is_inline), total(F.when(is_inline, F.col("length"))))
-        .first()
-    )
-    parts = [scan.where(is_inline).coalesce(max(cores, inline_bytes // _BYTES_PER_TASK))]
-    if large:
-        parts.append(_by_location(scan.where(~is_inline)))
-    if scanned < len(listed := scan.inputFiles()):
-        parts.append(_skipped_files(scan, listed))
-    return _file_rows(*parts)
+    sizes = union_all([scan.select("length"), _listing(scan)]).coalesce(cores)
+    unscanned = F.count("file_path") - F.count("length")
+    skipped, all_bytes = sizes.agg(unscanned, total("length")).first()
+    filled = scan.coalesce(max(cores, all_bytes // _BYTES_PER_TASK))
+    return _file_rows(union_all([filled, checkpoint(_empty_files(scan))]) if skipped else filled)
 
 
-def _by_location(scan: DataFrame) -> DataFrame:
-    return scan.drop("content").withColumn("location", F.col("path"))
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `file_path` of every file in Spark's index of a scan. It never leaves the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    rows = spark._jsparkSession.createDataset(paths, strings)
+    return DataFrame(rows.toDF(), spark).toDF("file_path")
 
 
-def _skipped_files(scan: DataFrame, listed: Sequence[str]) -> DataFrame:
+def _empty_files(scan: DataFrame) -> DataFrame:
     url_path = F.parse_url("file_path", F.lit("PATH")).alias("url_path")
-    expected = literal_rows(scan.sparkSession, zip(listed), "file_path string").select(url_path)
-    skipped = expected.subtract(scan.select("_metadata.file_path").select(url_path))
-    path = F.url_decode(F.replace("url_path", F.lit("+"), F.lit("%2B")))
-    return checkpoint(skipped.select(path.alias("path"), F.lit(b"").alias("content")))
+    scanned = scan.select("_metadata.file_path").select(url_path)
+    path = F.url_decode(F.replace("url_path", F.lit("+"), F.lit("%2B"))).alias("path")
+    nothing = F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")
+    return _listing(scan).select(url_path).subtract(scanned).select(path, *nothing)
 
 
-def _file_rows(*parts: DataFrame) -> DataFrame:
-    files = union_all(parts).withColumn("file_name", F.substring_index("path", "/", -1))
-    return files.withColumnsRenamed({"modificationTime": "modified_at", "content": "file_bytes"})
+def _file_rows(files: DataFrame) -> DataFrame:
+    modified = F.col("modificationTime") if "modificationTime" in files.columns else F.lit(None)
+    return files.select(
+        "path",
+        F.substring_index("path", "/", -1).alias("file_name"),
+        modified.cast("timestamp").alias("modified_at"),
+        "length",
+        F.col("content").alias("file_bytes"),
+    )
 
 
 def _deliveries(files: DataFrame, month: Column, content: str, *, zipped: bool) -> DataFrame:
-    location = F.col("location") if "location" in files.columns else F.lit(None).cast("string")
+    size = F.col("length") if "length" in files.columns else F.octet_length(content)
     return files.select(
         "file_name",
         "modified_at",
+        size.cast("bigint").alias("size"),
         month.alias("source_month"),
         F.lit(zipped).alias("zipped"),
         F.col(content).cast("binary").alias("content"),
-        location.alias("location"),
     )

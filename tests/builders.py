@@ -119,10 +119,10 @@ def csv_text(
     return "".join(",".join(record) + line_end for record in records)
 
 
-def zipped(members: Mapping[str, str | bytes] | str) -> bytes:
+def zipped(members: Mapping[str, str | bytes] | str, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A zip of the given members, or of one CSV text."""
     buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+    with zipfile.ZipFile(buffer, "w", method) as archive:
         for name, content in ({"x.csv": members} if isinstance(members, str) else members).items():
             archive.writestr(name, content)
     return buffer.getvalue()
