@@ -1,5 +1,7 @@
 """Reading typed values out of raw text. Text that cannot be read gives null, in any ANSI mode."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,20 +15,24 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse_time(text: Column, time_format: str | None = None) -> Column:
-    """A wall-clock time, written `YYYY-MM-DD HH:MM:SS[.ffffff]` or in a Spark datetime pattern.
+def parse_time(text: Column, time_formats: Sequence[str] = ()) -> Column:
+    """A wall-clock time, written `YYYY-MM-DD HH:MM:SS[.ffffff]` or in any of some Spark patterns.
 
     A bare cast would take `2024` or `45474` for a year, so the text must also have the length of
     a whole time and open with a four-digit year. Those tests cost far less than a regex.
     """
     text = F.trim(text)
-    if time_format is not None:
-        as_utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{time_format} Z"))
-        since_epoch = F.unix_micros(as_utc) * F.expr("INTERVAL 1 MICROSECOND")
-        return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
     has_full_length = F.octet_length(text).between(_SHORTEST_TIME, _LONGEST_TIME)
     opens_with_year = (F.instr(text, "-") == 5) & (text >= "0001")
-    return F.when(has_full_length & opens_with_year, text.try_cast("timestamp_ntz"))
+    standard = F.when(has_full_length & opens_with_year, text.try_cast("timestamp_ntz"))
+    return F.coalesce(standard, *(_in_format(text, pattern) for pattern in time_formats))
+
+
+def _in_format(text: Column, pattern: str) -> Column:
+    """Read as UTC, so that no clock change in the session's zone can shift or reject the time."""
+    as_utc = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(f"{pattern} Z"))
+    since_epoch = F.unix_micros(as_utc) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
 
 
 def parse_coordinate(text: Column) -> Column:

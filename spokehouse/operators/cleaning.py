@@ -29,11 +29,14 @@ from spokehouse.schemas import COORDINATE_COLUMNS, FAULT, TIME_COLUMNS, TRIP_COL
 
 @dataclass(frozen=True)
 class TripRules:
-    """The inclusive bounds on a trip's exact duration, and the form of its times if not ISO."""
+    """The inclusive bounds on a trip's exact duration, and further spellings of its times."""
 
     min_seconds: int = 60
     max_seconds: int = 24 * 60 * 60
-    time_format: str | None = None
+    time_formats: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "time_formats", tuple(self.time_formats))
 
 
 DEFAULT_RULES = TripRules()
@@ -66,6 +69,24 @@ def with_trip_date(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFram
     return _with_times(raw, rules).select(*raw.columns, trip_date.alias("trip_date"))
 
 
+def with_verdict(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
+    """All raw rows as they are, plus a `verdict`: `malformed`, `invalid`, or null for a trip.
+
+    A trip also gets its `duration_seconds`, and its parsed start and end as `trip_times`.
+    """
+    is_plausible = F.coalesce(_is_plausible(rules), F.lit(False))
+    fault = F.coalesce(_fault(TIME_COLUMNS), F.when(is_plausible, _fault(COORDINATE_COLUMNS)))
+    verdict = F.when(fault.isNotNull(), "malformed").when(~is_plausible, "invalid")
+    parsed = _with_times(raw, rules).select("*", computed_once(*_parsed_coordinates()))
+    is_trip = F.col("verdict").isNull()
+    return parsed.withColumn("verdict", verdict).select(
+        *raw.columns,
+        "verdict",
+        F.when(is_trip, whole_seconds(F.col("elapsed_micros"))).alias("duration_seconds"),
+        F.when(is_trip, F.struct(*map(_parsed, TIME_COLUMNS))).alias("trip_times"),
+    )
+
+
 def rejected_rows(raw: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Every raw row that is no trip, with its text and the first `reason` that applies."""
     micros = F.col("elapsed_micros")
@@ -101,12 +122,12 @@ def malformed_values(raw: DataFrame, batch_column: str = "source_month") -> Data
 
 def _with_times(raw: DataFrame, rules: TripRules) -> DataFrame:
     """Add `parsed_started_at`, `parsed_ended_at` and `elapsed_micros`."""
-    return raw.select("*", *_read_times(rules.time_format)).select("*", _times_and_duration())
+    return raw.select("*", *_read_times(rules.time_formats)).select("*", _times_and_duration())
 
 
 @built_once
-def _read_times(time_format: str | None) -> list[Column]:
-    return [parse_time(F.col(name), time_format).alias(f"read_{name}") for name in TIME_COLUMNS]
+def _read_times(time_formats: tuple[str, ...]) -> list[Column]:
+    return [parse_time(F.col(name), time_formats).alias(f"read_{name}") for name in TIME_COLUMNS]
 
 
 @built_once

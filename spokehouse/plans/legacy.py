@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import mean_minutes
 from spokehouse.operators.cleaning import audited_trips
-from spokehouse.plans.refresh import stage_trips
+from spokehouse.plans.refresh import stage_trips, trip_rules
 from spokehouse.warehouse import Table, Warehouse
 from spokehouse.warehouse.tables import RAW
 
@@ -16,7 +16,7 @@ LEGACY_DAILY = Table("legacy_trips_daily")
 def build_legacy_tables(warehouse: Warehouse, raw: DataFrame | None = None) -> None:
     """Rewrite both tables from the raw table, or from `raw`. Malformed text changes neither."""
     with warehouse.draft() as draft:
-        audited = audited_trips(draft.read(RAW) if raw is None else raw)
+        audited = audited_trips(draft.read(RAW) if raw is None else raw, trip_rules(draft))
         trips = audited.withColumnRenamed("member_casual", "rider_type")
         draft.overwrite(LEGACY_TRIPS, stage_trips(warehouse, trips, LEGACY_TRIPS))
         draft.overwrite(LEGACY_DAILY, legacy_daily_mart(draft.read(LEGACY_TRIPS)))

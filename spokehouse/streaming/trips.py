@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.plans.refresh import append_trips
+from spokehouse.operators.cleaning import valid_trips
+from spokehouse.plans.refresh import append_trips, trip_rules
 from spokehouse.streaming.sink import publish_stream
 from spokehouse.warehouse import Warehouse
 
@@ -14,3 +15,8 @@ def stream_trips(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
     Malformed text stops the stream before any row of its micro-batch is published.
     """
     return publish_stream(raw, warehouse, "trips", append_trips, every)
+
+
+def arriving_trips(raw: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The valid trips of a stream, by the rules that the warehouse has when the stream starts."""
+    return valid_trips(raw, trip_rules(warehouse.snapshot()))
