@@ -34,8 +34,9 @@ def load_summary(raw: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, empty strings, exact distinct values and lengths, per batch and column."""
-    cells = [part for index, name in enumerate(TRIP_COLUMNS) for part in (F.lit(index), name)]
-    stacked = F.stack(F.lit(len(TRIP_COLUMNS)), *cells).alias("column_index", "value")
+    names = raw.drop("source_month").columns
+    cells = [part for index, name in enumerate(names) for part in (F.lit(index), name)]
+    stacked = F.stack(F.lit(len(names)), *cells).alias("column_index", "value")
     value, rows = F.col("value"), F.col("count")
     length = F.when(value != "", F.length(value))
     return (
@@ -44,7 +45,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
         .count()
         .groupBy("source_month", "column_index")
         .agg(
-            F.get(F.lit(list(TRIP_COLUMNS)), "column_index").alias("column_name"),
+            F.get(F.lit(names), "column_index").alias("column_name"),
             F.sum(rows).alias("row_count"),
             total(F.when(value.isNull(), rows)).alias("null_values"),
             total(F.when(value == "", rows)).alias("empty_values"),

@@ -9,6 +9,7 @@ from spokehouse.operators import marts
 from spokehouse.operators.cleaning import clean_trips, valid_trips
 from spokehouse.plans.refresh import trip_rules
 from spokehouse.runtime import checkpoint
+from spokehouse.schemas import TRIP_COLUMNS
 from spokehouse.warehouse import Snapshot
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, STATION_MONTHLY, TRIPS
 
@@ -17,9 +18,9 @@ STAGING_VIEW = "staged_trips"
 
 
 def stored_views(snapshot: Snapshot) -> dict[str, DataFrame]:
-    """Every table of a warehouse under its own name, and the staging view."""
+    """Every table of a warehouse under its own name, and the staging view if raw holds trips."""
     views = {table.name: snapshot.read(table) for table in snapshot.tables()}
-    if RAW.name in views:
+    if RAW.name in views and set(TRIP_COLUMNS) <= set(views[RAW.name].columns):
         views[STAGING_VIEW] = clean_trips(views[RAW.name], trip_rules(snapshot))
     return views
 

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from spokehouse.errors import HeaderDriftError, LoadError
 from spokehouse.functions.months import month_range
 from spokehouse.operators.audits import load_summary
+from spokehouse.operators.cleaning import TripRules
 from spokehouse.operators.file_checks import header_drift
 from spokehouse.plans import loading
 from spokehouse.plans.checks import CheckResults, run_checks
 from spokehouse.plans.refresh import full_refresh
 from spokehouse.sources.csv_records import read_headers
 from spokehouse.sources.deliveries import archives_of
-from spokehouse.warehouse import Snapshot, Staged, Warehouse
+from spokehouse.warehouse import Snapshot, Warehouse
 from spokehouse.warehouse.tables import RAW
 
 log = logging.getLogger(__name__)
@@ -42,6 +43,8 @@ def backfill(
     build: bool = False,
     months_per_write: int = 12,
     before_publish: Callable[[str], None] = lambda month: log.info("publishing %s", month),
+    rules: TripRules | None = None,
+    columns_from_header: bool = False,
 ) -> BackfillReport:
     """Replace every month of an inclusive range; with `build`, then rebuild and check all models.
 
@@ -49,25 +52,31 @@ def backfill(
     Up to `months_per_write` months are then parsed in one Spark job and published one by one,
     oldest first. The first month that fails stops the backfill with a `LoadError`. Starting it
     again skips the months that were published, unless their archives or rows have changed since.
+
+    Giving `rules` for a valid trip implies `build`, and they hold for all later builds. See
+    `loading.feed_columns` for `columns_from_header`.
     """
     months = month_range(first_month, last_month)
     fingerprints = loading.require_archives(archives, months)
-    _require_matching_headers(archives, months)
+    start, files = warehouse.snapshot(), archives_of(archives, months)
+    columns = loading.feed_columns(start, files if columns_from_header else None)
+    _require_matching_headers(files, columns)
 
-    start = warehouse.snapshot()
     receipts = start.notes.get(_RECEIPTS, {})
     to_load = [m for m in months if receipts.get(m) != _receipt(start, m, fingerprints[m])]
     for group in batched(to_load, months_per_write):
-        staged = loading.stage_files(warehouse, archives_of(archives, group))
+        before = warehouse.snapshot()
+        staged = loading.stage_archives(before, archives, group, columns_from_header)
         for month in group:
-            loading.require_sound(warehouse, staged, month)
+            staged.require_sound(month)
             try:
                 before_publish(month)
                 _publish(warehouse, staged, month, fingerprints[month])
             except Exception as error:
                 raise LoadError(month, str(error)) from error
-    if build:
-        full_refresh(warehouse)
+        staged.report(before)
+    if build := build or rules is not None:
+        full_refresh(warehouse, rules=rules)
 
     with warehouse.draft() as draft:
         draft.notes.pop(_RECEIPTS)
@@ -75,18 +84,20 @@ def backfill(
     return BackfillReport(load_summary(done.read(RAW)), run_checks(done) if build else None)
 
 
-def _require_matching_headers(archives: DataFrame, months: Sequence[str]) -> None:
+def _require_matching_headers(files: DataFrame, columns: Sequence[str]) -> None:
     """Unlike a single load, a backfill also refuses lacking columns, which would load as nulls."""
-    drift = header_drift(read_headers(archives_of(archives, months)))
+    drift = header_drift(read_headers(files), columns)
     finding = F.format_string("%s has %s column '%s'", "file_name", "problem", "column_name")
     examples = drift.groupBy("source_month", "problem").agg(F.min(finding).alias("finding"))
     if findings := sorted(row.finding for row in examples.collect()):
         raise HeaderDriftError("; ".join(findings))
 
 
-def _publish(warehouse: Warehouse, staged: Staged, month: str, fingerprint: int) -> None:
+def _publish(
+    warehouse: Warehouse, staged: loading.StagedArchives, month: str, fingerprint: int
+) -> None:
     with warehouse.draft() as draft:
-        loading.replace_from_archives(draft, staged, month)
+        staged.publish(draft, [month])
         draft.notes.setdefault(_RECEIPTS, {})[month] = _receipt(draft, month, fingerprint)
 
 

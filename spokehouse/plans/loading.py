@@ -5,25 +5,28 @@ same month twice equals loading it once.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.errors import LoadError, MissingArchivesError, SchemaChangeError
 from spokehouse.functions.months import is_month, require_month
+from spokehouse.operators.audits import batch_sizes
 from spokehouse.runtime import concurrently
 from spokehouse.schemas import FAULT, RAW_COLUMNS, TRIP_COLUMNS
-from spokehouse.sources.csv_records import read_records, with_faults
+from spokehouse.sources.csv_records import read_headers, read_records, with_faults
 from spokehouse.sources.deliveries import archives_of
-from spokehouse.warehouse import Draft, Snapshot, Staged, Warehouse
-from spokehouse.warehouse.tables import RAW
+from spokehouse.warehouse import Draft, ParquetFolders, Snapshot, Staged, Warehouse
+from spokehouse.warehouse.tables import LOADED_FILES, RAW
 
 log = logging.getLogger(__name__)
 
-# The note that lists the months that were loaded from all their archives at once.
-_LOADED_MONTHS = "loaded_months"
+# What is remembered of each loaded archive.
+FILE_COLUMNS = ("file_name", "modified_at", "size", "source_month")
+# The names that a feed cannot use for its columns, because loading and storing do.
+_RESERVED_NAMES = ("", "source_month", "file_name", "problem", FAULT, "faulty", "write_id")
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,57 @@ class MonthOutcome:
     faulty_files: int
 
 
+@dataclass(frozen=True)
+class MonthLoad:
+    """What became of a month's archives: they were `loaded`, or `refused` for a `reason`."""
+
+    source_month: str
+    outcome: str
+    files: int
+    rows_replaced: int
+    rows_stored: int
+    reason: str | None
+
+
+@dataclass(frozen=True)
+class StagedArchives:
+    """The unpublished `rows` and `files` of some months, and the reason for each refused one."""
+
+    rows: ParquetFolders
+    files: ParquetFolders
+    refusals: Mapping[str, str]
+
+    @property
+    def sound_months(self) -> list[str]:
+        return sorted(self.files.folders.keys() - self.refusals.keys())
+
+    def refusing(self, more: Mapping[str, str]) -> "StagedArchives":
+        return replace(self, refusals={**more, **self.refusals})
+
+    def require_sound(self, month: str) -> None:
+        if month in self.refusals:
+            raise LoadError(month, self.refusals[month])
+
+    def publish(self, draft: Draft, months: Sequence[str]) -> None:
+        """Replace some months' raw rows, and the record of the files that they came from."""
+        draft.replace(RAW, self.rows.only(months), months)
+        draft.replace(LOADED_FILES, self.files.only(months), months)
+
+    def report(self, before: Snapshot) -> list[MonthLoad]:
+        """Log and return what publishing the sound months does to the raw table of `before`."""
+        new = self.rows.read(before.spark)
+        old = before.read(RAW, self.files.folders) if before.has(RAW) else new.limit(0)
+        sizes = batch_sizes(files=self.files.read(before.spark), old_rows=old, new_rows=new)
+        loads = []
+        for month, files, old_rows, new_rows in sorted(sizes.collect()):
+            if reason := self.refusals.get(month):
+                loads.append(MonthLoad(month, "refused", files, 0, old_rows, reason))
+            else:
+                loads.append(MonthLoad(month, "loaded", files, old_rows, new_rows, None))
+            log.log(logging.WARNING if reason or not new_rows else logging.INFO, "%s", loads[-1])
+        return loads
+
+
 def land_raw(warehouse: Warehouse, raw: DataFrame) -> None:
     """Make rows that are already tagged with their batches the whole raw table."""
     with warehouse.draft() as draft:
@@ -57,13 +111,44 @@ def replace_raw_month(warehouse: Warehouse, month: str, rows: DataFrame) -> None
         draft.replace(RAW, as_batch(rows, month), [month])
 
 
-def load_month(warehouse: Warehouse, archives: DataFrame, month: str) -> None:
-    """Replace a month with the records of its archives, unless one of them is faulty."""
-    require_archives(archives, [require_month(month)])
-    staged = stage_files(warehouse, archives_of(archives, [month]))
-    require_sound(warehouse, staged, month)
+def load_month(
+    warehouse: Warehouse, archives: DataFrame, month: str, columns_from_header: bool = False
+) -> MonthLoad:
+    """Replace a month with the records of its archives, or raise `LoadError` if one is faulty.
+
+    See `feed_columns` for `columns_from_header`.
+    """
+    before = warehouse.snapshot()
+    staged = stage_archives(before, archives, [require_month(month)], columns_from_header)
+    if not staged.files.folders:
+        raise MissingArchivesError([month])
+    staged.require_sound(month)
     with warehouse.draft() as draft:
-        replace_from_archives(draft, staged, month)
+        staged.publish(draft, [month])
+    return staged.report(before)[0]
+
+
+def load_months(
+    warehouse: Warehouse,
+    archives: DataFrame,
+    months: Sequence[str],
+    columns_from_header: bool = False,
+) -> list[MonthLoad]:
+    """Replace each of the months that has archives and no faulty one, and report on them all.
+
+    While a header has yet to define the table, the months are tried one by one in the given order.
+    All others are parsed in one Spark job.
+    """
+    waiting, loads = [require_month(month) for month in months], []
+    while waiting:
+        before = warehouse.snapshot()
+        count = 1 if columns_from_header and not before.has(RAW) else len(waiting)
+        staged = stage_archives(before, archives, waiting[:count], columns_from_header)
+        if staged.sound_months:
+            with warehouse.draft() as draft:
+                staged.publish(draft, staged.sound_months)
+        waiting, loads = waiting[count:], loads + staged.report(before)
+    return loads
 
 
 def load_csv_files(warehouse: Warehouse, files: DataFrame) -> list[MonthOutcome]:
@@ -71,8 +156,9 @@ def load_csv_files(warehouse: Warehouse, files: DataFrame) -> list[MonthOutcome]
     spark = warehouse.spark
     month = F.col("source_month")
     deliveries = files.groupBy(month).agg(F.count("*").alias("files"), is_month(month))
+    dated, columns = files.where(month.isNotNull()), feed_columns(warehouse.snapshot())
     staged, months = concurrently(
-        spark, lambda: stage_files(warehouse, files.where(month.isNotNull())), deliveries.collect
+        spark, lambda: _stage_records(warehouse, dated, columns), deliveries.collect
     )
     faults = staged.faulty.read(spark).groupBy(month).agg(F.count_distinct(f"{FAULT}.file_name"))
     faulty_files = dict(faults.collect())
@@ -89,35 +175,54 @@ def load_csv_files(warehouse: Warehouse, files: DataFrame) -> list[MonthOutcome]
 
 
 def require_archives(archives: DataFrame, months: Sequence[str]) -> dict[str, int]:
-    """Raise `MissingArchivesError` for all months without archives, reading no archive's content.
-
-    Otherwise return a fingerprint of each month's file names and arrival times.
-    """
-    listing = archives_of(archives, months).groupBy("source_month")
-    fingerprints = dict(listing.agg(F.bit_xor(F.xxhash64("file_name", "modified_at"))).collect())
-    if missing := [month for month in months if month not in fingerprints]:
+    """Raise `MissingArchivesError` for all months without archives, else return `fingerprints`."""
+    found = fingerprints(archives_of(archives, months))
+    if missing := [month for month in months if month not in found]:
         raise MissingArchivesError(missing)
-    return fingerprints
-
+    return found
 
-def stage_files(warehouse: Warehouse, files: DataFrame) -> Staged:
-    """Parse files into unpublished folders of the raw table, setting their faults aside."""
-    return warehouse.stage(RAW, with_faults(read_records(files)))
 
+def fingerprints(files: DataFrame) -> dict[str, int]:
+    """For each month, a hash of the names, times and sizes of its files."""
+    return dict(files.groupBy("source_month").agg(F.bit_xor(F.xxhash64(*FILE_COLUMNS))).collect())
 
-def replace_from_archives(draft: Draft, staged: Staged, month: str) -> None:
-    """Replace a month with its staged archives, and note that it has been loaded whole."""
-    draft.replace(RAW, staged.sound.only([month]), [month])
-    draft.notes[_LOADED_MONTHS] = sorted({*loaded_months(draft), month})
 
+def feed_columns(snapshot: Snapshot, first_files: DataFrame | None = None) -> tuple[str, ...]:
+    """The columns that files are loaded into: those of the raw table, once it exists.
 
-def loaded_months(snapshot: Snapshot) -> list[str]:
-    """The months that were loaded whole, to which adding an archive could count it twice."""
-    return snapshot.notes.get(_LOADED_MONTHS, [])
+    A new table gets the 13 trip columns or, given `first_files`, the header of the first by name.
+    """
+    if snapshot.has(RAW):
+        return tuple(name for name in snapshot.stored(RAW).schema.names if name != "source_month")
+    if first_files is None:
+        return TRIP_COLUMNS
+    first_name = first_files.agg(F.min("file_name")).first()[0]
+    header = read_headers(first_files.where(F.col("file_name") == first_name)).first()
+    names = dict.fromkeys(header and header.columns or ())
+    return tuple(name for name in names if name not in _RESERVED_NAMES) or TRIP_COLUMNS
+
+
+def stage_archives(
+    snapshot: Snapshot,
+    archives: DataFrame,
+    months: Sequence[str],
+    columns_from_header: bool = False,
+) -> StagedArchives:
+    """Parse the archives of some months into unpublished folders, and find the faulty months."""
+    warehouse, files = snapshot.warehouse, archives_of(archives, months)
+    columns = feed_columns(snapshot, files if columns_from_header else None)
+    listing = files.select(*FILE_COLUMNS).hint("rebalance", "source_month")
+    records, names = concurrently(
+        snapshot.spark,
+        lambda: _stage_records(warehouse, files, columns),
+        lambda: warehouse.stage(LOADED_FILES, listing),
+    )
+    refusals = {}
+    if records.faulty.folders:
+        faults = records.faulty.read(snapshot.spark).groupBy("source_month").agg(F.min(FAULT))
+        refusals = {month: ": ".join(fault) for month, fault in faults.collect()}
+    return StagedArchives(records.sound, names.sound, refusals)
 
 
-def require_sound(warehouse: Warehouse, staged: Staged, month: str) -> None:
-    """Raise `LoadError`, naming a file and its problem, if the staged month has any fault."""
-    if month in staged.faulty.folders:
-        fault = staged.faulty.only([month]).read(warehouse.spark).agg(F.min(FAULT)).first()[0]
-        raise LoadError(month, f"{fault.file_name}: {fault.problem}")
+def _stage_records(warehouse: Warehouse, files: DataFrame, columns: tuple[str, ...]) -> Staged:
+    return warehouse.stage(RAW, with_faults(read_records(files, columns=columns)))

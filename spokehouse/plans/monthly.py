@@ -6,14 +6,15 @@ step that replaces trips also notes which aggregates are still owed.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 
 from spokehouse.operators import marts
+from spokehouse.operators.cleaning import TripRules
 from spokehouse.plans import refresh
 from spokehouse.plans.checks import CheckResults, run_checks
-from spokehouse.plans.loading import load_month
+from spokehouse.plans.loading import MonthLoad, load_month
 from spokehouse.runtime import concurrently
 from spokehouse.warehouse import Snapshot, Warehouse
 from spokehouse.warehouse.tables import DAILY_MART, STATION_MART
@@ -25,11 +26,12 @@ DEFAULT_MONTH = "202506"
 
 @dataclass(frozen=True)
 class RunReport:
-    """The checks of a run and, only if all passed, the mart summary and the newest days."""
+    """A run's load and checks and, only if all passed, the mart summary and the newest days."""
 
     checks: CheckResults
     summary: Row | None = None
     latest_days: list[Row] | None = None
+    load: MonthLoad | None = None
 
 
 def run_month(
@@ -38,23 +40,24 @@ def run_month(
     month: str = DEFAULT_MONTH,
     full_refresh: bool = False,
     after_step: Callable[[str], None] = lambda step: log.info("published %s", step),
+    rules: TripRules | None = None,
 ) -> RunReport:
     """Run the job for one month. Failed checks withhold the summary but undo no write.
 
     `after_step` is told of each published step: `raw`, then `trips` and `aggregates` or, in a full
-    refresh, `models`.
+    refresh, `models`. New `rules` for a valid trip force a full refresh, and hold from then on.
     """
-    load_month(warehouse, archives, month)
+    load = load_month(warehouse, archives, month)
     after_step("raw")
-    if full_refresh:
-        refresh.full_refresh(warehouse)
+    if full_refresh or rules not in (None, refresh.trip_rules(warehouse.snapshot())):
+        refresh.full_refresh(warehouse, rules=rules)
         after_step("models")
     else:
         refresh.refresh_trips(warehouse, month)
         after_step("trips")
         refresh.refresh_aggregates(warehouse)
         after_step("aggregates")
-    return check_and_summarize(warehouse.snapshot())
+    return replace(check_and_summarize(warehouse.snapshot()), load=load)
 
 
 def check_and_summarize(snapshot: Snapshot) -> RunReport:

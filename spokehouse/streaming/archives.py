@@ -1,27 +1,38 @@
 """Keeping the raw table and all models current as archives arrive.
 
-Unlike a monthly load, the stream judges each file alone and adds it to its batch. It never reads a
-file name twice, so a corrected month still goes through the monthly job. A month that the monthly
-job or a backfill has loaded is closed to the stream, which would otherwise add its files again.
+Unlike a monthly load, the stream judges each file alone and adds it to its batch, however late it
+comes. It passes over the file names that any job has already loaded, so a file that is corrected
+under its old name still goes through the monthly job or a catch-up.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.operators.cleaning import TripRules, audited_trips
-from spokehouse.plans.loading import loaded_months
+from spokehouse.plans.loading import FILE_COLUMNS, feed_columns
 from spokehouse.plans.refresh import extend_models, trip_rules
 from spokehouse.runtime import cached, concurrently, union_all
-from spokehouse.schemas import FAULT, RAW_COLUMNS
+from spokehouse.schemas import FAULT
+from spokehouse.sources import deliveries
 from spokehouse.sources.csv_records import first_problem, read_records
 from spokehouse.streaming.sink import publish_stream
 from spokehouse.warehouse import Draft, Table, Warehouse
-from spokehouse.warehouse.tables import RAW
+from spokehouse.warehouse.tables import LOADED_FILES, RAW
 
 REFUSED_FILES = Table("refused_files")
 
 
+def watch_folder(
+    warehouse: Warehouse, folder: str, every: str | None = None, max_bytes: str | None = None
+) -> StreamingQuery:
+    """Run `stream_archives` on a folder, and also refuse the files of no bytes that Spark skips."""
+    archives = deliveries.archive_stream(warehouse.spark, folder, max_bytes)
+    return publish_stream(archives, warehouse, "archives", partial(_take_from, folder), every)
+
+
 def stream_archives(
     archives: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
@@ -29,18 +40,31 @@ def stream_archives(
     return publish_stream(archives, warehouse, "archives", _take_files, every)
 
 
+def _take_from(folder: str, draft: Draft, files: DataFrame) -> None:
+    empty = _not_in(draft, REFUSED_FILES, deliveries.empty_archives(draft.spark, folder))
+    _take_files(draft, files.unionByName(empty))
+
+
 def _take_files(draft: Draft, files: DataFrame) -> None:
-    is_closed = F.col("source_month").isin(loaded_months(draft))
-    arrived = files.withColumn("problem", F.when(is_closed, "month_already_loaded"))
-    with cached(read_records(arrived)) as records:
+    arrived = _not_in(draft, LOADED_FILES, files)
+    with cached(read_records(arrived, columns=feed_columns(draft))) as records:
         refused = draft.warehouse.stage(REFUSED_FILES, _refusals(records, trip_rules(draft))).sound
         draft.append(REFUSED_FILES, refused)
-        taken = records.join(refused.read(draft.spark), "file_name", "anti").select(*RAW_COLUMNS)
+        names = refused.read(draft.spark)
+        taken = records.join(names, "file_name", "anti").drop("file_name", "problem")
+        taken_files = arrived.select(*FILE_COLUMNS).join(names, "file_name", "anti")
         concurrently(
-            draft.spark, lambda: draft.append(RAW, taken), lambda: extend_models(draft, taken)
+            draft.spark,
+            lambda: draft.append(RAW, taken),
+            lambda: draft.append(LOADED_FILES, taken_files),
+            lambda: extend_models(draft, taken),
         )
 
 
+def _not_in(draft: Draft, table: Table, files: DataFrame) -> DataFrame:
+    return files.join(draft.read(table), "file_name", "anti") if draft.has(table) else files
+
+
 def _refusals(records: DataFrame, rules: TripRules) -> DataFrame:
     """One row per file that cannot be loaded, or that holds text that cannot be cleaned."""
     file = ("file_name", "source_month")

@@ -18,7 +18,7 @@ from spokehouse.schemas import FAULT
 # Spark's folder name for a partition value that is null or empty.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 # The key under which the folders of a table without partitions are listed.
-_WHOLE_TABLE = "*"
+WHOLE_TABLE = "*"
 # A row group is the least that a task can read. At the default 128 MB, a month of three million
 # trips would be cleaned and aggregated by a single task.
 _WRITE_OPTIONS = {"parquet.block.size": 16 << 20}
@@ -34,14 +34,25 @@ class ParquetFolders:
     folders: Mapping[str, list[str]]
 
     def read(self, spark: SparkSession) -> DataFrame:
+        return self._scan(spark, self.schema)
+
+    def files(self, spark: SparkSession) -> DataFrame:
+        """The `file_path` and `file_size` of each file that has rows, with its partition value."""
+        wanted = StructType([field for field in self.schema if field.name == self.partition_by])
+        described = wanted.add("file_path", "string").add("file_size", "long")
+        return self._scan(spark, described, "_metadata.file_path", "_metadata.file_size").distinct()
+
+    def _scan(self, spark: SparkSession, schema: StructType, *metadata: str) -> DataFrame:
         paths = [f"{self.path}/{name}" for names in self.folders.values() for name in names]
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
             return spark.range(0).select(*nulls)
         rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
+        if metadata:
+            rows = rows.select("*", *metadata)
         if "" in self.folders:
             rows = rows.fillna({self.partition_by: ""})
-        return rows.to(self.schema)
+        return rows.to(schema)
 
     def only(self, partitions: Collection[str]) -> ParquetFolders:
         kept = {value: names for value, names in self.folders.items() if value in partitions}
@@ -78,7 +89,7 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> Stage
     schema = StructType([field for field in with_fault if field.name != FAULT])
     if partition_by is None:
         rows.write.options(**_WRITE_OPTIONS).parquet(f"{path}/{write}")
-        sound, faulty = {_WHOLE_TABLE: [write]}, {}
+        sound, faulty = {WHOLE_TABLE: [write]}, {}
     else:
         is_faulty = F.col(FAULT).isNotNull() if FAULT in rows.columns else F.lit(False)
         value = F.coalesce(partition_by, F.raise_error(f"{partition_by} must not be null"))

@@ -115,11 +115,14 @@ class Snapshot:
         """The folders of each partition that has rows; none if the table is absent."""
         return dict(self._tables[table.name].folders) if self.has(table) else {}
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or some partitions of it. The files of the others are not even listed."""
+    def stored(self, table: Table) -> ParquetFolders:
         if not self.has(table):
             raise MissingTableError(f"table {table.name} has not been built yet")
-        stored = self._tables[table.name]
+        return self._tables[table.name]
+
+    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some partitions of it. The files of the others are not even listed."""
+        stored = self.stored(table)
         return (stored if partitions is None else stored.only(partitions)).read(self.spark)
 
 

@@ -19,6 +19,7 @@ class Table:
 
 
 RAW = Table("trips_raw", "source_month")
+LOADED_FILES = Table("loaded_files", "source_month")
 TRIPS = Table("trips", "source_month")
 DAILY_SUBTOTALS = Table("daily_subtotals", "source_month")
 STATION_MONTHLY = Table("station_activity_monthly", "source_month")

@@ -14,7 +14,7 @@ from spokehouse.errors import (
 from spokehouse.functions.months import month_range
 from spokehouse.plans import loading
 from spokehouse.plans.backfill import backfill
-from spokehouse.plans.loading import MonthOutcome
+from spokehouse.plans.loading import MonthLoad, MonthOutcome
 from spokehouse.queries.recovery import stop_at
 from spokehouse.runtime import literal_rows
 from spokehouse.sources import deliveries
@@ -39,22 +39,23 @@ def rides(warehouse):
     return [ride_id for _, ride_id in sorted(rows)]
 
 
-@pytest.mark.parametrize("inline_bytes", [1 << 20, 0], ids=["in_rows", "streamed"])
-def test_a_month_is_loaded_from_all_its_finished_archives(spark, stored, tmp_path, inline_bytes):
+def test_a_month_is_loaded_from_all_its_finished_archives(spark, stored, tmp_path):
     files = {
         **NEW_ARCHIVES,
         "202412-b c+5%.zip": zipped("Member Casual,Ride ID\ncasual,other\n"),
         "202412-c.zip.part": b"unfinished",
     }
     folder = write_files(tmp_path / "in", files)
-    archives = deliveries.archives_in_folder(spark, folder, ["202412"], inline_bytes)
+    archives = deliveries.archives_in_folder(spark, folder, ["202412"])
     for _ in range(2):
         loading.load_month(stored, archives, "202412")
         assert rides(stored) == ["old", "new", "other", "old"]
 
 
-def test_a_header_alone_empties_the_month(spark, stored):
-    loading.load_month(stored, archives_frame(spark, {"202412-a.zip": zipped("ride_id")}), "202412")
+def test_a_header_alone_empties_the_month_and_the_load_says_so(spark, stored):
+    archives = archives_frame(spark, {"202412-a.zip": zipped("ride_id")})
+    load = loading.load_month(stored, archives, "202412")
+    assert load == MonthLoad("202412", "loaded", 1, rows_replaced=1, rows_stored=0, reason=None)
     assert rides(stored) == ["old", "old"]
 
 
@@ -84,8 +85,7 @@ def test_rows_are_aligned_by_name(spark, stored):
         loading.replace_raw_month(stored, "202411", rows.toDF("bike_no", "ride_id"))
 
 
-@pytest.mark.parametrize("inline_bytes", [1 << 20, 0], ids=["in_rows", "streamed"])
-def test_a_faulty_csv_refuses_only_its_own_month(spark, stored, tmp_path, inline_bytes):
+def test_a_faulty_csv_refuses_only_its_own_month(spark, stored, tmp_path):
     sound = b"ride_id\nnew\n"
     files = {
         "202411-a.csv": sound,
@@ -98,7 +98,7 @@ def test_a_faulty_csv_refuses_only_its_own_month(spark, stored, tmp_path, inline
         "202411-notes.txt": b"no,csv",
     }
     folder = write_files(tmp_path / "in", files)
-    delivered = deliveries.csv_files_in_folder(spark, folder, inline_bytes)
+    delivered = deliveries.csv_files_in_folder(spark, folder)
     assert loading.load_csv_files(stored, delivered) == [
         MonthOutcome(None, "refused", files=1, faulty_files=0),
         MonthOutcome("202411", "replaced", files=2, faulty_files=0),
@@ -161,3 +161,37 @@ def test_a_resumed_backfill_skips_what_is_still_loaded(spark, stored):
     assert published_by_backfill(with_late_file) == ["202412", "202501"]
     assert published_by_backfill(with_late_file) == MONTHS
     assert rides(stored) == ["new", "late", "new", "new"]
+
+
+def test_a_corrected_archive_changes_its_month_even_at_the_same_name_and_time(spark):
+    corrected = {**NEW_ARCHIVES, "202412-a.zip": zipped(csv_text([{"ride_id": "corrected"}]))}
+    old = loading.fingerprints(archives_frame(spark, NEW_ARCHIVES))
+    new = loading.fingerprints(archives_frame(spark, corrected))
+    assert [month for month in MONTHS if old[month] != new[month]] == ["202412"]
+
+
+def test_the_first_month_that_loads_can_define_the_columns(spark, warehouse):
+    files = {
+        "202401-a.zip": zipped("Bike No,bike_no\n1,2\n"),
+        "202402-a.zip": zipped("Bike No,Fields\n007,x\n"),
+        "202402-b.zip": zipped("fields\ny\n"),
+        "202403-a.zip": zipped("ride_id\nr\n"),
+        "202404-a.zip": zipped('fields,bike_no\n"",8\n'),
+    }
+    months = month_range("202401", "202405")
+    loads = loading.load_months(warehouse, archives_frame(spark, files), months, True)
+    assert [(load.rows_stored, load.reason) for load in loads] == [
+        (0, "202401-a.zip: doubled_column"),
+        (2, None),
+        (0, "202403-a.zip: unknown_column"),
+        (1, None),
+    ]
+    assert warehouse.read(RAW).columns == ["source_month", "bike_no", "fields"]
+    expected = [("202402", "007", "x"), ("202402", None, "y"), ("202404", "8", "")]
+    assert_rows(warehouse.read(RAW), expected)
+
+
+def test_a_backfill_can_take_its_columns_from_the_first_header(spark, warehouse):
+    archives = archives_frame(spark, {f"{month}-a.zip": zipped("dock\n1\n") for month in MONTHS})
+    backfill(warehouse, archives, "202411", "202501", columns_from_header=True)
+    assert_rows(warehouse.read(RAW), [(month, "1") for month in MONTHS])
