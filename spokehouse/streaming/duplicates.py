@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spokehouse.functions.measures import total
-from spokehouse.operators.cleaning import valid_trips
+from spokehouse.operators.joins import Lookup
 from spokehouse.runtime import cached, session_settings
 from spokehouse.streaming.sink import publish_stream
+from spokehouse.streaming.trips import arriving_trips
 from spokehouse.warehouse import Draft, Table, Warehouse
 
 DUPLICATE_ALERTS = Table("duplicate_ride_alerts")
@@ -31,7 +32,7 @@ def stream_duplicate_alerts(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append an alert, numbered by `occurrence`, for each trip whose ride id was seen before."""
-    ids = valid_trips(raw).where(F.col("ride_id").isNotNull())
+    ids = arriving_trips(raw, warehouse).where(F.col("ride_id").isNotNull())
     repeated = ids.groupBy("ride_id").agg(F.count("*").alias("seen")).where(F.col("seen") > 1)
     with session_settings(raw.sparkSession, _STATE_ON_DISK):
         return publish_stream(repeated, warehouse, "duplicates", _raise_alerts, every, "update")
@@ -43,11 +44,16 @@ def _raise_alerts(draft: Draft, repeated: DataFrame) -> None:
 
 
 def _with_alerted(draft: Draft, repeated: DataFrame) -> DataFrame:
-    """Add the last occurrence of each id that needs no new alert: 1 if it has had none yet."""
+    """Add the last occurrence of each id that needs no new alert: 1 if it has had none yet.
+
+    Past alerts are cut down to the ids in this arrival before they are aggregated.
+    """
     if not draft.has(DUPLICATE_ALERTS):
         return repeated.withColumn("alerted", F.lit(1))
-    past = draft.read(DUPLICATE_ALERTS).groupBy("ride_id").agg(F.max("occurrence").alias("alerted"))
-    return past.join(repeated, "ride_id", "right").fillna({"alerted": 1})
+    changed = Lookup(repeated)
+    past = changed.narrow(draft.read(DUPLICATE_ALERTS), ["ride_id"])
+    last = past.groupBy("ride_id").agg(F.max("occurrence").alias("alerted"))
+    return changed.table.join(last, "ride_id", "left").fillna({"alerted": 1})
 
 
 def _each_occurrence(owed: DataFrame) -> DataFrame:

@@ -2,25 +2,33 @@
 
 Spark's state store holds one exact subtotal per date or station, and emits those that an arrival
 changes. Means and percentages are worked out from the subtotals each time, so they are rounded
-only once. A mart has one owner: either one of these streams or the batch refresh.
+only once.
+
+That state knows only the trips that came through the stream. So a stream refuses to start, or to go
+on, once a batch refresh has built its mart. `trips.stream_trips` can add rows to such a warehouse.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.errors import MartOwnerError
 from spokehouse.operators import marts
-from spokehouse.operators.cleaning import valid_trips
 from spokehouse.runtime import cached
 from spokehouse.streaming.sink import publish_stream
-from spokehouse.warehouse import Draft, Table, Warehouse
-from spokehouse.warehouse.tables import DAILY_MART, STATION_MART
+from spokehouse.streaming.trips import arriving_trips
+from spokehouse.warehouse import Draft, Snapshot, Table, Warehouse
+from spokehouse.warehouse.tables import DAILY_MART, DAILY_SUBTOTALS, STATION_MART, STATION_MONTHLY
+
+# The table that a batch refresh keeps beside each mart, and a stream does not.
+_BATCH_SUBTOTALS = {DAILY_MART: DAILY_SUBTOTALS, STATION_MART: STATION_MONTHLY}
 
 
 def stream_daily_mart(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each date that an arrival has trips on, however old the date is."""
-    subtotals = marts.daily_subtotals(valid_trips(raw))
+    _require_not_batch_built(warehouse.snapshot(), DAILY_MART)
+    subtotals = marts.daily_subtotals(arriving_trips(raw, warehouse))
     return publish_stream(subtotals, warehouse, "daily_mart", _upsert_dates, every, "update")
 
 
@@ -28,7 +36,8 @@ def stream_station_mart(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Republish the station mart after each arrival, with fresh percentages for all stations."""
-    subtotals = marts.station_subtotals(valid_trips(raw))
+    _require_not_batch_built(warehouse.snapshot(), STATION_MART)
+    subtotals = marts.station_subtotals(arriving_trips(raw, warehouse))
     return publish_stream(subtotals, warehouse, "station_mart", _upsert_stations, every, "update")
 
 
@@ -44,7 +53,13 @@ def _upsert_stations(draft: Draft, subtotals: DataFrame) -> None:
 
 
 def _upserted(draft: Draft, table: Table, key: str, changed: DataFrame) -> DataFrame:
+    _require_not_batch_built(draft, table)
     if not draft.has(table):
         return changed
     stored = draft.read(table).select(*changed.columns)
     return marts.replace_keys(stored, changed.select(key), changed)
+
+
+def _require_not_batch_built(snapshot: Snapshot, mart: Table) -> None:
+    if snapshot.has(_BATCH_SUBTOTALS[mart]):
+        raise MartOwnerError(f"batch refreshes build {mart.name}; a stream would undercount it")

@@ -2,64 +2,94 @@
 
 Without a watermark, windows in the state store would never close, and the state would be a second
 copy of the table. So each arrival is aggregated alone and merged into the stored table, of which
-only the months that it can affect are rewritten.
+only the days that it changes are rewritten.
 """
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.functions.months import month_of
-from spokehouse.operators import flows
-from spokehouse.operators.cleaning import valid_trips
+from spokehouse.operators import flows, marts
 from spokehouse.runtime import cached
 from spokehouse.streaming.sink import publish_stream
+from spokehouse.streaming.trips import arriving_trips
 from spokehouse.warehouse import Draft, Table, Warehouse
 
-# An hour is filed under its calendar month, and a spell under the month of its last start.
-STATION_HOURS = Table("station_hours", "month")
-BUSY_SPELLS = Table("station_busy_spells", "month")
+# An hour is filed under its date, and a spell under the date of its last start.
+STATION_HOURS = Table("station_hours", "day")
+BUSY_SPELLS = Table("station_busy_spells", "day")
+
+# The note that holds the most midnights that any stored spell has crossed.
+_LONGEST_SPELL = "longest_spell_days"
 
 
 def stream_station_hours(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the starts and ends per station and clock hour."""
-    visits = flows.station_visits(valid_trips(raw)).select("station_name", "at", "is_start")
-    return publish_stream(visits, warehouse, "station_hours", _add_hours, every)
+    visits = flows.station_visits(arriving_trips(raw, warehouse))
+    needed = visits.select("station_name", "at", "is_start")
+    return publish_stream(needed, warehouse, "station_hours", _add_hours, every)
 
 
 def stream_busy_spells(
     raw: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each station's spells of demand. A late trip that bridges two spells makes them one."""
-    starts = valid_trips(raw).select("start_station_name", "started_at")
+    starts = arriving_trips(raw, warehouse).select("start_station_name", "started_at")
     return publish_stream(starts, warehouse, "busy_spells", _add_spells, every)
 
 
 def _add_hours(draft: Draft, visits: DataFrame) -> None:
-    with cached(flows.hourly_flow(visits).withColumn("month", month_of("hour_start"))) as arrived:
-        months = [row.month for row in arrived.select("month").distinct().collect()]
-        hours = (
-            _with_stored(draft, STATION_HOURS, months, arrived)
-            .groupBy("station_name", "hour_start", "month")
-            .agg(F.sum("trip_starts").alias("trip_starts"), F.sum("trip_ends").alias("trip_ends"))
-        )
-        draft.replace(STATION_HOURS, hours.hint("rebalance", "month"), months)
+    with cached(flows.hourly_flow(visits).withColumn("day", _day_of("hour_start"))) as arrived:
+        hours, days = arrived, _distinct(arrived, "day")
+        if draft.has(STATION_HOURS):
+            sums = [F.sum(name).alias(name) for name in ("trip_starts", "trip_ends")]
+            both = draft.read(STATION_HOURS, days).unionByName(arrived)
+            hours = both.groupBy("station_name", "hour_start", "day").agg(*sums)
+        draft.replace(STATION_HOURS, hours.hint("rebalance", "day"), days)
 
 
 def _add_spells(draft: Draft, starts: DataFrame) -> None:
-    """Merge new starts into the spells that end at most one gap before the earliest of them."""
-    with cached(flows.spell_fragments(starts)) as arrived:
-        reach = F.min("first_started_at") - F.make_dt_interval(secs=F.lit(flows.SPELL_GAP_SECONDS))
-        since = arrived.agg(month_of(reach)).first()[0]
-        months = [month for month in draft.folders(BUSY_SPELLS) if since and month >= since]
-        spells = flows.merge_spells(_with_stored(draft, BUSY_SPELLS, months, arrived))
-        filed = spells.withColumn("month", month_of("last_started_at"))
-        draft.replace(BUSY_SPELLS, filed.hint("rebalance", "month"), months)
-
-
-def _with_stored(draft: Draft, table: Table, months: list[str], arrived: DataFrame) -> DataFrame:
-    if not draft.has(table):
-        return arrived
-    return draft.read(table, months).select(*arrived.columns).unionByName(arrived)
+    """Merge new starts with the stored spells that they may touch, and leave all others alone."""
+    key, longest = ["start_station_name", "first_started_at"], draft.notes.get(_LONGEST_SPELL, 0)
+    with (
+        cached(flows.spell_fragments(starts)) as arrived,
+        cached(_spells_near(draft, arrived, longest)) as near,
+        cached(flows.merge_spells(near.drop("day").unionByName(arrived))) as merged,
+    ):
+        spells, days = merged.withColumn("day", _day_of("last_started_at")), _distinct(near, "day")
+        if days:
+            spells = marts.replace_keys(draft.read(BUSY_SPELLS, days), near.select(key), spells)
+        draft.replace(BUSY_SPELLS, spells.hint("rebalance", "day"), days)
+        span = merged.agg(F.max(F.datediff("last_started_at", "first_started_at"))).first()[0]
+        draft.notes[_LONGEST_SPELL] = max(longest, span or 0)
+
+
+def _spells_near(draft: Draft, arrived: DataFrame, longest: int) -> DataFrame:
+    """The stored spells that share a station and a date with a new start, give or take the gap."""
+    if not draft.has(BUSY_SPELLS):
+        return arrived.limit(0).withColumn("day", _day_of("last_started_at"))
+
+    def with_dates(spells: DataFrame, margin_seconds: int) -> DataFrame:
+        margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+        first, last = F.col("first_started_at") - margin, F.col("last_started_at") + margin
+        dates = F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))
+        return spells.withColumn("date", F.explode(dates))
+
+    reached = with_dates(arrived, flows.SPELL_GAP_SECONDS)
+    dates = _distinct(reached, F.date_from_unix_date("date"))
+    filed_under = {str(date + timedelta(later)) for date in dates for later in range(longest + 1)}
+    stored = with_dates(draft.read(BUSY_SPELLS, filed_under), 0)
+    return stored.join(reached, ["start_station_name", "date"], "semi").drop("date").distinct()
+
+
+def _day_of(time: str) -> Column:
+    return F.col(time).cast("date").cast("string")
+
+
+def _distinct(rows: DataFrame, day: Column | str) -> set:
+    """The calendar bounds how many there can be."""
+    return {value for (value,) in rows.select(day).distinct().collect()}

@@ -3,13 +3,16 @@
 import os
 import random
 import time
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokehouse.errors import MartOwnerError
+from spokehouse.operators.cleaning import TripRules
+from spokehouse.plans import refresh
 from spokehouse.plans.checks import run_checks
 from spokehouse.queries.stations import STATION_BUSY_SPELLS_SQL, STATION_HOURLY_FLOW_SQL
 from spokehouse.queries.trips import CLEAN_TRIPS_SQL, STATION_ACTIVITY_SQL, TRIPS_DAILY_SQL
@@ -25,6 +28,7 @@ from tests.builders import (
     csv_text,
     monthly_zips,
     of_month,
+    raw_frame,
     table,
     trip,
     write_files,
@@ -84,7 +88,7 @@ def test_shuffled_arrivals_with_a_crash(job, deliver, deliver_and_crash, warehou
     deliver(job, rows[-20:])
     deliver(job, [])
     stored, sql = JOBS[job]
-    assert_matches_sql(warehouse.read(stored).drop("month"), odd_dir, sql)
+    assert_matches_sql(warehouse.read(stored).drop("day"), odd_dir, sql)
 
 
 def test_each_repeat_of_an_id_raises_one_alert(deliver, deliver_and_crash, warehouse):
@@ -106,10 +110,47 @@ def test_a_late_trip_joins_two_spells_across_a_month_end(deliver, warehouse):
 
     deliver(stations.stream_busy_spells, [trip("2024-08-01 00:00:00", start_station_name="A")])
     first, second, third = map(datetime.fromisoformat, starts)
-    spells = warehouse.read(stations.BUSY_SPELLS).drop("month")
+    spells = warehouse.read(stations.BUSY_SPELLS).drop("day")
     assert_rows(spells, [("A", first, second, 3), ("A", third, third, 1)])
 
 
+@pytest.mark.parametrize("job", [stations.stream_station_hours, stations.stream_busy_spells])
+def test_a_very_late_trip_rewrites_only_its_own_day(job, deliver, warehouse):
+    days = ["2024-07-01", "2024-07-02", "2024-07-20", "2025-03-01"]
+    rows = [trip(f"{day} 08:00:00", start_station_name=name) for day in days for name in "AB"]
+    deliver(job, rows)
+    before = warehouse.snapshot().folders(JOBS[job][0])
+    deliver(job, [trip("2024-07-01 08:05:00", start_station_name="A")])
+    after = warehouse.snapshot().folders(JOBS[job][0])
+    assert [day for day in days if before[day] != after[day]] == ["2024-07-01"]
+    assert warehouse.read(JOBS[job][0]).count() == 8
+
+
+def test_a_late_trip_finds_a_spell_that_ends_days_later(deliver, warehouse):
+    starts = [datetime(2024, 7, 1) + timedelta(minutes=15 * step) for step in range(400)]
+    deliver(stations.stream_busy_spells, [trip(str(at), start_station_name="A") for at in starts])
+    deliver(stations.stream_busy_spells, [trip("2024-06-30 23:45:00", start_station_name="A")])
+    spell = ("A", datetime(2024, 6, 30, 23, 45), starts[-1], 401)
+    assert_rows(warehouse.read(stations.BUSY_SPELLS).drop("day"), [spell])
+
+
+@pytest.mark.parametrize("job", [marts.stream_daily_mart, marts.stream_station_mart])
+def test_a_stream_refuses_a_mart_that_a_batch_job_built(spark, job, deliver, warehouse):
+    refresh.bootstrap(warehouse, raw_frame(spark, [trip(start_station_name="A")] * 50))
+    with pytest.raises(MartOwnerError):
+        deliver(job, [trip(start_station_name="A")])
+    assert warehouse.read(JOBS[job][0]).first()[1] == 50
+
+
+def test_streams_clean_by_the_stored_rules(spark, deliver, warehouse):
+    rules = TripRules(time_formats=("M/d/yyyy H:mm",))
+    refresh.full_refresh(warehouse, raw_frame(spark, []), rules)
+    spelled = trip(started_at="7/1/2024 9:05", ended_at="7/1/2024 9:15", start_station_name="A")
+    deliver(stations.stream_station_hours, [spelled])
+    hours = warehouse.read(stations.STATION_HOURS).drop("day")
+    assert_rows(hours, [("A", datetime(2024, 7, 1, 9), 1, 0)])
+
+
 def test_malformed_text_stops_the_trips_stream_and_publishes_nothing(deliver, warehouse):
     deliver(trips.stream_trips, [trip()])
     with pytest.raises(StreamingQueryException, match="malformed started_at"):
