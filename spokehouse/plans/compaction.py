@@ -1,17 +1,39 @@
 """Merging the many small writes that a stream leaves behind."""
 
-from spokehouse.warehouse import Table, Warehouse
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spokehouse.warehouse import Snapshot, Table, Warehouse
+from spokehouse.warehouse.parquet import WHOLE_TABLE
 
-def compact(warehouse: Warehouse, table: Table, min_writes: int = 2) -> list[str]:
-    """Rewrite the partitions that consist of `min_writes` writes or more, and return them.
+MIN_MEAN_FILE_BYTES = 16 << 20
+_TARGET_FILE_BYTES = 256 << 20
 
-    The rows stay the same. Adaptive execution sizes the new files, and splits large partitions.
+
+def compact(warehouse: Warehouse, table: Table) -> list[str]:
+    """Rewrite the partitions that have several files of under 16 MiB on average, and return them.
+
+    The rows stay the same, and so do the files of all other partitions.
     """
     with warehouse.draft() as draft:
-        writes = draft.folders(table)
-        scattered = [value for value, folders in writes.items() if len(folders) >= min_writes]
-        if scattered:
-            keys = [table.partition_by] if table.partition_by else []
-            draft.replace(table, draft.read(table, scattered).hint("rebalance", *keys), scattered)
-    return scattered
+        new_files = {
+            value: max(size // _TARGET_FILE_BYTES, 1)
+            for value, files, size in file_sizes(draft, table).collect()
+            if files > 1 and size < files * MIN_MEAN_FILE_BYTES
+        }
+        if new_files:
+            rows = draft.read(table, new_files)
+            value = F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
+            counts = F.map_from_arrays(F.lit(list(new_files)), F.lit(list(new_files.values())))
+            file_number = F.pmod(F.xxhash64(*rows.columns), counts[value])
+            draft.replace(table, rows.repartition(value, file_number), new_files)
+    return sorted(new_files)
+
+
+def file_sizes(snapshot: Snapshot, table: Table) -> DataFrame:
+    """The number of data `files` in each `partition` of a table, and their total `bytes`."""
+    value = F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
+    files = snapshot.stored(table).files(snapshot.spark)
+    return files.groupBy(value.alias("partition")).agg(
+        F.count("*").alias("files"), F.sum("file_size").alias("bytes")
+    )

@@ -50,14 +50,14 @@ def full_refresh(
     with warehouse.draft() as draft:
         if rules is not None:
             draft.notes[_TRIP_RULES] = asdict(rules)
-        _rebuild_models(draft, draft.read(RAW) if raw is None else raw)
+        rebuild_models(draft, draft.read(RAW) if raw is None else raw)
 
 
 def bootstrap(warehouse: Warehouse, raw: DataFrame) -> None:
     """Store raw rows that were landed elsewhere, and build all models from them, as one change."""
     with warehouse.draft() as draft:
         concurrently(
-            warehouse.spark, lambda: draft.overwrite(RAW, raw), lambda: _rebuild_models(draft, raw)
+            warehouse.spark, lambda: draft.overwrite(RAW, raw), lambda: rebuild_models(draft, raw)
         )
 
 
@@ -96,9 +96,19 @@ def stage_trips(warehouse: Warehouse, audited: DataFrame, table: Table = TRIPS)
     return staged.sound
 
 
+def rebuild_models(draft: Draft, raw: DataFrame) -> None:
+    """Make all four models anew from `raw`, whatever their schemas were."""
+    draft.overwrite(TRIPS, _cleaned(draft, raw))
+    update_aggregates(draft, in_full=True)
+
+
 def replace_trips(draft: Draft, raw: DataFrame, months: Collection[str] | None) -> None:
     """Replace the trips of some batches (`None`: all) with the cleaned `raw` rows of those."""
-    cleaned = _cleaned(draft, raw)
+    store_trips(draft, _cleaned(draft, raw), months)
+
+
+def store_trips(draft: Draft, cleaned: ParquetFolders, months: Collection[str] | None) -> None:
+    """Like `replace_trips`, for trips that have already been cleaned and staged."""
     _mark_stale(draft, [*draft.folders(TRIPS), *cleaned.folders] if months is None else months)
     draft.replace(TRIPS, cleaned, months)
 
@@ -207,8 +217,3 @@ def _update_marts(
             lambda: update_daily_mart(draft, days, months),
             lambda: update_station_mart(draft, stations, months),
         )
-
-
-def _rebuild_models(draft: Draft, raw: DataFrame) -> None:
-    draft.overwrite(TRIPS, _cleaned(draft, raw))
-    update_aggregates(draft, in_full=True)

@@ -22,12 +22,13 @@ _COLUMNS = ", ".join(TRIP_COLUMNS)
 _HAS_MALFORMED_COORDINATE_SQL = " OR ".join(
     f"{name} <> '' AND {coordinate_sql(name)} IS NULL" for name in COORDINATE_COLUMNS
 )
+CANNOT_BE_CLEANED_SQL = f"""(
+    {HAS_MALFORMED_TIME_SQL} OR {IS_TRIP_SQL} AND ({_HAS_MALFORMED_COORDINATE_SQL}))"""
 _VALID_RUNS_SQL = f"""(
     SELECT * FROM month_runs WHERE regexp_full_match(source_month, '{MONTH_PATTERN}'))"""
 _ACCEPTED_RUNS_SQL = f"""(
     SELECT * FROM {_VALID_RUNS_SQL} WHERE run_id NOT IN (
-        SELECT run_id FROM trip_reloads
-        WHERE {HAS_MALFORMED_TIME_SQL} OR {IS_TRIP_SQL} AND ({_HAS_MALFORMED_COORDINATE_SQL})))"""
+        SELECT run_id FROM trip_reloads WHERE {CANNOT_BE_CLEANED_SQL}))"""
 
 
 def _raw_after_sql(runs: str) -> str:
@@ -109,7 +110,7 @@ TOUCHED_DATES_SQL = f"""
 
 def replace_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the re-delivered months to the raw table, and return the whole stored table."""
-    return _maintained(spark, data_dir, reruns.replace_raw).read(RAW)
+    return maintained_warehouse(spark, data_dir, reruns.replace_raw).read(RAW)
 
 
 RELOADED_RAW_SQL = f"SELECT * FROM {_raw_after_sql(_VALID_RUNS_SQL)}"
@@ -117,7 +118,7 @@ RELOADED_RAW_SQL = f"SELECT * FROM {_raw_after_sql(_VALID_RUNS_SQL)}"
 
 def incremental_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and replace one batch per run, and return the whole stored trips table."""
-    return _maintained(spark, data_dir, refresh.replace_trips).read(TRIPS)
+    return maintained_warehouse(spark, data_dir, refresh.replace_trips).read(TRIPS)
 
 
 RELOADED_TRIPS_SQL = f"SELECT * FROM {_RELOADED_TRIPS_SQL}"
@@ -125,7 +126,7 @@ RELOADED_TRIPS_SQL = f"SELECT * FROM {_RELOADED_TRIPS_SQL}"
 
 def incremental_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the dates that each run touches, and return the whole stored daily mart."""
-    return _maintained(spark, data_dir, reruns.replace_trips_and_dates).read(DAILY_MART)
+    return maintained_warehouse(spark, data_dir, reruns.replace_trips_and_dates).read(DAILY_MART)
 
 
 RELOADED_DAILY_MART_SQL = trips.daily_mart_sql(_RELOADED_TRIPS_SQL)
@@ -147,7 +148,7 @@ RELOADED_STATION_MONTHLY_SQL = trips.station_monthly_sql(_RELOADED_TRIPS_SQL)
 
 def monthly_run_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, build and check each triggered run, and report its outcome and the state it leaves."""
-    outcomes = reruns.run_sequence(built_warehouse(spark, data_dir), _queue(spark, data_dir))
+    outcomes = reruns.run_sequence(built_warehouse(spark, data_dir), queued_runs(spark, data_dir))
     return literal_rows(
         spark,
         map(astuple, outcomes),
@@ -160,14 +161,14 @@ def _run_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     return dataset.month_runs(spark, data_dir), dataset.trip_reloads(spark, data_dir)
 
 
-def _queue(spark: SparkSession, data_dir: str) -> Iterator[reruns.Run]:
+def queued_runs(spark: SparkSession, data_dir: str) -> Iterator[reruns.Run]:
     return reruns.queued_runs(*_run_tables(spark, data_dir))
 
 
-def _maintained(spark: SparkSession, data_dir: str, change: reruns.Change) -> Warehouse:
+def maintained_warehouse(spark: SparkSession, data_dir: str, change: reruns.Change) -> Warehouse:
     """A warehouse to which `change` was applied for the whole raw table, then for each run."""
     warehouse = Warehouse.scratch(spark)
     with warehouse.draft() as draft:
         change(draft, dataset.raw_trips(spark, data_dir), None)
-    reruns.apply_runs(warehouse, _queue(spark, data_dir), change)
+    reruns.apply_runs(warehouse, queued_runs(spark, data_dir), change)
     return warehouse

@@ -1,11 +1,12 @@
 """The jobs that read delivered files, against a brute-force reading of the same files."""
 
 from collections import Counter
+from datetime import UTC
 
 import pytest
 
 from spokehouse.functions.months import month_range
-from spokehouse.queries import builds, files, recovery, reloads, trips
+from spokehouse.queries import builds, files, recovery, reloads, trips, upkeep
 from spokehouse.schemas import TRIP_COLUMNS
 from tests import brute_force
 from tests.builders import EDGE_CASES, of_month, trip, write_dataset
@@ -67,6 +68,45 @@ def test_load_month(spark, data_dir, year):
     assert_rows(files.load_month(spark, data_dir), expected)
 
 
+def test_load_feed_columns(spark, data_dir, empty_dir):
+    delivered = sorted(brute_force.archives(data_dir), key=lambda file: file.name)
+    months = sorted({file.month for file in delivered} - {None}, key=lambda m: (m != "202402", m))
+    columns, expected = None, []
+    for month in months:
+        own = [file for file in delivered if file.month == month]
+        names = columns or own[0].columns
+        usable = set(names) - {"", "source_month"}
+        if all(f.status == "ok" and len(usable & set(f.columns)) == len(f.columns) for f in own):
+            columns = names
+            rows = [dict(zip(f.columns, each, strict=True)) for f in own for each in f.records]
+            for position, name in enumerate(names if rows else (), 1):
+                values = [row.get(name) for row in rows]
+                counts = len(values), values.count(None), len(set(values) - {None})
+                expected.append((month, name, position, *counts))
+    assert_rows(files.load_feed_columns(spark, data_dir), expected)
+    assert files.load_feed_columns(spark, empty_dir).isEmpty()
+
+
+def test_archive_catch_up(spark, data_dir):
+    listing = brute_force.read_table(data_dir, "trip_archives")
+    arrived = {row["file_name"]: row["modified_at"].replace(tzinfo=UTC) for row in listing}
+    delivered = [file for file in brute_force.archives(data_dir) if file.month]
+    loaded, stored, expected = {}, Counter(), []
+    for number, moment in enumerate(upkeep.CATCH_UP_TIMES, 1):
+        seen = [file for file in delivered if not moment or arrived[file.name] < moment]
+        for month in {file.month for file in seen}:
+            own = [file for file in seen if file.month == month]
+            if not all(file.is_sound for file in own):
+                expected.append((number, month, "refused", len(own), 0, stored[month]))
+            elif loaded.get(month) != len(own):
+                rows = sum(len(file.records) for file in own)
+                expected.append((number, month, "loaded", len(own), stored[month], rows))
+                loaded[month], stored[month] = len(own), rows
+    result = upkeep.archive_catch_up(spark, data_dir).collect()
+    assert_rows([row[:-2] for row in result], expected)
+    assert all((row.total_trips is None) == (row.failed_checks > 0) for row in result)
+
+
 def test_load_csv_outcomes(spark, data_dir, raw):
     delivered, before = brute_force.csv_files(data_dir), sizes(raw)
     expected = []
