@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.geo import trip_distance_m
 from spokehouse.functions.times import is_weekend
 from spokehouse.operators.cleaning import DEFAULT_RULES
+from spokehouse.operators.joins import Lookup
 from spokehouse.runtime import built_once, scratch_table
 
 # Durations are counted in bins 1% wide, of which there are under 800 from a minute to a day.
@@ -57,23 +58,21 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add `distance_m`, `predicted_seconds` and `log_spread`, the usual deviation of its log.
 
-        A trip's end time plays no part.
+        A trip's end time plays no part. The fallbacks are resolved once for each kind that occurs,
+        so the trips themselves are joined only once.
         """
-        traits = _traits()
-        matched, finest_first = _with_traits(trips), []
+        traits, described = _traits(), _with_traits(trips)
+        matched, finest_first = described.select(*traits).distinct(), []
         for depth in range(len(traits), 0, -1):
             keys, name = list(traits)[:depth], f"usual_{depth}"
             kinds = self._at_depth(depth).select(*keys, F.col("usual").alias(name))
             matched = matched.join(kinds, keys, "left")
             finest_first.append(name)
         overall = self._at_depth(0).select("usual").scalar()
-        matched = matched.withColumn("usual", F.coalesce(*finest_first, overall, F.lit(_PRIOR)))
-        return matched.select(
-            *trips.columns,
-            "distance_m",
-            F.get("usual", 0).alias("predicted_seconds"),
-            F.get("usual", 1).alias("log_spread"),
-        )
+        resolved = matched.withColumn("usual", F.coalesce(*finest_first, overall, F.lit(_PRIOR)))
+        answers = {"predicted_seconds": F.get("usual", 0), "log_spread": F.get("usual", 1)}
+        by_kind = Lookup(resolved.withColumns(answers).select(*traits, *answers))
+        return by_kind.join(described, list(traits), spread_by=["started_at"]).drop(*traits)
 
     def _at_depth(self, depth: int) -> DataFrame:
         return self.kinds.where(F.col("depth") == depth)

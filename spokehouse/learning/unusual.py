@@ -7,8 +7,9 @@ from spokehouse.functions.fences import computed_once
 from spokehouse.functions.geo import distance_m, is_usable_position
 from spokehouse.learning.duration import DurationModel
 from spokehouse.operators.flows import station_visits
+from spokehouse.operators.joins import Lookup
 from spokehouse.operators.proximity import station_locations
-from spokehouse.runtime import concurrently, scratch_table
+from spokehouse.runtime import concurrently
 from spokehouse.schemas import COORDINATE_COLUMNS
 
 # Kinds of trip whose durations hardly vary are still allowed this deviation of the log duration.
@@ -45,7 +46,7 @@ def unusual_trip_scores(
     model, locations = concurrently(
         trips.sparkSession,
         lambda: DurationModel.fit(trips),
-        lambda: scratch_table(station_locations(positions)),
+        lambda: Lookup(station_locations(positions)),
     )
     needed = (*_SHOWN, *COORDINATE_COLUMNS, "distance_m", "predicted_seconds", "log_spread")
     expected = model.predict(trips).select(computed_once(*needed))
@@ -77,13 +78,13 @@ def unusual_trip_scores(
     return measured.withColumns(strains).withColumns(scores).drop("impossible", *strains)
 
 
-def _with_offset(trips: DataFrame, locations: DataFrame, side: str) -> DataFrame:
+def _with_offset(trips: DataFrame, locations: Lookup, side: str) -> DataFrame:
     """Add whether one end's position is usable (null if missing), and how far from its station."""
     position = F.col(f"{side}_lat"), F.col(f"{side}_lng")
-    name, usable = f"{side}_station_name", f"{side}_usable"
+    station, usable = {"station_name": F.col(f"{side}_station_name")}, f"{side}_usable"
     offset = distance_m(*position, F.col("station_lat"), F.col("station_lng"))
     return (
-        trips.withColumn(usable, is_usable_position(*position))
-        .join(locations.withColumnRenamed("station_name", name), name, "left")
+        locations.join(trips, station, "left", spread_by=["started_at"])
+        .withColumn(usable, is_usable_position(*position))
         .select(*trips.columns, usable, F.when(F.col(usable), offset).alias(f"{side}_offset_m"))
     )

@@ -92,8 +92,30 @@ def replace_keys(stored: DataFrame, keys: DataFrame, new_rows: DataFrame) -> Dat
 
 def mart_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
     """One row with the size and date span of both marts; zeros and null dates if they are empty."""
-    both = union_all([daily.select("trip_date", "total_trips"), stations.select("trip_starts")])
-    return both.agg(
+    both = [daily.select("trip_date", "total_trips"), stations.select("trip_starts")]
+    return _summary(union_all(both))
+
+
+def summary_of_trips(trips: DataFrame) -> DataFrame:
+    """The `mart_summary` that marts built on `trips` would have, from one pass over them."""
+    date, station = F.col("started_date"), F.col("start_station_name")
+    counts = trips.groupingSets([[date], [station]], date, station).count()
+    return _summary(
+        counts.select(
+            date.alias("trip_date"),
+            F.when(date.isNotNull(), F.col("count")).alias("total_trips"),
+            F.when(station.isNotNull(), F.col("count")).alias("trip_starts"),
+        )
+    )
+
+
+def latest_days(daily: DataFrame, days: int = 5) -> DataFrame:
+    """The newest rows of the daily mart, newest first."""
+    return daily.orderBy(F.desc("trip_date")).limit(days)
+
+
+def _summary(rows_of_both: DataFrame) -> DataFrame:
+    return rows_of_both.agg(
         F.count("total_trips").alias("mart_trips_daily_rows"),
         total("total_trips").alias("total_trips"),
         F.min("trip_date").alias("first_trip_date"),
@@ -103,11 +125,6 @@ def mart_summary(daily: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def latest_days(daily: DataFrame, days: int = 5) -> DataFrame:
-    """The newest rows of the daily mart, newest first."""
-    return daily.orderBy(F.desc("trip_date")).limit(days)
-
-
 @built_once
 def _daily_sums() -> list[Column]:
     exact = micros_between(F.col("started_at"), F.col("ended_at"))

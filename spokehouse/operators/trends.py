@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spokehouse.functions.geo import trip_distance_m
 from spokehouse.functions.measures import mean_minutes, rider_counts, total
 from spokehouse.functions.times import int_div, iso_weekday
+from spokehouse.runtime import checkpoint
 from spokehouse.schemas import RIDER_TYPES
 
 UNKNOWN_RIDER = "unknown"
@@ -52,6 +53,19 @@ def rider_trend(trips: DataFrame, window: DateWindow = ANALYSIS_WINDOW) -> DataF
     )
 
 
+def trend_and_station_starts(
+    trips: DataFrame, window: DateWindow = ANALYSIS_WINDOW
+) -> tuple[DataFrame, DataFrame]:
+    """The `rider_trend`, and each station's `trip_starts` of all time, from one pass over trips."""
+    by_day, by_station = ["started_date", "member_casual"], ["start_station_name"]
+    both = trips.groupingSets([by_day, by_station], *by_day, *by_station)
+    measures = F.count("*").alias("trips"), mean_minutes().alias("avg_trip_minutes")
+    counts = checkpoint(both.agg(*measures))
+    trend = window.trips_in(counts).withColumnRenamed("member_casual", "rider_type")
+    stations = counts.dropna(subset=by_station).withColumnRenamed("trips", "trip_starts")
+    return trend.drop(*by_station), stations.select(*by_station, "trip_starts")
+
+
 def volume_pivot(trend: DataFrame) -> DataFrame:
     """A rider trend's counts with one column per rider type, 0 where there are no trips."""
     return _pivot(trend, "trips").fillna(0)

@@ -62,19 +62,16 @@ def kpi_overview(snapshot: Snapshot) -> DataFrame:
 
 
 def publish_exploration(
-    warehouse: Warehouse,
-    trips: DataFrame,
-    station_mart: DataFrame,
-    window: trends.DateWindow = trends.ANALYSIS_WINDOW,
+    warehouse: Warehouse, rider_trend: DataFrame, stations: DataFrame
 ) -> dict[int, float | None]:
-    """Store the data of the three rider charts, within `window`, and of the concentration chart.
+    """Store the data of the three charts of a rider trend, and that of the stations' concentration.
 
     Returns the share of all starts held by the busiest 10 and 20 percent of stations.
     """
     trend, curve = concurrently(
         warehouse.spark,
-        lambda: checkpoint(trends.rider_trend(trips, window)),
-        lambda: checkpoint(concentration.concentration_curve(station_mart)),
+        lambda: checkpoint(rider_trend),
+        lambda: checkpoint(concentration.concentration_curve(stations)),
     )
     tables = {chart_table(chart): pivot(trend) for chart, pivot in RIDER_CHARTS.items()}
     tables |= {chart_table("concentration"): curve, TOP_SHARES: concentration.top_shares(curve)}

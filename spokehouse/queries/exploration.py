@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.operators import marts
-from spokehouse.operators.trends import ANALYSIS_WINDOW
+from spokehouse.operators.trends import ANALYSIS_WINDOW, trend_and_station_starts
 from spokehouse.plans import adhoc_sql, reports
 from spokehouse.queries import trends
 from spokehouse.queries.stations import STATION_CONCENTRATION_SQL
@@ -15,8 +14,7 @@ from spokehouse.warehouse import Warehouse
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the charts on volume, rider mix, duration and concentration; return their points."""
     warehouse, trips = Warehouse.scratch(spark), read_trips(spark, data_dir)
-    station_mart = marts.station_mart(marts.station_subtotals(trips))
-    reports.publish_exploration(warehouse, trips, station_mart)
+    reports.publish_exploration(warehouse, *trend_and_station_starts(trips))
     return reports.chart_points(warehouse.snapshot())
 
 

@@ -116,8 +116,7 @@ STATION_ACTIVITY_SQL = f"""
 
 def mart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date span of the daily mart and the station mart, in one row."""
-    trips = read_trips(spark, data_dir)
-    return marts.mart_summary(marts.daily_subtotals(trips), marts.station_subtotals(trips))
+    return marts.summary_of_trips(read_trips(spark, data_dir))
 
 
 MART_SUMMARY_SQL = f"""

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spokehouse.operators.trends import trend_and_station_starts
 from spokehouse.plans import loading
 from spokehouse.queries import audits, files, kpis, predictions, stations, trends, trips
 from spokehouse.runtime import session_settings
@@ -75,6 +76,22 @@ def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, data_dir
     assert max(map(int, sizes)) < 8000
 
 
+def test_the_mart_summary_scans_raw_once(spark, data_dir, plan):
+    assert plan(trips.mart_summary(spark, data_dir)).count("ReadSchema") == 1
+
+
+def test_all_charts_come_from_one_stored_pass(spark, data_dir, plan):
+    for rows in trend_and_station_starts(trips.read_trips(spark, data_dir)):
+        assert "trips_raw" not in plan(rows)
+
+
+def test_trips_are_never_shuffled_by_a_bare_hot_key(spark, data_dir, plan, without_broadcasts):
+    text = plan(predictions.unusual_trip_scores(spark, data_dir))
+    exchanges = re.findall(r"Exchange\nInput .*?: (.*)\nArguments: (.*)", text)
+    keys = [key for columns, key in exchanges if "duration_seconds" in columns]
+    assert keys and all("lane" in key for key in keys)
+
+
 def test_a_filter_on_the_batch_prunes_stored_partitions(spark, warehouse, plan):
     loading.land_raw(warehouse, raw_frame(spark, EDGE_CASES))
     text = plan(warehouse.read(RAW).where("source_month = '202408'"))
