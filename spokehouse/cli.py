@@ -7,20 +7,25 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.errors import LoadError, SpokehouseError
+from spokehouse.errors import LoadError, MalformedTextError, SpokehouseError
 from spokehouse.functions.months import month_range
 from spokehouse.operators import file_checks
-from spokehouse.operators.trends import ANALYSIS_WINDOW, DateWindow
+from spokehouse.operators.cleaning import TripRules
+from spokehouse.operators.trends import ANALYSIS_WINDOW, DateWindow, rider_trend
 from spokehouse.plans import adhoc_sql, analyses, checks, legacy, loading, monthly, refresh, reports
 from spokehouse.plans.backfill import backfill
+from spokehouse.plans.catch_up import catch_up_folder
 from spokehouse.plans.compaction import compact
+from spokehouse.plans.quarantine import outcome_counts, quarantine_build
+from spokehouse.plans.repair import repair_stale_batches
 from spokehouse.sources import deliveries
-from spokehouse.streaming.archives import stream_archives
+from spokehouse.streaming.archives import watch_folder
 from spokehouse.warehouse import Warehouse
 from spokehouse.warehouse.tables import STATION_MART, TRIPS
 
@@ -45,14 +50,37 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _monthly_run(warehouse: Warehouse, options: Namespace) -> None:
     """Load one month, refresh the models, check them and summarize."""
     archives = deliveries.archives_in_folder(warehouse.spark, options.archives, [options.month])
-    _print_report(monthly.run_month(warehouse, archives, options.month, options.full_refresh))
+    rules = _given_rules(warehouse, options)
+    report = monthly.run_month(
+        warehouse, archives, options.month, options.full_refresh, rules=rules
+    )
+    print(report.load)
+    _print_report(report)
+
+
+def _catch_up(warehouse: Warehouse, options: Namespace) -> None:
+    """Reload every month whose archives are new or changed, then refresh, check and summarize."""
+    report = catch_up_folder(warehouse, options.archives)
+    print(*report.loads, sep="\n")
+    _print_report(report.run)
+    for load in report.loads:
+        if load.outcome == "refused":
+            raise LoadError(load.source_month, load.reason)
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> None:
     """Load an inclusive range of months."""
     months = month_range(options.first, options.last)
     archives = deliveries.archives_in_folder(warehouse.spark, options.archives, months)
-    report = backfill(warehouse, archives, options.first, options.last, options.build)
+    report = backfill(
+        warehouse,
+        archives,
+        options.first,
+        options.last,
+        options.build,
+        rules=_given_rules(warehouse, options),
+        columns_from_header=options.columns_from_header,
+    )
     _print(report.rows_per_month)
     if report.checks is not None:
         report.checks.raise_if_failed()
@@ -61,7 +89,7 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> None:
 def _load_month(warehouse: Warehouse, options: Namespace) -> None:
     """Replace one month of the raw table from its archives."""
     archives = deliveries.archives_in_folder(warehouse.spark, options.archives, [options.month])
-    loading.load_month(warehouse, archives, options.month)
+    print(loading.load_month(warehouse, archives, options.month, options.columns_from_header))
 
 
 def _load_csv(warehouse: Warehouse, options: Namespace) -> None:
@@ -75,26 +103,49 @@ def _load_csv(warehouse: Warehouse, options: Namespace) -> None:
 def _inspect(warehouse: Warehouse, options: Namespace) -> None:
     """Count the archives and their records per month and status, without loading any."""
     archives = deliveries.archives_in_folder(warehouse.spark, options.archives)
-    groups = file_checks.archive_inventory(archives).groupBy("source_month", "status")
+    inventory = file_checks.archive_inventory(archives)
+    if options.output:
+        inventory.write.parquet(options.output)
+        inventory = warehouse.spark.read.parquet(options.output)
+    groups = inventory.groupBy("source_month", "status")
     totals = groups.agg(F.count("*").alias("files"), F.sum("records").alias("records"))
     _print(totals.orderBy("source_month", "status"))
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Build the models from the raw table, for one month or in full."""
+    rules = _given_rules(warehouse, options)
     if options.full_refresh:
-        refresh.full_refresh(warehouse)
+        refresh.full_refresh(warehouse, rules=rules)
+    elif rules is not None:
+        raise SpokehouseError("the rules for a valid trip can only change with --full-refresh")
     else:
         refresh.refresh_month(warehouse, options.month)
 
 
+def _repair(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild the batches whose models no longer match the raw table."""
+    repairs = repair_stale_batches(warehouse)
+    print(*repairs, sep="\n")
+    if blocked := [each.source_month for each in repairs if each.status == "blocked"]:
+        raise MalformedTextError(f"the raw rows of {', '.join(blocked)} cannot be cleaned")
+
+
+def _quarantine_build(warehouse: Warehouse, options: Namespace) -> None:
+    """Rebuild the models without malformed rows, missing ids and repeated rides."""
+    results = quarantine_build(warehouse)
+    _print(outcome_counts(warehouse.snapshot()).orderBy("source_month", "outcome"))
+    results.raise_if_failed()
+
+
 def _check(warehouse: Warehouse, options: Namespace) -> None:
     """Run the data checks. Summarize the marts if they pass, else show offending rows."""
     snapshot = warehouse.snapshot()
     report = monthly.check_and_summarize(snapshot)
     for check, rows in checks.offending_rows(snapshot, report.checks).items():
         print(check)
-        _print(rows)
+        folder = f"{check.table}.{check.column}.{check.name}".replace("|", "+")
+        _deliver(rows, options.output and f"{options.output}/{folder}")
     _print_report(report)
 
 
@@ -108,8 +159,8 @@ def _kpis(warehouse: Warehouse, options: Namespace) -> None:
 def _explore(warehouse: Warehouse, options: Namespace) -> None:
     """Publish the data of the four standard charts."""
     models, window = warehouse.snapshot(), DateWindow(options.start, options.end)
-    trips, stations = models.read(TRIPS), models.read(STATION_MART)
-    reports.publish_exploration(warehouse, trips, stations, window)
+    trend = rider_trend(models.read(TRIPS), window)
+    reports.publish_exploration(warehouse, trend, models.read(STATION_MART))
     _print(warehouse.read(reports.TOP_SHARES))
 
 
@@ -128,16 +179,12 @@ def _sql(warehouse: Warehouse, options: Namespace) -> None:
     """Run a SQL statement over the warehouse's tables."""
     views = adhoc_sql.stored_views(warehouse.snapshot())
     result = adhoc_sql.run_sql(warehouse.spark, views, options.statement, dict(options.param))
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _print(result)
+    _deliver(result, options.output)
 
 
 def _watch(warehouse: Warehouse, options: Namespace) -> None:
     """Add newly arrived archives to the raw table and all models."""
-    archives = deliveries.archive_stream(warehouse.spark, options.archives, options.max_bytes)
-    stream_archives(archives, warehouse, options.every).awaitTermination()
+    watch_folder(warehouse, options.archives, options.every, options.max_bytes).awaitTermination()
 
 
 def _compact(warehouse: Warehouse, options: Namespace) -> None:
@@ -152,6 +199,21 @@ def _obsolete(warehouse: Warehouse, options: Namespace) -> None:
         print(folder)
 
 
+def _given_rules(warehouse: Warehouse, options: Namespace) -> TripRules | None:
+    """The warehouse's rules with the changes that the options ask for; `None` if there are none."""
+    asked = {name: vars(options)[name] for name in ("time_formats", "min_seconds", "max_seconds")}
+    changes = {name: value for name, value in asked.items() if value is not None}
+    return replace(refresh.trip_rules(warehouse.snapshot()), **changes) if changes else None
+
+
+def _deliver(rows: DataFrame, folder: str | None) -> None:
+    """Write all rows to a new folder or, without one, print the first."""
+    if folder:
+        rows.write.parquet(folder)
+    else:
+        _print(rows)
+
+
 def _print(rows: DataFrame) -> None:
     rows.show(_PRINTED_ROWS, truncate=80)
 
@@ -180,24 +242,48 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--archives", required=True, help="folder of YYYYMM-*.zip files")
         return command
 
-    command = add("monthly-run", _monthly_run, reads_archives=True)
+    def with_rules(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        rules = command.add_argument_group("rules for a valid trip, kept for all later builds")
+        rules.add_argument(
+            "--time-format",
+            action="append",
+            dest="time_formats",
+            help="a further spelling of times, such as 'M/d/yyyy H:mm'; may be repeated",
+        )
+        rules.add_argument("--min-seconds", type=int)
+        rules.add_argument("--max-seconds", type=int)
+        return command
+
+    def with_header_choice(command: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        meaning = "give a new raw table the columns of the first file, not the 13 trip columns"
+        command.add_argument("--columns-from-header", action="store_true", help=meaning)
+        return command
+
+    add("catch-up", _catch_up, reads_archives=True)
+
+    command = with_rules(add("monthly-run", _monthly_run, reads_archives=True))
     command.add_argument("--month", default=monthly.DEFAULT_MONTH, metavar="YYYYMM")
     command.add_argument("--full-refresh", action="store_true", help="rebuild from all months")
 
-    command = add("backfill", _backfill, reads_archives=True)
+    command = with_header_choice(with_rules(add("backfill", _backfill, reads_archives=True)))
     command.add_argument("first", metavar="FIRST_YYYYMM")
     command.add_argument("last", metavar="LAST_YYYYMM")
     command.add_argument("--build", action="store_true", help="then rebuild and check the models")
 
-    add("load-month", _load_month, reads_archives=True).add_argument("month", metavar="YYYYMM")
+    command = with_header_choice(add("load-month", _load_month, reads_archives=True))
+    command.add_argument("month", metavar="YYYYMM")
     add("load-csv", _load_csv).add_argument("folder")
-    add("inspect", _inspect, reads_archives=True)
 
-    scope = add("refresh", _refresh).add_mutually_exclusive_group(required=True)
+    command = add("inspect", _inspect, reads_archives=True)
+    command.add_argument("--output", help="also write a row per file to this new Parquet folder")
+
+    scope = with_rules(add("refresh", _refresh)).add_mutually_exclusive_group(required=True)
     scope.add_argument("--month", metavar="YYYYMM")
     scope.add_argument("--full-refresh", action="store_true", help="rebuild from all months")
 
-    add("check", _check)
+    add("repair", _repair)
+    add("quarantine-build", _quarantine_build)
+    add("check", _check).add_argument("--output", help="write all offending rows below this folder")
     add("kpis", _kpis)
 
     command = add("explore", _explore)

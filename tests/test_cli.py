@@ -4,6 +4,7 @@ import pytest
 
 from spokehouse.cli import main
 from spokehouse.plans.legacy import LEGACY_DAILY
+from spokehouse.streaming.archives import REFUSED_FILES
 from spokehouse.warehouse.tables import DAILY_MART, RAW
 from tests.builders import (
     EDGE_CASE_DAYS,
@@ -11,7 +12,9 @@ from tests.builders import (
     csv_text,
     monthly_zips,
     of_month,
+    trip,
     write_files,
+    zipped,
 )
 from tests.comparison import assert_rows
 
@@ -66,11 +69,43 @@ def test_watching_a_folder(run, archives, warehouse):
     assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
 
 
-def test_watching_a_folder_does_not_add_a_loaded_month_again(run, archives, warehouse):
-    run("monthly-run", "--archives", archives, "--month", "202407")
+def test_watching_after_a_backfill_takes_just_the_late_archives(run, archives, warehouse, tmp_path):
+    run("backfill", "--archives", archives, "202407", "202407", "--build")
+    late = zipped(csv_text([trip("2024-07-15 08:00:00", ride_id="late")]))
+    write_files(tmp_path / "archives", {"202407-late.zip": late, "202407-empty.zip": b""})
     run("watch", "--archives", archives)
-    assert_rows(warehouse.read(DAILY_MART), EDGE_CASE_DAYS)
-    assert "month_already_loaded" in run("sql", "SELECT * FROM refused_files")
+    assert warehouse.read(RAW).count() == len(EDGE_CASES) + 1
+    assert "total_trips=8" in run("check")
+    assert_rows(warehouse.read(REFUSED_FILES), [("202407-empty.zip", "202407", "bad_zip")])
+
+
+def test_rules_are_given_once_and_hold_for_later_jobs(run, warehouse, tmp_path):
+    rows = [
+        trip(started_at="7/1/2024 9:05", ended_at="7/1/2024 9:15", ride_id="a"),
+        trip(started_at="7/1/2024 9:05", ended_at="7/1/2024 9:07", ride_id="too short"),
+        trip("2024-08-01 09:00:00", started_at="2024-08-01 09:00", ride_id="b"),
+    ]
+    folder = write_files(tmp_path / "spelled", monthly_zips(rows))
+    rules = ["--time-format", "M/d/yyyy H:mm", "--time-format", "yyyy-MM-dd HH:mm"]
+    run("monthly-run", "--archives", folder, "--month", "202407", *rules, "--min-seconds", "300")
+    assert "total_trips=2" in run("catch-up", "--archives", folder)
+    run("refresh", "--month", "202408", "--min-seconds", "1", status=1)
+    assert "repaired" not in run("repair")
+    run("legacy-build")
+    assert warehouse.read(LEGACY_DAILY).count() == 2
+
+
+def test_whole_results_can_be_written_out(spark, run, tmp_path):
+    rows = [trip(ride_id=f"r{number}") for number in range(300)] * 2
+    folder = write_files(tmp_path / "twice", monthly_zips(rows))
+    run("inspect", "--archives", folder, "--output", str(tmp_path / "files"))
+    assert spark.read.parquet(str(tmp_path / "files")).first().records == 600
+    printed = run("monthly-run", "--archives", folder, "--month", "202407", status=1)
+    assert "rows_stored=600" in printed
+    run("check", "--output", str(tmp_path / "offenders"), status=1)
+    assert spark.read.parquet(f"{tmp_path}/offenders/trips.ride_id.unique").count() == 300
+    assert "duplicate" in run("quarantine-build")
+    run("check")
 
 
 def test_refusals_and_failed_checks_give_exit_status_one(run, archives, warehouse, tmp_path):
