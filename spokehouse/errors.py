@@ -51,5 +51,9 @@ class ConcurrentWriteError(SpokehouseError):
     """Another job published to the warehouse while this one was preparing its change."""
 
 
+class MartOwnerError(SpokehouseError):
+    """A stream was about to overwrite a mart that batch refreshes keep."""
+
+
 class ChecksFailedError(SpokehouseError):
     """At least one data check found offending rows."""
