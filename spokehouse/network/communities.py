@@ -2,7 +2,8 @@
 
 They are found with the Louvain method (Blondel et al., 2008) in its parallel form (Lu, Halappanavar
 and Kalyanaraman, 2015). In a sweep, all nodes at once move to the neighbouring community that
-raises modularity most. When sweeps stop paying, each community becomes a node of a smaller graph.
+raises modularity most. Sweeps take turns in allowing moves to smaller and to larger labels, so that
+no two nodes swap places. When they converge, each community becomes a node of a smaller graph.
 Weights are integers and ties go by hash, so the result does not depend on the partitioning.
 """
 
@@ -46,27 +47,28 @@ def communities(trips: DataFrame, min_gain: float = 0.01) -> DataFrame:
 
 
 def _local_moves(graph: DataFrame, all_weight: int, min_gain: float) -> tuple[DataFrame, float]:
-    """Sweep, from one community per node. Returns the best labels seen and their total gain."""
+    """Sweep, from one community per node. Returns the best labels seen and their total gain.
+
+    It ends when no node wants to move, or when a sweep in each direction has not helped.
+    """
     degrees = graph.groupBy("node").agg(F.sum("weight").alias("degree"))
     labels = degrees.withColumn("community", F.col("node"))
-    progress = [F.sum("surplus") / all_weight, F.bool_or(F.col("choice") != F.col("community"))]
+    progress = [F.sum("surplus") / all_weight, F.bool_or("wants_to_move")]
     scores, divisions = [], []
     while True:
-        swept = scratch_table(_sweep(graph, labels, all_weight))
+        swept = scratch_table(_sweep(graph, labels, all_weight, downwards=len(scores) % 2 == 0))
         modularity, any_moves = swept.agg(*progress).first()
         scores.append(round(modularity, 9))
         divisions.append(swept.select("node", "community"))
-        if not any_moves or (len(scores) > 1 and scores[-1] - scores[-2] < min_gain):
+        if not any_moves or (len(scores) > 2 and max(scores[-2:]) - max(scores[:-2]) < min_gain):
             return divisions[scores.index(max(scores))], max(scores) - scores[0]
         labels = swept.select("node", "degree", F.col("choice").alias("community"))
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, all_weight: int) -> DataFrame:
+def _sweep(graph: DataFrame, labels: DataFrame, all_weight: int, downwards: bool) -> DataFrame:
     """Per node: its `community`, its `surplus` of ties there over chance, and its next `choice`."""
     own_options = labels.withColumnRenamed("community", "option")
-    sizes = own_options.groupBy("option").agg(
-        F.sum("degree").alias("size"), F.count("*").alias("nodes")
-    )
+    sizes = own_options.groupBy("option").agg(F.sum("degree").alias("size"))
     staying = own_options.drop("degree")
     loop = F.when(F.col("node") == F.col("neighbour"), F.col("weight"))
     return (
@@ -77,27 +79,27 @@ def _sweep(graph: DataFrame, labels: DataFrame, all_weight: int) -> DataFrame:
         .join(sizes, "option")
         .join(labels, "node")
         .groupBy("node", "degree", "community")
-        .agg(*_surplus_and_choice(all_weight))
+        .agg(*_surplus_and_choice(all_weight, downwards))
     )
 
 
 @built_once
-def _surplus_and_choice(all_weight: int) -> list[Column]:
+def _surplus_and_choice(all_weight: int, downwards: bool) -> list[Column]:
     """Aggregates over a node's options, each of which has its `ties` to the node and its `size`.
 
-    A node that is alone only joins another such node if that has the smaller label. Otherwise the
-    two would swap places for ever.
+    The choice is the best allowed option. A tie goes to staying, and then to the smaller label.
     """
     degree, option, community = F.col("degree"), F.col("option"), F.col("community")
-    is_own, is_single = option == community, F.col("nodes") == 1
+    is_own = option == community
+    is_allowed = option <= community if downwards else option >= community
     surplus = F.col("ties") - degree * (F.col("size") / all_weight)
     surplus_with_itself = F.col("loop") - degree * (degree / all_weight)
-    pull = F.when(is_own, surplus - surplus_with_itself).otherwise(surplus)
-    best = F.max(F.struct(pull, is_own, option, is_single.alias("is_single")))
-    would_swap = F.bool_or(is_own & is_single) & best["is_single"] & (best["option"] > community)
+    pull = F.round(F.when(is_own, surplus - surplus_with_itself).otherwise(surplus), 9)
+    best = F.max(F.when(is_allowed, F.struct(pull, is_own, F.bitwise_not(option), option)))
     return [
         F.max(F.when(is_own, surplus)).alias("surplus"),
-        F.when(would_swap, community).otherwise(best["option"]).alias("choice"),
+        best["option"].alias("choice"),
+        (F.max(pull) > F.max(F.when(is_own, pull))).alias("wants_to_move"),
     ]
 
 

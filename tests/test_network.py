@@ -1,7 +1,7 @@
 """Graph algorithms against dense linear algebra and graphs of known structure."""
 
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -74,6 +74,27 @@ def test_cliques_are_separated_and_islands_stay_apart(spark):
     assert_rows(found, [(name, group[0]) for group in ("abcde", "vwxyz", "mn") for name in group])
 
 
+def cliques(count, size):
+    pairs = product(range(count), combinations(range(size), 2))
+    return [((group, a), (group, b)) for group, (a, b) in pairs]
+
+
+EQUAL_WEIGHT_GRAPHS = {
+    "cliques_of_30": cliques(4, 30),
+    "cliques_of_200": cliques(3, 200),
+    "ring_of_cliques": cliques(8, 5) + [((group, 0), ((group + 1) % 8, 1)) for group in range(8)],
+    "grid": [((x, y), (x + d, y + 1 - d)) for x, y, d in product(range(9), range(9), (0, 1))],
+    "joined_stars": [((hub, 0), (hub, leaf)) for hub in range(3) for leaf in range(1, 60)]
+    + [((0, 0), (1, 0)), ((1, 0), (2, 0))],
+}
+
+
+@pytest.mark.parametrize("graph", EQUAL_WEIGHT_GRAPHS)
+def test_ties_everywhere_do_not_stop_the_search(spark, graph):
+    routes = [(str(start), str(end)) for start, end in EQUAL_WEIGHT_GRAPHS[graph]]
+    assert modularity(communities(trips_on(spark, routes)).collect(), routes) >= 0.5
+
+
 def test_a_long_chain_is_divided_well_and_the_same_way_for_any_partitioning(spark):
     chain = pairwise(f"s{number:02d}" for number in range(40))
     routes = [link for weight, link in enumerate(chain, 10) for _ in range(weight)]
