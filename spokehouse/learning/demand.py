@@ -5,7 +5,7 @@ for a weekday, times the station's recent share of such days, times the chance t
 still open.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,8 @@ from spokehouse.functions.times import is_weekend
 from spokehouse.operators.marts import with_start_station
 from spokehouse.runtime import literal_rows
 
-# A day's weight in a station's share halves with every four weeks of age. After a year it is under
-# 0.0002, so older days only tell that the station exists.
+# A day's weight in a station's share halves with every four weeks of age.
 _HALF_LIFE_DAYS = 28
-_HISTORY_DAYS = 52 * 7
 # The system's level comes from its last three weeks, its trend from eight and its weekday pattern
 # from sixteen. Seasons turn, so the trend fades by a tenth with every day ahead.
 _LEVEL_DAYS = 21
@@ -42,23 +40,23 @@ def daily_starts(trips: DataFrame) -> DataFrame:
 def forecast_starts(starts: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """`forecast_trips` per station and date from `first_day` on, from the daily starts before it.
 
-    `starts` is read twice and should be stored. Only a year of system-wide totals is collected.
+    `starts` is read twice and should be stored. Only one system-wide total per day is collected.
     """
     age = F.datediff(F.lit(first_day), "trip_date")
     history = starts.where(age >= 1).withColumn("age", age)
-    recent = F.col("age") <= _HISTORY_DAYS
-    volume = np.zeros(_HISTORY_DAYS)
-    for day_age, trips in history.where(recent).groupBy("age").sum("trips").collect():
+    totals = dict(history.groupBy("age").sum("trips").collect())
+    volume = np.zeros(max([7, *totals]))
+    for day_age, trips in totals.items():
         volume[day_age - 1] = trips
 
-    weighted = F.when(recent, F.col("trips") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS))
+    weighted = F.col("trips") * F.pow(0.5, F.col("age") / _HALF_LIFE_DAYS)
     stations = history.groupBy("start_station_name").agg(
         total(weighted).alias("weight"),
         total(F.when(is_weekend("trip_date"), weighted)).alias("weekend_weight"),
-        F.least(F.max("age"), F.lit(_HISTORY_DAYS)).alias("first_age"),
-        F.least(F.min("age"), F.lit(_HISTORY_DAYS)).alias("last_age"),
+        F.max("age").alias("first_age"),
+        F.min("age").alias("last_age"),
     )
-    system = _system_history(starts.sparkSession, volume, first_day)
+    system = _system_history(starts.sparkSession, volume, first_day, list(totals))
     lifetime = system.select(F.col("age").alias("first_age"), "exposure", "weekend_share")
     silence = system.select(F.col("age").alias("last_age"), "trips_since")
 
@@ -102,22 +100,25 @@ def _chance_still_open(missed_trips: Column) -> Column:
     return silent_by_chance / (silent_by_chance + _PRIOR_CLOSED * (1 - silent_by_chance))
 
 
-def _system_history(spark: SparkSession, volume: np.ndarray, first_day: date) -> DataFrame:
-    """Per `age` in days: the system's weighted trips from then on, and its plain trips after.
+def _system_history(
+    spark: SparkSession, volume: np.ndarray, first_day: date, used_ages: list[int]
+) -> DataFrame:
+    """Per used `age` in days: the system's weighted trips from then on, and its plain trips after.
 
     The first, `exposure`, is what a station of that age had the chance to share in. It spans at
     least a week, so that one trip yesterday is not taken for one every day.
     """
-    ages = np.arange(1, _HISTORY_DAYS + 1)
-    weekend = np.array([(first_day - timedelta(int(age))).weekday() >= 5 for age in ages])
+    ages = np.arange(1, len(volume) + 1)
+    weekend = (first_day.weekday() - ages) % 7 >= 5
     weighted = volume * 0.5 ** (ages / _HALF_LIFE_DAYS)
     span = np.maximum(ages, 7) - 1
     exposure = weighted.cumsum()[span]
     weekend_share = (weighted * weekend).cumsum()[span] / np.where(exposure > 0, exposure, 1)
     columns = (ages, exposure, weekend_share, volume.cumsum() - volume)
+    is_used = np.isin(ages, used_ages)
     return literal_rows(
         spark,
-        zip(*[column.tolist() for column in columns], strict=True),
+        zip(*[column[is_used].tolist() for column in columns], strict=True),
         "age int, exposure double, weekend_share double, trips_since double",
     )
 

@@ -123,6 +123,18 @@ def test_the_forecast_follows_weekdays_and_a_renamed_station(spark):
         assert forecast == pytest.approx(trips_on(day) if name == "new" else 0, abs=3)
 
 
+def test_trips_of_three_years_ago_still_carry_weight(spark):
+    def forecast(oldest_trips):
+        rows = [("busy", DEMAND_HOLDOUT - timedelta(age), 100) for age in range(1, 1096)]
+        rows.append(("gone", DEMAND_HOLDOUT - timedelta(1095), oldest_trips))
+        schema = "start_station_name string, trip_date date, trips bigint"
+        starts = literal_rows(spark, rows, schema)
+        gone = demand.forecast_starts(starts, DEMAND_HOLDOUT).where("start_station_name = 'gone'")
+        return gone.agg(F.sum("forecast_trips")).first()[0]
+
+    assert 0 < forecast(10) < forecast(1000) < 1e-3
+
+
 def test_clusters_are_tight_and_distances_are_to_their_means(spark, sample):
     found = as_pandas(predictions.station_usage_clusters(spark, sample))
     found = found.set_index("start_station_name").sort_index()
