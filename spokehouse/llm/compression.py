@@ -10,9 +10,9 @@ import zstandard
 
 from spokehouse.llm.batches import Ragged, as_list, offsets_of, ranges, split_words
 
-WINDOW_WORDS = 24
+WINDOW_WORDS = 12
 _ORDINARY_BYTES = 16 << 10
-_TOXIC_BYTES = 16 << 10
+_TOXIC_BYTES = 8 << 10
 _SEGMENT_BYTES = 48
 # The ratio of training text to dictionary that zstandard recommends.
 _TRAINING_BYTES_PER_BYTE = 100
@@ -23,8 +23,8 @@ _BYTE_CODES = np.random.default_rng(0).integers(0, 1 << 16, 256, np.uint16)
 # toxic texts, with such a log-likelihood ratio, at odds so many times those of an average word.
 _STEM_LETTERS = (3, 4, 5, 6, 7)
 _MIN_TEXTS = 3
-_MIN_EVIDENCE = 9.0
-_MIN_ODDS_RATIO = 20.0
+_MIN_EVIDENCE = 10.0
+_MIN_ODDS_RATIO = 30.0
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,9 @@
 """Scoring toxicity by which of two zstandard dictionaries compresses a text better.
 
 Every window of a text is compressed with a dictionary trained on toxic text and with one trained on
-ordinary text. The windows on which the toxic one saves at least so many bytes are counted, for a
-ladder of thresholds. What each threshold is worth is calibrated on texts that the dictionaries have
-not seen, which turns the counts into a probability.
+ordinary text. The bytes that the toxic one saves put the window on a ladder of thresholds. What a
+rung is worth, and how a text's total turns into a probability, is calibrated on texts that the
+dictionaries have not seen.
 """
 
 from dataclasses import dataclass
@@ -22,14 +22,19 @@ THRESHOLD = 0.7
 MAX_ROWS_PER_LABEL = 4000
 MAX_BYTES_PER_LABEL = 8 << 20
 
-_SAVED_BYTES = (3, 5, 7, 9, 12)
+_SAVED_BYTES = (2, 3, 4, 5, 6, 7, 8, 9, 10, 12, 15, 20)
+# How much of a text is supposed to be toxic. The likeliest counts, so a passage is not drowned.
+_TOXIC_PARTS = (1.0, 1 / 4, 1 / 16, 1 / 64)
 _FOLDS = 4
-_RIDGE = 0.3
+_RIDGE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """`ratios` say how much likelier each rung is in toxic text; `weights` give the final odds."""
+
     dictionaries: Dictionaries
+    ratios: np.ndarray
     weights: np.ndarray
 
     @classmethod
@@ -59,19 +64,22 @@ class ToxicityModel:
         sample = Spelled.of(texts)
         folds = np.zeros(len(texts), int)
         folds[np.argsort(is_toxic, kind="stable")] = np.arange(len(texts)) % _FOLDS
-        evidence = np.zeros((len(texts), len(_SAVED_BYTES) + 2))
+        rungs = np.zeros((len(texts), len(_SAVED_BYTES) + 1))
         for fold in np.unique(folds):
             is_left_out = folds == fold
             others = Dictionaries.train(sample.only(~is_left_out), is_toxic[~is_left_out])
-            evidence[is_left_out] = _evidence(others.savings(sample.only(is_left_out)))
+            rungs[is_left_out] = _rungs(others.savings(sample.only(is_left_out)))
+        toxic, ordinary = (rungs[side].sum(axis=0) + 1 for side in (is_toxic, ~is_toxic))
+        ratios = toxic / toxic.sum() / (ordinary / ordinary.sum())
         sampled = np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
         importance = np.where(is_toxic, share, 1 - share) * len(texts) / sampled
-        weights = _calibrated(evidence, is_toxic, importance)
-        return cls(Dictionaries.train(sample, is_toxic), weights)
+        weights = _calibrated(_evidence(rungs, ratios), is_toxic, importance)
+        return cls(Dictionaries.train(sample, is_toxic), ratios, weights)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         savings = self.dictionaries.savings(Spelled.of(texts))
-        return sigmoid(_evidence(savings) @ self.weights) * (savings.lengths > 0)
+        logits = _evidence(_rungs(savings), self.ratios) @ self.weights
+        return sigmoid(logits) * (savings.lengths > 0)
 
     def score(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add `score`, from 0 to 1, and `predicted`: 1 if that is at least `threshold`, else 0.
@@ -108,10 +116,17 @@ def _sample(docs: DataFrame, marked: DataFrame, max_rows: int, max_bytes: int) -
     )
 
 
-def _evidence(savings: Ragged) -> np.ndarray:
-    """Per text: a constant, and the logs of its windows and of those that pass each threshold."""
-    counts = [savings.lengths, *(savings.sums(savings.values >= least) for least in _SAVED_BYTES)]
-    return np.column_stack([np.ones(len(savings)), *np.log1p(counts)])
+def _rungs(savings: Ragged) -> np.ndarray:
+    """Per text, how many of its windows pass none of the thresholds, just one, two and so on."""
+    passed = np.searchsorted(_SAVED_BYTES, savings.values, "right")
+    return np.column_stack([savings.sums(passed == rung) for rung in range(len(_SAVED_BYTES) + 1)])
+
+
+def _evidence(rungs: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Per text, a constant and its log-likelihood ratio, damped as windows are not independent."""
+    per_window = np.log1p(np.outer(ratios - 1, _TOXIC_PARTS))
+    likeliest = (rungs @ per_window + 2 * np.log(_TOXIC_PARTS)).max(axis=1)
+    return np.column_stack([np.ones(len(rungs)), np.arcsinh(likeliest / 4)])
 
 
 def _calibrated(evidence: np.ndarray, is_toxic: np.ndarray, importance: np.ndarray) -> np.ndarray:
