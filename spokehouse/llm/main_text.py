@@ -16,8 +16,8 @@ from spokehouse.llm import dom
 from spokehouse.llm.batches import as_list, valid_text, with_text_measures
 from spokehouse.llm.tree_model import Tree, TreeModel
 
-MAX_TRAINING_PAGES = 1000
-MAX_TRAINING_PAGE_BYTES = 512 << 10
+MAX_TRAINING_PAGES = 2000
+MAX_TRAINING_PAGE_BYTES = 256 << 10
 BLOCK_SEPARATOR = "\n\n"
 _SENTENCE_ENDS = tuple(".!?…。\"”»")
 
@@ -83,7 +83,11 @@ def _labels(nodes: list[dom.Node], main_text: str) -> list[bool]:
 
 
 def _described(nodes: list[dom.Node]) -> Tree:
-    """Features of markup, size, links and place. None depends on the language of the text."""
+    """Features of markup, size, links and place. None depends on the language of the text.
+
+    Places are relative to two landmarks: the container with the most prose of its own, and the
+    last top heading up to there.
+    """
     if not nodes:
         return Tree([], [], [])
     page, prose, twins = nodes[-1], Counter(), Counter()
@@ -91,26 +95,32 @@ def _described(nodes: list[dom.Node]) -> Tree:
         prose[node.parent] += node.chars - node.link_chars if node.text else 0
         twins[node.parent, frozenset(node.marks)] += 1
     densest = nodes[max(prose, key=prose.get)]
+    inside = [node for node in nodes if node.text and densest.first <= node.first <= densest.last]
+    longest = max(inside, key=lambda node: node.chars)
     titles = [node for node in nodes if "h1" in node.marks and node.first <= densest.last]
     title = titles[-1] if titles else None
 
     def features(node: dom.Node) -> list[str]:
         parent, blocks = nodes[node.parent], node.last - node.first + 1
         kind = "page" if node is page else "block" if node.text else "box"
-        tags = sorted(mark for mark in node.marks if mark[0] != ".")
+        marks = sorted(node.marks)
+        tags = " ".join(mark for mark in marks if mark[0] != ".")
         traits = [
             f"size {(node.chars // blocks).bit_length()}",
             f"blocks {min(blocks.bit_length(), 5)}",
             f"links {-(-5 * node.link_chars // node.chars)}",
             f"of page {5 * node.chars // page.chars}",
             f"twins {min(twins[node.parent, frozenset(node.marks)], 3)} {tags}",
-            f"named {len(tags) < len(node.marks)} {tags}",
+            f"named {any(mark[0] == '.' for mark in marks)} {tags}",
             f"title {_place(node, title)} {_place(parent, title)}",
             f"prose {_place(node, densest)} {_place(parent, densest)}",
             f"both {_place(node, title)} {_place(node, densest)}",
+            f"top {parent is page} {tags}",
+            f"edge {node.first == 0} {node.last == page.last} {_place(node, densest)}",
+            f"styled {node.marks == longest.marks} {_place(node, densest)}",
             f"sentence {bool(node.text) and node.text.endswith(_SENTENCE_ENDS)}",
         ]
-        return [*sorted(node.marks), *(f"{kind} {trait}" for trait in traits)]
+        return [*marks, *(f"{kind} {trait}" for trait in marks + traits)]
 
     shares = [node.chars / page.chars for node in nodes]
     return Tree([node.parent for node in nodes], list(map(features, nodes)), shares)

@@ -15,9 +15,11 @@ from spokehouse.llm.batches import Ragged, offsets_of
 from spokehouse.llm.optimizer import Adam, sigmoid
 
 _TREES_PER_STEP = 24
-_RATES = (0.2, 0.2, 0.1, 0.1, 0.1, 0.05, 0.05, 0.02)
+_RATES = (0.1, 0.1, 0.1, 0.05, 0.05, 0.05, 0.02, 0.01, 0.003)
 _MIN_STEPS_PER_RATE = 25
-_WEIGHT_DECAY = 0.002
+_WEIGHT_DECAY = 0.004
+# Hiding this share of the features in each step makes every cue able to decide without the others.
+_DROPOUT = 0.2
 
 
 @dataclass(frozen=True)
@@ -54,9 +56,12 @@ class Trees:
         by_depth = np.argsort(depths[:-1], kind="stable")
         self.levels = np.split(by_depth, np.cumsum(np.bincount(depths)[1:])[:-1])
 
-    def potentials(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def potentials(
+        self, weights: np.ndarray, strengths: np.ndarray | float = 1.0
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The log-odds of each node under either state of its parent, and its own evidence."""
-        sums = np.array([self.features.sums(row[self.features.values]) for row in weights])
+        ids = self.features.values
+        sums = np.array([self.features.sums(row[ids] * strengths) for row in weights])
         return sums[:2], sums[2] * self.importance
 
     def sum_product(self, odds: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +78,11 @@ class Trees:
             marginals[nodes] = (1 - above) * given_parent[0, nodes] + above * given_parent[1, nodes]
         return marginals[:-1], given_parent
 
-    def gradient(self, weights: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def gradient(
+        self, weights: np.ndarray, labels: np.ndarray, strengths: np.ndarray | float = 1.0
+    ) -> np.ndarray:
         """Of the labels' negative log-likelihood: the expected less the observed feature counts."""
-        odds, evidence = self.potentials(weights)
+        odds, evidence = self.potentials(weights, strengths)
         marginals, given_parent = self.sum_product(odds, evidence)
 
         def statistics(own: np.ndarray, under_parent: np.ndarray) -> np.ndarray:
@@ -85,7 +92,8 @@ class Trees:
 
         errors = statistics(marginals, given_parent) - statistics(labels, labels)
         ids, nodes = self.features.values, self.features.owners
-        return np.array([np.bincount(ids, row[nodes], weights.shape[1]) for row in errors])
+        by_feature = [np.bincount(ids, row[nodes] * strengths, weights.shape[1]) for row in errors]
+        return np.array(by_feature)
 
 
 @dataclass(frozen=True)
@@ -103,12 +111,13 @@ class TreeModel:
             (Trees(trees[first::count], feature_ids), np.concatenate(labels[first::count]) * 1.0)
             for first in range(count)
         ]
-        weights = np.zeros((3, len(names)))
+        weights, random = np.zeros((3, len(names))), np.random.default_rng(0)
         for rate in _RATES if batches else ():
             optimizer = Adam(weights, rate)
             weights = optimizer.parameters
             for batch, wanted in batches * -(-_MIN_STEPS_PER_RATE // count):
-                optimizer.step(batch.gradient(weights, wanted) + _WEIGHT_DECAY * weights)
+                shown = (random.random(len(batch.features.values)) > _DROPOUT) / (1 - _DROPOUT)
+                optimizer.step(batch.gradient(weights, wanted, shown) + _WEIGHT_DECAY * weights)
         return cls(feature_ids, weights)
 
     def marginals(self, trees: Sequence[Tree]) -> list[np.ndarray]:
