@@ -29,6 +29,9 @@ _ENDED_BY = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# No character has such a number, and Python refuses to read the longest ones.
+_HUGE_NUMBER = re.compile(r"&#\d{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,13 +53,13 @@ class Node:
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes of a page, children before parents and blocks in page order. None if it is blank.
+    """The nodes of a page, children before parents and blocks in page order. A blank has none.
 
     Character references are decoded, and a run of white space or a line break becomes one space.
     Missing and stray end tags are tolerated, and nesting may be of any depth.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_HUGE_NUMBER.sub("\ufffd", html))
     builder.close()
     return builder.nodes
 
@@ -119,6 +122,9 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start)
 
     def close(self) -> None:
+        """A tag or comment that the page ends in is dropped, where the base class would show it."""
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._close_through("")
 

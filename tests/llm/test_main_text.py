@@ -62,6 +62,11 @@ def test_the_gradient_matches_finite_differences():
         ("<![x]>a", ["a"]),
         pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep"),
         ("<p> </p>", []),
+        ('<p>a < b<p>c <a href="cut', ["a < b", "c"]),
+        ("<p>ends in R&D", ["ends in R&D"]),
+        pytest.param("a" + "<!--" * 50_000, ["a"], id="open_comments"),
+        pytest.param("a" + "<a " * 50_000, ["a"], id="open_tags"),
+        pytest.param(f"&#{'9' * 5000};a", ["\ufffda"], id="huge_number"),
     ],
 )
 def test_blocks_of_visible_text(html, blocks):
