@@ -3,8 +3,8 @@
 The network predicts the class of the next subword, and corpus counts give the subword's share of
 its class (Goodman, 2001). That is a proper distribution over the whole vocabulary at a fraction of
 the cost of a full softmax. Training is one pass over all training text, by iterative parameter
-mixing (McDonald, Hall and Mann, 2010): in each round every task runs Adam on its own rows from the
-same weights, and Spark averages the results. Only the weights reach the driver.
+mixing (McDonald, Hall and Mann, 2010): in each phase every task runs Adam on its own rows from the
+same weights, and Spark averages the results. Nothing but the weights is collected.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -32,9 +32,9 @@ from spokehouse.llm.optimizer import Adam
 from spokehouse.llm.vocabularies import Vocabulary
 from spokehouse.runtime import scratch_table, ship_library
 
-# The percentage of the texts in each round of training, and its learning rate. Early rounds are
+# The percentage of the texts in each phase of training, and its learning rate. Early phases are
 # short, because weights that have moved far apart do not average well.
-ROUNDS = ((6, 0.02), (19, 0.01), (75, 0.003))
+PHASES = ((6, 0.02), (19, 0.01), (75, 0.003))
 _WINDOWS_PER_STEP = 128
 
 
@@ -151,7 +151,7 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, shape: Shape) -> Language
 
     model = LanguageModel.untrained(vocabulary, shape, _summed(encoded, vocabulary, count, size))
     percentile, done = F.pmod(F.xxhash64("ids"), F.lit(100)), 0
-    for percent, rate in ROUNDS:
+    for percent, rate in PHASES:
         rows = encoded.where(percentile.between(done, done + percent - 1))
         sums = _summed(rows, vocabulary, partial(_descend, model, rate), len(model.parameters) + 1)
         if sums[-1]:
@@ -178,7 +178,7 @@ def _summed(
     vector_of: Callable[[Iterable[Ragged]], np.ndarray],
     size: int,
 ) -> np.ndarray:
-    """Add up one vector per task in a shuffle, so that the driver gets only their sum."""
+    """Add up one vector per task in a shuffle, so that only their sum is collected."""
 
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Ragged]:
         for batch in batches:

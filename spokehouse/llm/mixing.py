@@ -63,7 +63,7 @@ def emit_copies(planned: DataFrame) -> DataFrame:
 def source_rates(sources: DataFrame, share: float, max_repeats: float) -> DataFrame:
     """Turn each `source`'s `source_size` and `weight` into a `target` and a repetition `rate`.
 
-    Every source gets `level` times its weight, or its ceiling if that is less. Each round raises
+    Every source gets `level` times its weight, or its ceiling if that is less. Each step raises
     the level by what the sources at their ceiling leave over, until no further one reaches it.
     """
     stored = scratch_table(sources.select("source", "source_size", "weight"))
