@@ -3,6 +3,7 @@
 import io
 import re
 import tempfile
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -22,19 +23,21 @@ from spokehouse.filesystem import FileSystem
 
 _MAX_SIDE_JOBS = 8
 _LIBRARY_ARCHIVE = "spokehouse-modules.zip"
+_SHIPPING = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 
-    Only a session on one machine may leave the setting out; it then gets a temporary folder.
+    Only a session on one machine may leave the setting out; it gets a folder that ends with it.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SpokehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="spokehouse-")
+        parent = tempfile.gettempdir()
+        folder = FileSystem(spark, parent).create_temporary_folder(parent, "spokehouse")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -52,15 +55,16 @@ def ship_library(spark: SparkSession) -> None:
     A library that was itself imported from an archive came with `--py-files`, and already is.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(_LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
-    FileSystem(spark, path).create_file(path, content.getvalue())
-    context.addPyFile(path)
+    with _SHIPPING:
+        if not package.is_dir() or any(_LIBRARY_ARCHIVE in name for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{scratch_folder(spark)}/{_LIBRARY_ARCHIVE}"
+        FileSystem(spark, path).create_file(path, content.getvalue())
+        context.addPyFile(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
