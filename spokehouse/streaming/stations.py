@@ -2,7 +2,7 @@
 
 Without a watermark, windows in the state store would never close, and the state would be a second
 copy of the table. So each arrival is aggregated alone and merged into the stored table, of which
-only the days that it changes are rewritten.
+only the weeks that it changes are rewritten. Days would make too many tiny files.
 """
 
 from datetime import timedelta
@@ -17,9 +17,9 @@ from spokehouse.streaming.sink import publish_stream
 from spokehouse.streaming.trips import arriving_trips
 from spokehouse.warehouse import Draft, Table, Warehouse
 
-# An hour is filed under its date, and a spell under the date of its last start.
-STATION_HOURS = Table("station_hours", "day")
-BUSY_SPELLS = Table("station_busy_spells", "day")
+# An hour is filed under the Monday of its week, and a spell under that of its last start.
+STATION_HOURS = Table("station_hours", "week")
+BUSY_SPELLS = Table("station_busy_spells", "week")
 
 # The note that holds the most midnights that any stored spell has crossed.
 _LONGEST_SPELL = "longest_spell_days"
@@ -43,13 +43,13 @@ def stream_busy_spells(
 
 
 def _add_hours(draft: Draft, visits: DataFrame) -> None:
-    with cached(flows.hourly_flow(visits).withColumn("day", _day_of("hour_start"))) as arrived:
-        hours, days = arrived, _distinct(arrived, "day")
+    with cached(flows.hourly_flow(visits).withColumn("week", _week_of("hour_start"))) as arrived:
+        hours, weeks = arrived, _distinct(arrived, "week")
         if draft.has(STATION_HOURS):
             sums = [F.sum(name).alias(name) for name in ("trip_starts", "trip_ends")]
-            both = draft.read(STATION_HOURS, days).unionByName(arrived)
-            hours = both.groupBy("station_name", "hour_start", "day").agg(*sums)
-        draft.replace(STATION_HOURS, hours.hint("rebalance", "day"), days)
+            both = draft.read(STATION_HOURS, weeks).unionByName(arrived)
+            hours = both.groupBy("station_name", "hour_start", "week").agg(*sums)
+        draft.replace(STATION_HOURS, hours.hint("rebalance", "week"), weeks)
 
 
 def _add_spells(draft: Draft, starts: DataFrame) -> None:
@@ -58,12 +58,12 @@ def _add_spells(draft: Draft, starts: DataFrame) -> None:
     with (
         cached(flows.spell_fragments(starts)) as arrived,
         cached(_spells_near(draft, arrived, longest)) as near,
-        cached(flows.merge_spells(near.drop("day").unionByName(arrived))) as merged,
+        cached(flows.merge_spells(near.drop("week").unionByName(arrived))) as merged,
     ):
-        spells, days = merged.withColumn("day", _day_of("last_started_at")), _distinct(near, "day")
-        if days:
-            spells = marts.replace_keys(draft.read(BUSY_SPELLS, days), near.select(key), spells)
-        draft.replace(BUSY_SPELLS, spells.hint("rebalance", "day"), days)
+        spells = merged.withColumn("week", _week_of("last_started_at"))
+        if weeks := _distinct(near, "week"):
+            spells = marts.replace_keys(draft.read(BUSY_SPELLS, weeks), near.select(key), spells)
+        draft.replace(BUSY_SPELLS, spells.hint("rebalance", "week"), weeks)
         span = merged.agg(F.max(F.datediff("last_started_at", "first_started_at"))).first()[0]
         draft.notes[_LONGEST_SPELL] = max(longest, span or 0)
 
@@ -71,7 +71,7 @@ def _add_spells(draft: Draft, starts: DataFrame) -> None:
 def _spells_near(draft: Draft, arrived: DataFrame, longest: int) -> DataFrame:
     """The stored spells that share a station and a date with a new start, give or take the gap."""
     if not draft.has(BUSY_SPELLS):
-        return arrived.limit(0).withColumn("day", _day_of("last_started_at"))
+        return arrived.limit(0).withColumn("week", _week_of("last_started_at"))
 
     def with_dates(spells: DataFrame, margin_seconds: int) -> DataFrame:
         margin = F.make_dt_interval(secs=F.lit(margin_seconds))
@@ -81,15 +81,16 @@ def _spells_near(draft: Draft, arrived: DataFrame, longest: int) -> DataFrame:
 
     reached = with_dates(arrived, flows.SPELL_GAP_SECONDS)
     dates = _distinct(reached, F.date_from_unix_date("date"))
-    filed_under = {str(date + timedelta(later)) for date in dates for later in range(longest + 1)}
+    last_days = {date + timedelta(later) for date in dates for later in range(longest + 1)}
+    filed_under = {str(day - timedelta(day.weekday())) for day in last_days}
     stored = with_dates(draft.read(BUSY_SPELLS, filed_under), 0)
     return stored.join(reached, ["start_station_name", "date"], "semi").drop("date").distinct()
 
 
-def _day_of(time: str) -> Column:
-    return F.col(time).cast("date").cast("string")
+def _week_of(time: str) -> Column:
+    return F.trunc(F.col(time).cast("date"), "week").cast("string")
 
 
-def _distinct(rows: DataFrame, day: Column | str) -> set:
+def _distinct(rows: DataFrame, period: Column | str) -> set:
     """The calendar bounds how many there can be."""
-    return {value for (value,) in rows.select(day).distinct().collect()}
+    return {value for (value,) in rows.select(period).distinct().collect()}

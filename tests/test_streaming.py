@@ -88,7 +88,7 @@ def test_shuffled_arrivals_with_a_crash(job, deliver, deliver_and_crash, warehou
     deliver(job, rows[-20:])
     deliver(job, [])
     stored, sql = JOBS[job]
-    assert_matches_sql(warehouse.read(stored).drop("day"), odd_dir, sql)
+    assert_matches_sql(warehouse.read(stored).drop("week"), odd_dir, sql)
 
 
 def test_each_repeat_of_an_id_raises_one_alert(deliver, deliver_and_crash, warehouse):
@@ -110,13 +110,13 @@ def test_a_late_trip_joins_two_spells_across_a_month_end(deliver, warehouse):
 
     deliver(stations.stream_busy_spells, [trip("2024-08-01 00:00:00", start_station_name="A")])
     first, second, third = map(datetime.fromisoformat, starts)
-    spells = warehouse.read(stations.BUSY_SPELLS).drop("day")
+    spells = warehouse.read(stations.BUSY_SPELLS).drop("week")
     assert_rows(spells, [("A", first, second, 3), ("A", third, third, 1)])
 
 
 @pytest.mark.parametrize("job", [stations.stream_station_hours, stations.stream_busy_spells])
-def test_a_very_late_trip_rewrites_only_its_own_day(job, deliver, warehouse):
-    days = ["2024-07-01", "2024-07-02", "2024-07-20", "2025-03-01"]
+def test_a_very_late_trip_rewrites_only_its_own_week(job, deliver, warehouse):
+    days = ["2024-07-01", "2024-07-08", "2024-07-22", "2025-03-03"]
     rows = [trip(f"{day} 08:00:00", start_station_name=name) for day in days for name in "AB"]
     deliver(job, rows)
     before = warehouse.snapshot().folders(JOBS[job][0])
@@ -131,7 +131,7 @@ def test_a_late_trip_finds_a_spell_that_ends_days_later(deliver, warehouse):
     deliver(stations.stream_busy_spells, [trip(str(at), start_station_name="A") for at in starts])
     deliver(stations.stream_busy_spells, [trip("2024-06-30 23:45:00", start_station_name="A")])
     spell = ("A", datetime(2024, 6, 30, 23, 45), starts[-1], 401)
-    assert_rows(warehouse.read(stations.BUSY_SPELLS).drop("day"), [spell])
+    assert_rows(warehouse.read(stations.BUSY_SPELLS).drop("week"), [spell])
 
 
 @pytest.mark.parametrize("job", [marts.stream_daily_mart, marts.stream_station_mart])
@@ -147,7 +147,7 @@ def test_streams_clean_by_the_stored_rules(spark, deliver, warehouse):
     refresh.full_refresh(warehouse, raw_frame(spark, []), rules)
     spelled = trip(started_at="7/1/2024 9:05", ended_at="7/1/2024 9:15", start_station_name="A")
     deliver(stations.stream_station_hours, [spelled])
-    hours = warehouse.read(stations.STATION_HOURS).drop("day")
+    hours = warehouse.read(stations.STATION_HOURS).drop("week")
     assert_rows(hours, [("A", datetime(2024, 7, 1, 9), 1, 0)])
 
 
