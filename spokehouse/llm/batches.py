@@ -1,4 +1,4 @@
-"""Running vectorized Python over the texts of a DataFrame, a few megabytes at a time."""
+"""Running vectorized Python over the texts of a DataFrame, a megabyte at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -14,7 +14,9 @@ from pyspark.sql.types import StructType
 
 from spokehouse.runtime import ship_library
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
+# For work that is done once per distinct word of a chunk, and is worth four times the memory.
+LARGE_CHUNK_BYTES = 4 << 20
 # The odd number nearest to 2^64 over the golden ratio, a common multiplier for hashing.
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 
@@ -37,7 +39,9 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def with_measures(rows: DataFrame, content: Column, measure: Measure, schema: str) -> DataFrame:
+def with_measures(
+    rows: DataFrame, content: Column, measure: Measure, schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Like `with_text_measures`, for any string or binary expression that is never null."""
     ship_library(rows.sparkSession)
     result = StructType.fromDDL(schema)
@@ -49,13 +53,20 @@ def with_measures(rows: DataFrame, content: Column, measure: Measure, schema: st
 
     @F.arrow_udf(result)
     def measured(texts: pa.Array) -> pa.Array:
-        chunks = slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
-        return pa.concat_arrays([as_struct(measure(texts[chunk])) for chunk in chunks])
+        chunks = slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
+        results = pa.concat_arrays([as_struct(measure(texts[chunk])) for chunk in chunks])
+        release_memory()
+        return results
 
     # Unlike a projection, a generator keeps a later filter from running the function a second time.
     return rows.drop(*result.names).select("*", F.inline(F.array(measured(content))))
 
 
+def release_memory() -> None:
+    """Arrow would otherwise hold on to its peak memory for as long as the process lives."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into consecutive runs, each of which passes the budget by its last item at most."""
     run = offsets_of(sizes)[:-1] // budget

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from spokehouse.llm import unigram
 from spokehouse.llm.attention import Pass, Shape, Windows
 from spokehouse.llm.batches import (
-    CHUNK_BYTES,
+    LARGE_CHUNK_BYTES,
     Ragged,
     offsets_of,
     slices,
     split_words,
+    valid_text,
     with_measures,
     with_text_measures,
 )
@@ -126,7 +127,8 @@ def score_corpus(
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     baseline = unigram.UnigramModel.fit(marked.where(~F.col("held_out")))
     prepare = partial(_prepare, vocabulary, baseline.frequent)
-    prepared = with_text_measures(marked, prepare, f"ids binary, {unigram.PARTIAL_SCHEMA}")
+    schema = f"ids binary, {unigram.PARTIAL_SCHEMA}"
+    prepared = with_measures(marked, valid_text(), prepare, schema, LARGE_CHUNK_BYTES)
     stored = scratch_table(prepared.drop("text").withColumn("row", F.monotonically_increasing_id()))
     model = _train(stored.where(~F.col("held_out")).select("ids"), vocabulary, shape)
 
@@ -182,7 +184,7 @@ def _summed(
 
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Ragged]:
         for batch in batches:
-            for chunk in slices(pc.binary_length(batch["ids"]).to_numpy(), CHUNK_BYTES):
+            for chunk in slices(pc.binary_length(batch["ids"]).to_numpy(), LARGE_CHUNK_BYTES):
                 yield Ragged.from_binary(batch["ids"][chunk], _id_type(vocabulary))
 
     def entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,6 +20,7 @@ from spokehouse.llm.batches import (
     as_list,
     offsets_of,
     ranges,
+    release_memory,
     run_hashes,
     split_words,
     valid_text,
@@ -174,6 +175,7 @@ def _verify_tiles(
         yield pa.concat_batches(
             [_verify(members.values, one, threshold, shingle_words) for members, one in tiles]
         )
+    release_memory()
 
 
 def _verify(

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.batches import Ragged, valid_text, with_text_measures
+from spokehouse.llm.batches import Ragged, release_memory, valid_text, with_text_measures
 from spokehouse.llm.compression import Dictionaries, Spelled
 from spokehouse.llm.optimizer import sigmoid
 from spokehouse.runtime import union_all
@@ -53,10 +53,10 @@ class ToxicityModel:
         """
         present = docs.select("doc_id").distinct()
         marked = labels.join(present, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        sample = _sample(docs, marked, max_rows, max_bytes).toArrow().sort_by("text")
         share = marked.agg(F.avg("toxic")).first()[0] or 0.0
-        is_toxic = sample["toxic"].to_numpy() == 1
-        return cls.from_texts(sample["text"].combine_chunks(), is_toxic, share)
+        model = cls.from_texts(*_collected(_sample(docs, marked, max_rows, max_bytes)), share)
+        release_memory()
+        return model
 
     @classmethod
     def from_texts(cls, texts: pa.Array, is_toxic: np.ndarray, share: float) -> "ToxicityModel":
@@ -116,6 +116,12 @@ def _sample(docs: DataFrame, marked: DataFrame, max_rows: int, max_bytes: int) -
     )
 
 
+def _collected(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The texts and whether each is toxic, in an order that no partitioning affects."""
+    rows = sample.toArrow().sort_by([("text", "ascending"), ("toxic", "ascending")])
+    return rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1
+
+
 def _rungs(savings: Ragged) -> np.ndarray:
     """Per text, how many of its windows pass none of the thresholds, just one, two and so on."""
     passed = np.searchsorted(_SAVED_BYTES, savings.values, "right")

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
-from spokehouse.llm.batches import CHUNK_BYTES, Ragged, offsets_of, slices, split_words, valid_text
+from spokehouse.llm.batches import (
+    LARGE_CHUNK_BYTES,
+    Ragged,
+    offsets_of,
+    slices,
+    split_words,
+    valid_text,
+)
 from spokehouse.runtime import scratch_table, ship_library
 
 # Tasks get the counts of so many frequent words at most, none longer than so many bytes.
@@ -92,6 +99,6 @@ def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(0)
         yield pa.record_batch({"word": [_END], "count": [len(texts)]})
-        for chunk in slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES):
+        for chunk in slices(pc.binary_length(texts).to_numpy(), LARGE_CHUNK_BYTES):
             distinct, words = split_words(pc.ascii_lower(texts[chunk]))
             yield pa.record_batch({"word": distinct, "count": np.bincount(words.values)})
