@@ -17,6 +17,7 @@ from spokehouse.runtime import ship_library
 CHUNK_BYTES = 1 << 20
 # For work that is done once per distinct word of a chunk, and is worth four times the memory.
 LARGE_CHUNK_BYTES = 4 << 20
+_CHUNK_VALUES = CHUNK_BYTES // 8
 # The odd number nearest to 2^64 over the golden ratio, a common multiplier for hashing.
 _GOLDEN_64 = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,6 +106,13 @@ class Ragged:
         values = np.frombuffer(joined[0].as_buffer(), kind)
         return cls(values, offsets_of(pc.binary_length(packed).to_numpy() // values.itemsize))
 
+    @classmethod
+    def concatenate(cls, parts: Sequence["Ragged"], kind: np.dtype) -> "Ragged":
+        """The lists of all parts, if any, in order. Their values are of the given `kind`."""
+        values = np.concatenate([np.zeros(0, kind), *(part.values for part in parts)])
+        lengths = np.concatenate([np.zeros(0, np.int64), *(part.lengths for part in parts)])
+        return cls(values, offsets_of(lengths))
+
     def to_binary(self) -> pa.Array:
         """Each list as one binary value, which Spark moves far faster than an array."""
         offsets = (self.offsets * self.values.itemsize).astype(np.int32)
@@ -127,11 +135,31 @@ class Ragged:
         lengths = self.lengths[lists]
         return Ragged(self.values[ranges(self.offsets[lists], lengths)], offsets_of(lengths))
 
+    def only(self, is_chosen: np.ndarray) -> "Ragged":
+        """The marked lists. Unlike `take`, this builds no 64-bit index of their values."""
+        values = self.values[np.repeat(is_chosen, self.lengths)]
+        return Ragged(values, offsets_of(self.lengths[is_chosen]))
+
+    def chunks(self) -> Iterator["Ragged"]:
+        """Runs of whole lists, so short that a 64-bit number per value takes about a megabyte."""
+        for run in slices(self.lengths, _CHUNK_VALUES):
+            offsets = self.offsets[run.start : run.stop + 1]
+            yield Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def distinct(self) -> "Ragged":
         """Each list sorted and without repeats. The values must be from 0 to 2^32 - 1."""
-        cells = np.sort(self.owners << 32 | self.values)
-        cells = cells[np.diff(cells, prepend=-1) > 0]
-        return Ragged(cells & 0xFFFFFFFF, offsets_of(np.bincount(cells >> 32, minlength=len(self))))
+        kind, parts = self.values.dtype, []
+        for chunk in self.chunks():
+            cells = np.sort(chunk.owners << 32 | chunk.values)
+            cells = cells[np.diff(cells, prepend=-1) > 0]
+            lengths = np.bincount(cells >> 32, minlength=len(chunk))
+            parts.append(Ragged((cells & 0xFFFFFFFF).astype(kind), offsets_of(lengths)))
+        return Ragged.concatenate(parts, kind)
+
+    def counts(self, size: int) -> np.ndarray:
+        """How often each value from 0 to `size - 1` occurs in all lists together."""
+        parts = (np.bincount(chunk.values, minlength=size) for chunk in self.chunks())
+        return sum(parts, np.zeros(size, np.int64))
 
     def sums(self, amounts: np.ndarray) -> np.ndarray:
         """The total of each list, given an amount for each value."""
@@ -154,6 +182,20 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(lengths))
 
 
+def split_words_in_chunks(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The result of `split_words`, without ever holding the words of more than one chunk."""
+    runs = list(slices(pc.binary_length(texts).to_numpy(), CHUNK_BYTES))
+    if len(runs) <= 1:
+        return split_words(texts)
+    known, parts = texts[:0], []
+    for run in runs:
+        distinct, words = split_words(texts[run])
+        merged = pa.concat_arrays([known, distinct]).dictionary_encode()
+        parts.append(Ragged(merged.indices.to_numpy()[len(known) :][words.values], words.offsets))
+        known = merged.dictionary
+    return known, Ragged.concatenate(parts, np.int32)
+
+
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash of every run of `length` consecutive 64-bit hashes, by where it starts."""
     count = max(len(hashes) - length + 1, 0)

@@ -1,14 +1,16 @@
 """Two zstandard dictionaries, and how many bytes the toxic one saves on each window of a text."""
 
 import string
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from spokehouse.llm.batches import Ragged, as_list, offsets_of, ranges, split_words
+from spokehouse.llm.batches import Ragged, as_list, offsets_of, ranges, split_words_in_chunks
 
 WINDOW_WORDS = 12
 _ORDINARY_BYTES = 16 << 10
@@ -42,7 +44,7 @@ class Spelled:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Spelled":
-        distinct, lists = split_words(texts)
+        distinct, lists = split_words_in_chunks(texts)
         bare = pc.utf8_trim(pc.utf8_lower(distinct), _PUNCTUATION)
         words = pc.binary_join_element_wise(bare, "", " ")
         letters = Ragged.from_binary(words, np.uint8)
@@ -50,16 +52,26 @@ class Spelled:
         codes = running[1:] - np.repeat(running[letters.offsets[:-1]], letters.lengths)
         return cls(words, Ragged(codes, letters.offsets).to_binary(), lists)
 
+    @property
+    def size(self) -> int:
+        """How many bytes the `contents` have together."""
+        return int(self.texts.counts(len(self.codes)) @ pc.binary_length(self.codes).to_numpy())
+
     def only(self, is_chosen: np.ndarray) -> "Spelled":
-        return Spelled(self.words, self.codes, self.texts.take(np.flatnonzero(is_chosen)))
+        return replace(self, texts=self.texts.only(is_chosen))
 
-    def windows(self) -> tuple[list[bytes], np.ndarray]:
+    def windows(self) -> tuple["Spelled", np.ndarray]:
         """Every text cut into runs of `WINDOW_WORDS`, and the offsets of each text's windows."""
         counts = -(-self.texts.lengths // WINDOW_WORDS)
         firsts = np.repeat(self.texts.offsets[:-1], counts) + ranges(0, counts) * WINDOW_WORDS
-        content = Ragged.from_binary(self.codes.take(self.texts.values), np.uint8)
-        cuts = np.append(content.offsets[firsts], len(content.values))
-        return as_list(Ragged(content.values, cuts).to_binary()), offsets_of(counts)
+        cut = Ragged(self.texts.values, np.append(firsts, len(self.texts.values)))
+        return replace(self, texts=cut), offsets_of(counts)
+
+    def contents(self) -> Iterator[list[bytes]]:
+        """The bytes of each text, which are spelled out a chunk of texts at a time."""
+        for chunk in self.texts.chunks():
+            codes = pa.ListArray.from_arrays(chunk.offsets, self.codes.take(chunk.values))
+            yield as_list(pc.binary_join(codes, b""))
 
 
 @dataclass(frozen=True)
@@ -79,27 +91,34 @@ class Dictionaries:
         toxic_texts = sample.only(is_toxic).texts.distinct()
         is_typical = _is_typical(sample, is_toxic)[toxic_texts.values]
         typical = Ragged(toxic_texts.values[is_typical], offsets_of(toxic_texts.sums(is_typical)))
-        toxic = _trained(Spelled(sample.words, sample.codes, typical).windows()[0], _TOXIC_BYTES)
+        toxic = _trained(replace(sample, texts=typical).windows()[0], _TOXIC_BYTES)
         return cls(ordinary, toxic + ordinary)
 
     def savings(self, texts: Spelled) -> Ragged:
         """Per text and window, its compressed length with the ordinary less that with the toxic."""
         windows, offsets = texts.windows()
-        return Ragged(_lengths(windows, self.ordinary) - _lengths(windows, self.toxic), offsets)
+        ordinary, toxic = _length_gauge(self.ordinary), _length_gauge(self.toxic)
+        saved = [ordinary(chunk) - toxic(chunk) for chunk in windows.contents()]
+        return Ragged(np.concatenate([np.zeros(0, np.int64), *saved]), offsets)
 
 
-def _trained(windows: list[bytes], size: int) -> bytes:
+def _trained(windows: Spelled, size: int) -> bytes:
     """The content that zstandard's trainer picks. Too little text to pick from is taken whole."""
-    available = sum(map(len, windows))
-    chosen = windows[:: max(available // (size * _TRAINING_BYTES_PER_BYTE), 1)]
+    available = windows.size
+    step = max(available // (size * _TRAINING_BYTES_PER_BYTE), 1)
+    spaced = windows.only(np.arange(len(windows.texts)) % step == 0)
+    chosen = list(chain.from_iterable(spaced.contents()))
     if available <= 2 * size or len(chosen) < 10:
         return b"".join(chosen)[-2 * size :]
     settings = {"k": _SEGMENT_BYTES, "d": 8, "steps": 1, "split_point": 1.0}
     return zstandard.train_dictionary(size, chosen, **settings).as_bytes()
 
 
-def _lengths(windows: list[bytes], content: bytes) -> np.ndarray:
-    """Only a dictionary's content is used. Its entropy tables would just add noise."""
+def _length_gauge(content: bytes) -> Callable[[list[bytes]], np.ndarray]:
+    """A function that gives the compressed length of each window.
+
+    Only a dictionary's content is used. Its entropy tables would just add noise.
+    """
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY,
         min_match=6,
@@ -111,21 +130,20 @@ def _lengths(windows: list[bytes], content: bytes) -> np.ndarray:
     dictionary = zstandard.ZstdCompressionDict(bytes(8) + content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    return lambda windows: np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
 def _is_typical(sample: Spelled, is_toxic: np.ndarray) -> np.ndarray:
     """For each distinct word, whether it is typical of toxic text. A text counts a word once."""
-    texts = sample.texts.distinct()
-    in_toxic = is_toxic[texts.owners]
-    is_typical = np.zeros(len(sample.words), bool)
-    if in_toxic.all() or not in_toxic.any():
+    size, toxic_texts = len(sample.words), sample.texts.only(is_toxic).distinct()
+    uses = toxic_texts.counts(size), sample.texts.only(~is_toxic).distinct().counts(size)
+    in_toxic, in_ordinary = (counts.sum() for counts in uses)
+    is_typical = np.zeros(size, bool)
+    if not in_toxic or not in_ordinary:
         return is_typical
-    share, toxic_texts = in_toxic.mean(), texts.take(np.flatnonzero(is_toxic))
-    sides = texts.values[in_toxic], texts.values[~in_toxic]
-    uses = [np.bincount(side, minlength=len(is_typical)) for side in sides]
-    stemmed = [pc.utf8_slice_codeunits(sample.words, 0, letters) for letters in _STEM_LETTERS]
-    for forms in [*stemmed, sample.words]:
+    share = in_toxic / (in_toxic + in_ordinary)
+    stemmed = (pc.utf8_slice_codeunits(sample.words, 0, letters) for letters in _STEM_LETTERS)
+    for forms in chain(stemmed, [sample.words]):
         stems = forms.dictionary_encode().indices.to_numpy()
         toxic, ordinary = (np.bincount(stems, counts) for counts in uses)
         spread = Ragged(stems[toxic_texts.values], toxic_texts.offsets).distinct()

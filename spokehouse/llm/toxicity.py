@@ -62,6 +62,7 @@ class ToxicityModel:
     def from_texts(cls, texts: pa.Array, is_toxic: np.ndarray, share: float) -> "ToxicityModel":
         """Train and calibrate, for a corpus of which `share` is toxic."""
         sample = Spelled.of(texts)
+        release_memory()
         folds = np.zeros(len(texts), int)
         folds[np.argsort(is_toxic, kind="stable")] = np.arange(len(texts)) % _FOLDS
         rungs = np.zeros((len(texts), len(_SAVED_BYTES) + 1))
