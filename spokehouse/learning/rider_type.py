@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.functions.geo import trip_distance_m
 from spokehouse.functions.times import is_weekend
-from spokehouse.runtime import built_once, cached
+from spokehouse.runtime import built_once, cached, scratch_folder
 
 # Hashing keeps the model this size for any number of stations, and needs no list of known values.
 _HASHED_FEATURES = 1 << 14
@@ -35,7 +35,7 @@ class RiderTypeModel:
         learner = LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-3)
         # The learner passes over its input twice before it caches it, and hashing is costly.
         with cached(_with_features(labelled).select("label", "features")) as examples:
-            fitted = learner.fit(examples)
+            fitted = _without_summary(trips.sparkSession, learner.fit(examples))
         return cls(fitted.setRawPredictionCol("").setPredictionCol(""))
 
     def score(self, trips: DataFrame) -> DataFrame:
@@ -47,6 +47,19 @@ class RiderTypeModel:
         return scored.select(*trips.columns, casual.alias("casual_probability"))
 
 
+def _without_summary(
+    spark: SparkSession, fitted: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    Scoring sends the model to the executors. The summary holds the session, which cannot be
+    serialized once any of its jobs has used an `Observation`.
+    """
+    path = f"{scratch_folder(spark)}/model"
+    fitted.write().session(spark).save(path)
+    return LogisticRegressionModel.read().session(spark).load(path)
+
+
 def _with_features(trips: DataFrame) -> DataFrame:
     features = _features()
     hasher = FeatureHasher(

@@ -11,6 +11,7 @@ from spokehouse.learning import demand
 from spokehouse.learning.rhythms import rhythm_clusters
 from spokehouse.learning.rider_type import RiderTypeModel
 from spokehouse.learning.unusual import unusual_trip_scores
+from spokehouse.operators.joins import Lookup
 from spokehouse.queries import predictions
 from spokehouse.queries.predictions import DEMAND_HOLDOUT, TRIP_HOLDOUT
 from spokehouse.queries.trips import TRIPS_SQL, read_trips
@@ -62,6 +63,13 @@ def test_a_model_that_has_seen_one_rider_type_predicts_it(spark, rider, probabil
     assert RiderTypeModel.fit(trips).score(trips).first().casual_probability == probability
 
 
+def test_riders_are_scored_in_a_session_that_has_measured_a_lookup(spark):
+    trips = trips_frame(spark, [trip(member_casual="member")] * 3 + [trip(member_casual="casual")])
+    Lookup(spark.range(1))
+    scored = RiderTypeModel.fit(trips).score(trips).collect()
+    assert [row.casual_probability for row in scored] == pytest.approx([0.25] * 4, abs=0.01)
+
+
 def test_predicted_durations_beat_the_overall_median(spark, sample):
     predicted = as_pandas(predictions.trip_duration_model(spark, sample))
     sql = f"SELECT median(duration_seconds) FROM {TRIPS_SQL} WHERE started_date < '{TRIP_HOLDOUT}'"
