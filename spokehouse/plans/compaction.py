@@ -3,17 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.runtime import session_settings, union_all
 from spokehouse.warehouse import Snapshot, Table, Warehouse
 from spokehouse.warehouse.parquet import WHOLE_TABLE
 
 MIN_MEAN_FILE_BYTES = 16 << 20
 _TARGET_FILE_BYTES = 256 << 20
+# Makes a split as large as a stored row group, which is the least that a task can read.
+_SPLITS_PER_FILE = 16
 
 
 def compact(warehouse: Warehouse, table: Table) -> list[str]:
     """Rewrite the partitions that have several files of under 16 MiB on average, and return them.
 
-    The rows stay the same, and so do the files of all other partitions.
+    The rows stay the same, and so do the files of all other partitions. Nothing is shuffled: each
+    task copies its share of one partition's files, at most about 512 MiB, into one new file.
     """
     with warehouse.draft() as draft:
         new_files = {
@@ -22,11 +26,9 @@ def compact(warehouse: Warehouse, table: Table) -> list[str]:
             if files > 1 and size < files * MIN_MEAN_FILE_BYTES
         }
         if new_files:
-            rows = draft.read(table, new_files)
-            value = F.col(table.partition_by) if table.partition_by else F.lit(WHOLE_TABLE)
-            counts = F.map_from_arrays(F.lit(list(new_files)), F.lit(list(new_files.values())))
-            file_number = F.pmod(F.xxhash64(*rows.columns), counts[value])
-            draft.replace(table, rows.repartition(value, file_number), new_files)
+            merged = (draft.read(table, [value]).coalesce(n) for value, n in new_files.items())
+            with session_settings(draft.spark, _copy_settings()):
+                draft.replace(table, union_all(merged), new_files)
     return sorted(new_files)
 
 
@@ -37,3 +39,16 @@ def file_sizes(snapshot: Snapshot, table: Table) -> DataFrame:
     return files.groupBy(value.alias("partition")).agg(
         F.count("*").alias("files"), F.sum("file_size").alias("bytes")
     )
+
+
+def _copy_settings() -> dict[str, str]:
+    return {
+        # `coalesce` deals out splits by count, so they must be small and alike in bytes.
+        "spark.sql.files.maxPartitionBytes": str(_TARGET_FILE_BYTES // _SPLITS_PER_FILE),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.files.minPartitionNum": "1",
+        # Otherwise a union of frames that have one task each runs as a single task.
+        "spark.sql.unionOutputPartitioning": "false",
+        # A task's rows all go to one folder, so the writer need not sort them first.
+        "spark.sql.maxConcurrentOutputFileWriters": "2",
+    }

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spokehouse.errors import ConcurrentWriteError, MissingTableError, SchemaChangeError
-from spokehouse.plans.compaction import compact
+from spokehouse.plans.compaction import compact, file_sizes
 from spokehouse.runtime import literal_rows
 from spokehouse.warehouse import Table, Warehouse
 from tests.comparison import assert_rows
@@ -115,3 +115,42 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, rows, table):
     assert len(compact(warehouse, table)) == 1
     assert_rows(warehouse.read(table), [("a", 1), ("a", 1), ("a", 3), ("b", 2)])
     assert len(warehouse.read(table).inputFiles()) == len(warehouse.snapshot().folders(table))
+
+
+def test_compaction_copies_each_partition_in_its_own_task(stored, rows):
+    with stored.draft() as draft:
+        draft.append(PARTS, rows(("a", None), ("b", 2), ("", 3)))
+        draft.append(PARTS, rows(("", 3)))
+    settings = stored.spark.conf.getAll
+    assert compact(stored, PARTS) == ["", "a", "b"]
+    assert stored.spark.conf.getAll == settings
+    assert_rows(stored.read(PARTS), [("a", 1), ("a", None), ("b", 2), ("b", 2), ("", 3), ("", 3)])
+    tasks = [Path(file).name.split("-")[1] for file in stored.read(PARTS).inputFiles()]
+    assert len(tasks) == len(set(tasks)) == 3
+    assert compact(stored, PARTS) == []
+
+
+@pytest.mark.parametrize("table", [PARTS, WHOLE], ids=lambda table: table.name)
+def test_compaction_shares_out_a_large_partition_of_equal_rows(warehouse, monkeypatch, table):
+    copies = warehouse.spark.range(960, numPartitions=48).select(F.lit("a"), F.lit(1))
+    with warehouse.draft() as draft:
+        draft.append(table, copies.toDF("batch", "amount"))
+    assert rows_per_compacted_file(warehouse, table, 3, monkeypatch) == [320, 320, 320]
+
+
+def test_compaction_shares_out_bytes_rather_than_files(warehouse, monkeypatch):
+    with warehouse.draft() as draft:
+        for count, files in [(160_000, 64), (32, 32)]:
+            ids = warehouse.spark.range(count, numPartitions=files)
+            draft.append(PARTS, ids.select(F.lit("a"), F.xxhash64("id")).toDF("batch", "amount"))
+    counts = rows_per_compacted_file(warehouse, PARTS, 4, monkeypatch)
+    assert len(counts) == 4 and sum(counts) == 160_032 and max(counts) < 45_000
+
+
+def rows_per_compacted_file(warehouse, table, files, monkeypatch):
+    """Compact a table of one partition, with a file size that calls for so many `files`."""
+    size = file_sizes(warehouse.snapshot(), table).first().bytes
+    monkeypatch.setattr("spokehouse.plans.compaction._TARGET_FILE_BYTES", size // files)
+    compact(warehouse, table)
+    counted = warehouse.read(table).withColumn("file", F.input_file_name()).groupBy("file").count()
+    return [count for _, count in counted.collect()]
