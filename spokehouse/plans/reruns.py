@@ -15,6 +15,7 @@ from spokehouse.plans.checks import run_checks
 from spokehouse.plans.loading import as_batch, replace_raw_month
 from spokehouse.runtime import side_jobs
 from spokehouse.warehouse import Draft, Snapshot, Warehouse
+from spokehouse.warehouse.parquet import row_counts
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, TRIPS
 
 log = logging.getLogger(__name__)
@@ -86,13 +87,23 @@ def run_sequence(warehouse: Warehouse, runs: Iterable[Run]) -> list[RunOutcome]:
     """Load, build and check each run in turn on a built warehouse, going on after failures.
 
     A run's checks read the snapshot that it published, so they go on while the next run loads.
+    What a run leaves unchanged is not counted again: the other raw batches, and the marts if it
+    fails.
     """
     with side_jobs(warehouse.spark) as start:
-        outcomes = []
+        reports, raw_versions, sizes = [], [], None
         for run in runs:
             failure = _load_and_build(warehouse, run)
-            outcomes.append(start(_assess, run, failure, warehouse.snapshot()))
-    return [outcome.result() for outcome in outcomes]
+            after = warehouse.snapshot()
+            if failure is None or sizes is None:
+                sizes = start(_mart_sizes, after)
+            reports.append((run, start(_assess, failure, after), sizes))
+            raw_versions.append(after.stored(RAW))
+        raw_counts = row_counts(warehouse.spark, raw_versions)
+    return [
+        RunOutcome(run.run_id, run.month, status.result(), raw_rows, *sizes.result())
+        for (run, status, sizes), raw_rows in zip(reports, raw_counts, strict=True)
+    ]
 
 
 def _load_and_build(warehouse: Warehouse, run: Run) -> str | None:
@@ -109,15 +120,11 @@ def _load_and_build(warehouse: Warehouse, run: Run) -> str | None:
     return None
 
 
-def _assess(run: Run, failure: str | None, after: Snapshot) -> RunOutcome:
-    status = failure or ("ok" if run_checks(after).passed else "tests_failed")
+def _assess(failure: str | None, after: Snapshot) -> str:
+    return failure or ("ok" if run_checks(after).passed else "tests_failed")
+
+
+def _mart_sizes(after: Snapshot) -> tuple[int, int, int]:
+    """The `total_trips`, `daily_rows` and `station_rows` of an outcome."""
     summary = marts.mart_summary(after.read(DAILY_MART), after.read(STATION_MART)).first()
-    return RunOutcome(
-        run_id=run.run_id,
-        source_month=run.month,
-        status=status,
-        raw_rows=after.read(RAW).count(),
-        total_trips=summary.total_trips,
-        daily_rows=summary.mart_trips_daily_rows,
-        station_rows=summary.mart_station_activity_rows,
-    )
+    return summary.total_trips, summary.mart_trips_daily_rows, summary.mart_station_activity_rows

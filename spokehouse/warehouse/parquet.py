@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from urllib.parse import unquote
@@ -105,6 +105,27 @@ def write_folders(rows: DataFrame, path: str, partition_by: str | None) -> Stage
     )
 
 
+def row_counts(spark: SparkSession, versions: Sequence[ParquetFolders]) -> list[int]:
+    """The number of rows in each version of one partitioned table, from a single scan.
+
+    A written folder never changes, so one that several versions share is counted once.
+    """
+    listings = [
+        [(value, name) for value, names in version.folders.items() for name in names]
+        for version in versions
+    ]
+    if not any(listings):
+        return [0] * len(versions)
+    table = versions[0]
+    paths = sorted({f"{table.path}/{name}" for listing in listings for _, name in listing})
+    rows = spark.read.schema(table.schema).option("basePath", table.path).parquet(*paths)
+    counts = rows.groupBy(table.partition_by, "write_id").count().collect()
+    sizes = {(value or "", f"write_id={write}"): count for value, write, count in counts}
+    return [
+        sum(sizes[value, name.partition("/")[0]] for value, name in listing) for listing in listings
+    ]
+
+
 def _partition_folders(files: FileSystem, path: str, parent: str) -> dict[str, list[str]]:
     found = {}
     for name in files.names(f"{path}/{parent}/*=*"):

@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from spokehouse.runtime import session_settings
 from spokehouse.warehouse import Warehouse
@@ -67,6 +67,21 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def times_opened(monkeypatch):
+    """Tells how often the folders of one batch of a table have been opened for reading."""
+    opened, read = [], DataFrameReader.parquet
+
+    def recorded(reader, *paths, **options):
+        opened.extend(paths)
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recorded)
+    return lambda table, month: sum(
+        f"/{table.name}/" in path and path.endswith(f"={month}") for path in opened
+    )
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Sends every join down the path that it takes for tables too large to broadcast."""
