Copy and rank only the rows in doubt in quarantine_build

Symptom: quarantine_build wrote a scratch copy of the whole raw table, read it three times and ranked every trip, although only repeated ride ids need a ranking.
Evidence: On 1.6 million raw rows the copy took 123 MB and the ranking shuffled 78 of the job's 110 MB, to set aside 3% of the rows.
Fix: Repeated ids are found from the id column alone. Only their rows and the flawed ones are copied and ranked; the rest go straight into the build, where rebuild_models can now skip malformed rows that are stored elsewhere.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 988 -> 756 s, shuffle 1.10 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.85 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 705 -> 604 MB; at 6 GB of input CPU 3932 -> 3075 s, shuffle 6.50 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 34.38 -> 22.91 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 906 -> 969 s, shuffle 1.09 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 5.75 -> 3.84 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 738 -> 605 MB.

@@ -96,9 +96,12 @@ def stage_trips(warehouse: Warehouse, audited: DataFrame, table: Table = TRIPS)
     return staged.sound
 
 
-def rebuild_models(draft: Draft, raw: DataFrame) -> None:
-    """Make all four models anew from `raw`, whatever their schemas were."""
-    draft.overwrite(TRIPS, _cleaned(draft, raw))
+def rebuild_models(draft: Draft, raw: DataFrame, skip_malformed: bool = False) -> None:
+    """Make all four models anew from `raw`, whatever their schemas were.
+
+    A job that stores the malformed rows elsewhere can have them left out instead of refused.
+    """
+    draft.overwrite(TRIPS, _cleaned(draft, raw, skip_malformed))
     update_aggregates(draft, in_full=True)
 
 
@@ -199,8 +202,11 @@ def model_inventory(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def _cleaned(draft: Draft, raw: DataFrame) -> ParquetFolders:
-    return stage_trips(draft.warehouse, audited_trips(raw, trip_rules(draft)))
+def _cleaned(draft: Draft, raw: DataFrame, skip_malformed: bool = False) -> ParquetFolders:
+    audited = audited_trips(raw, trip_rules(draft))
+    if skip_malformed:
+        audited = audited.where(F.col(FAULT).isNull())
+    return stage_trips(draft.warehouse, audited)
 
 
 def _mark_stale(draft: Draft, months: Collection[str]) -> None:
