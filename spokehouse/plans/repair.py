@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokehouse.functions.measures import total
@@ -11,7 +11,7 @@ from spokehouse.operators.cleaning import audited_trips
 from spokehouse.plans import refresh
 from spokehouse.runtime import union_all
 from spokehouse.schemas import FAULT
-from spokehouse.warehouse import Snapshot, Warehouse
+from spokehouse.warehouse import Draft, Warehouse
 from spokehouse.warehouse.tables import RAW, TRIPS
 
 log = logging.getLogger(__name__)
@@ -34,29 +34,42 @@ def repair_stale_batches(warehouse: Warehouse) -> list[BatchRepair]:
     Their trips, subtotals and marts are then published as one change.
     """
     with warehouse.draft() as draft:
-        batches = _checksums(_both_sides(draft, None)).collect()
+        wanted = audited_trips(draft.read(RAW), refresh.trip_rules(draft))
+        batches = _checksums(_both_sides(wanted, draft.read(TRIPS))).collect()
         blocked = {row.source_month for row in batches if row.is_blocked}
-        stale = sorted({row.source_month for row in batches if row.differs} - blocked)
+        stale = [row for row in batches if row.differs and not row.is_blocked]
         months = sorted({*draft.folders(RAW), *draft.folders(TRIPS)})
-        counts = {row[0]: row[1:] for row in _differences(_both_sides(draft, stale)).collect()}
-        if stale:
-            refresh.replace_trips(draft, draft.read(RAW, stale), stale)
+        counts = _replace_and_compare(draft, stale) if stale else {}
         refresh.update_aggregates(draft)
 
     repairs = []
     for month in months:
         is_blocked = month in blocked
-        status = "blocked" if is_blocked else "repaired" if month in stale else "current"
+        status = "blocked" if is_blocked else "repaired" if month in counts else "current"
         differences = (None, None) if is_blocked else counts.get(month, (0, 0))
         repairs.append(BatchRepair(month, status, *differences))
         log.log(logging.WARNING if is_blocked else logging.INFO, "%s", repairs[-1])
     return repairs
 
 
-def _both_sides(snapshot: Snapshot, months: list[str] | None) -> DataFrame:
+def _replace_and_compare(draft: Draft, stale: list[Row]) -> dict[str, tuple[int, int]]:
+    """Replace the trips of the stale batches, and return how many were missing and surplus.
+
+    The old trips are compared with the new ones as written, which saves cleaning those again. Where
+    one side has no trips, all of the other side's differ, and the batch need not be read.
+    """
+    counts = {row.source_month: (row.wanted_trips, row.stored_trips) for row in stale}
+    months = sorted(counts)
+    on_both_sides = [month for month in months if all(counts[month])]
+    old = draft.read(TRIPS, on_both_sides)
+    refresh.replace_trips(draft, draft.read(RAW, months), months)
+    compared = _differences(_both_sides(draft.read(TRIPS, on_both_sides), old))
+    return counts | {row[0]: row[1:] for row in compared.collect()}
+
+
+def _both_sides(wanted: DataFrame, stored: DataFrame) -> DataFrame:
     """The trips that raw gives, with a `sign` of 1, and the stored ones, with -1."""
-    wanted = audited_trips(snapshot.read(RAW, months), refresh.trip_rules(snapshot))
-    sides = {1: wanted, -1: snapshot.read(TRIPS, months)}
+    sides = {1: wanted, -1: stored}
     return union_all(trips.withColumn("sign", F.lit(sign)) for sign, trips in sides.items())
 
 
@@ -67,6 +80,8 @@ def _checksums(sides: DataFrame) -> DataFrame:
     return sides.groupBy("source_month").agg(
         (F.sum(row_hash * F.col("sign")) != 0).alias("differs"),
         (F.count(FAULT) > 0).alias("is_blocked"),
+        F.count_if(F.col("sign") > 0).alias("wanted_trips"),
+        F.count_if(F.col("sign") < 0).alias("stored_trips"),
     )
 
 

@@ -50,10 +50,12 @@ def stale_batch_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         STATION_MONTHLY: "station_trip_starts",
         DAILY_MART: "calendar_trips",
     }
+    names = [table.name for table in counted]
     stored = (
         refresh.model_inventory(warehouse.snapshot())
+        .where(F.col("table_name").isin(names))
         .groupBy("month")
-        .pivot("table_name", [table.name for table in counted])
+        .pivot("table_name", names)
         .sum("trips")
         .toDF("source_month", *counted.values())
     )

@@ -8,6 +8,7 @@ from spokehouse.operators.cleaning import TripRules, clean_trips
 from spokehouse.plans import loading, quarantine, refresh
 from spokehouse.plans.catch_up import catch_up
 from spokehouse.plans.repair import repair_stale_batches
+from spokehouse.queries.upkeep import stale_batch_repair
 from spokehouse.runtime import scratch_table
 from spokehouse.sources import dataset
 from spokehouse.warehouse.tables import DAILY_MART, RAW, STATION_MART, TRIPS
@@ -75,6 +76,54 @@ def test_a_repair_rebuilds_only_the_batches_that_differ(spark, warehouse):
     assert "repaired" not in {batch.status for batch in repair_stale_batches(warehouse)}
 
 
+def test_a_repair_compares_written_trips_and_only_where_both_sides_have_some(
+    spark, warehouse, times_opened
+):
+    emptied, changed, new = (trip(f"2024-0{number}-01 08:00:00") for number in (1, 2, 3))
+    refresh.bootstrap(warehouse, raw_frame(spark, [emptied, emptied, changed]))
+    loading.land_raw(warehouse, raw_frame(spark, [changed, changed, new, new, new]))
+    before = times_opened(TRIPS, "202401")
+    assert list(map(astuple, repair_stale_batches(warehouse))) == [
+        ("202401", "repaired", 0, 2),
+        ("202402", "repaired", 1, 0),
+        ("202403", "repaired", 3, 0),
+    ]
+    # Raw rows are read for the checksum and the rebuild, the dropped trips for the checksum alone.
+    assert times_opened(RAW, "202402") == times_opened(RAW, "202403") == 2
+    assert times_opened(TRIPS, "202401") == before + 1
+
+
+def test_a_repair_counts_trips_but_no_rejects_in_odd_batches(spark, warehouse):
+    def batch(month, **columns):
+        return trip(source_month=month, **columns)
+
+    alike = [batch("", end_lat="-0.0"), batch("", end_lat="1e999"), batch("", ride_id="")]
+    built = [*alike, batch("", ride_id="a"), batch("", ride_id="a"), batch("202401")]
+    refresh.bootstrap(warehouse, raw_frame(spark, built))
+    changed = [
+        *alike,
+        batch("", ride_id="a"),
+        batch("", ride_id="A"),
+        batch("202401", seconds=5),
+        batch("202402"),
+        batch("202402", ended_at=None),
+        batch("202403"),
+        batch("202403", ended_at="soon"),
+    ]
+    loading.land_raw(warehouse, raw_frame(spark, changed))
+    assert list(map(astuple, repair_stale_batches(warehouse))) == [
+        ("", "repaired", 1, 1),
+        ("202401", "repaired", 0, 1),
+        ("202402", "repaired", 1, 0),
+        ("202403", "blocked", None, None),
+    ]
+
+
+def test_the_repair_report_does_not_read_the_station_mart(spark, odd_dir):
+    files = stale_batch_repair(spark, odd_dir).inputFiles()
+    assert files and not any(f"/{STATION_MART.name}/" in name for name in files)
+
+
 def test_a_batch_of_nothing_but_rejects_is_current(spark, warehouse):
     refresh.bootstrap(warehouse, raw_frame(spark, [trip(seconds=5)]))
     assert list(map(astuple, repair_stale_batches(warehouse))) == [("202407", "current", 0, 0)]
